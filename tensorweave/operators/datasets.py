@@ -68,10 +68,14 @@ def batch_collate(df: DataFrame, columns: dict[str, str], batch_col: str = "batc
     return agg.select(
         batch_col,
         F.size("__items").cast("int").alias("size"),
-        *[F.transform("__items", lambda x, o=o: x[o]).alias(o) for o in columns],
+        *[F.transform("__items", _field_getter(o)).alias(o) for o in columns],
     )
 
 
+def _field_getter(name: str):
+    return lambda x: x[name]
+
+
 def row_lookup(df: DataFrame, order_col: str, positions, key: str | None = None) -> DataFrame:
     """Rows at 0-based positions of ``df`` in ascending ``order_col``.
 
