@@ -8,6 +8,7 @@ file system visible to every executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; raises when none is set."""
+    """The session's reliable checkpoint folder.
+
+    On a cluster it must be set (a shared file system); a local session with
+    none gets a fresh temporary folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder on a shared file system) "
-            "before running jobs that write intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (a folder on a shared file system) "
+                "before running jobs that write intermediate tables"
+            )
+        # a single-machine session has no shared file system to ask for
+        root = tempfile.mkdtemp(prefix="tensorweave-ckpt-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
