@@ -124,3 +124,38 @@ def hash_prefix_bucket(hash32: Column, n: int, rows_per_bucket: int = DEFAULT_RO
     """Bucket for an order led by an unsigned 32-bit hash: its top bits."""
     buckets = _bucket_count(n, rows_per_bucket)
     return F.floor(hash32.cast("double") * F.lit(buckets / 4294967296.0)).cast("int")
+
+
+def attach_index_distinct(
+    df: DataFrame,
+    key: str,
+    order: Sequence,
+    index_col: str = "idx",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Drop repeated rows (rows equal in ``key`` are copies) and number the rest.
+
+    Split points and bucket counts come from the narrow (key, order) columns.
+    The full rows are shuffled once, hashed by bucket: copies share their
+    order key, hence their bucket, so both the de-duplication window
+    (bucket, key) and the numbering window (bucket) reuse that one shuffle.
+    """
+    norder = _normalize_order(order)
+    names = list(dict.fromkeys([key] + [n for n, _ in norder]))
+    narrow = df.select(*names).dropDuplicates([key])
+    n = narrow.count()
+    bucket = sampled_bucket(narrow, norder, n, rows_per_bucket).cast("int")
+    counts = sorted((r[0], r[1]) for r in narrow.groupBy(bucket.alias(_BUCKET)).count().collect())
+    offsets, running = {}, 0
+    for b, c in counts:
+        offsets[b] = running
+        running += c
+    size = (max(offsets) + 1) if offsets else 1
+    offset_array = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(size)])
+    clustered = df.withColumn(_BUCKET, bucket).repartition(F.col(_BUCKET))
+    first = F.row_number().over(Window.partitionBy(_BUCKET, key).orderBy(F.col(key)))
+    distinct = clustered.withColumn("__copy", first).filter(F.col("__copy") == 1).drop("__copy")
+    w = Window.partitionBy(_BUCKET).orderBy(*_order_columns(norder), F.col(key))
+    return distinct.withColumn(
+        index_col, F.element_at(offset_array, F.col(_BUCKET) + 1) + F.row_number().over(w).cast("long") - 1
+    ).drop(_BUCKET)

@@ -59,17 +59,19 @@ def append_once(spark: SparkSession, log_path: str, rows: DataFrame, append_id:
     Returns the rows of this append as stored in the log.
     """
     append_id = append_id or content_fingerprint(rows)
+    if schema is None:
+        fields = [f for f in rows.schema.fields if f.name != "run"]
+        schema = T.StructType(fields + [T.StructField("append_id", T.StringType()), T.StructField("run", T.StringType())])
     marker = f"{log_path}/_appends/{append_id}"
     if not path_exists(spark, marker):
         already = False
         if path_exists(spark, log_path) and path_exists(spark, f"{log_path}/_SUCCESS"):
-            reader = spark.read.schema(schema) if schema is not None else spark.read
-            already = reader.parquet(log_path).filter(F.col("append_id") == append_id).limit(1).count() > 0
+            already = spark.read.schema(schema).parquet(log_path).filter(F.col("append_id") == append_id).limit(1).count() > 0
         if not already:
             rows.withColumn("append_id", F.lit(append_id)).write.mode("append").partitionBy("run").parquet(log_path)
         _touch(spark, marker)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(log_path).filter(F.col("append_id") == append_id).drop("append_id")
+    stored = spark.read.schema(schema).parquet(log_path)
+    return stored.filter(F.col("append_id") == append_id).drop("append_id").select(*rows.columns)
 
 
 def append_scalars(spark: SparkSession, log_path: str, points: DataFrame, append_id: str | None = None) -> DataFrame:
