@@ -146,3 +146,76 @@ def cnn_layers(flat: dict[tuple[int, str], np.ndarray]) -> dict:
         out[(i, "weight")] = flat[(i, "weight")].reshape(b.size, -1)
         out[(i, "bias")] = b
     return out
+
+
+def conv2d_backward(x: np.ndarray, weight: np.ndarray, dout: np.ndarray, padding: int):
+    """Gradients (dx, dweight, dbias) of :func:`conv2d` given the output gradient."""
+    h, w = x.shape[2], x.shape[3]
+    xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
+    k = weight.shape[-1]
+    windows = sliding_window_view(xp, (k, k), axis=(2, 3))  # N, C, Ho, Wo, k, k
+    dweight = np.tensordot(dout, windows, axes=([0, 2, 3], [0, 2, 3]))  # O, C, k, k
+    dbias = dout.sum(axis=(0, 2, 3))
+    dxp = np.zeros_like(xp)
+    ho, wo = dout.shape[2], dout.shape[3]
+    for ky in range(k):
+        for kx in range(k):
+            dxp[:, :, ky : ky + ho, kx : kx + wo] += np.einsum("noyx,oc->ncyx", dout, weight[:, :, ky, kx], optimize=True)
+    dx = dxp[:, :, padding : padding + h, padding : padding + w] if padding else dxp
+    return dx, dweight, dbias
+
+
+def maxpool_backward(x: np.ndarray, dout: np.ndarray, k: int) -> np.ndarray:
+    """Route each block's gradient to its first maximal input."""
+    n, c, h, w = x.shape
+    ho, wo = h // k, w // k
+    blocks = x[:, :, : ho * k, : wo * k].reshape(n, c, ho, k, wo, k).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, ho, wo, k * k)
+    first = blocks.argmax(axis=-1)
+    mask = np.zeros_like(blocks)
+    np.put_along_axis(mask, first[..., None], 1.0, axis=-1)
+    routed = (mask * dout[..., None]).reshape(n, c, ho, wo, k, k).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, ho * k, wo * k)
+    dx = np.zeros_like(x)
+    dx[:, :, : ho * k, : wo * k] = routed
+    return dx
+
+
+def softmax_xent(logits: np.ndarray, labels: np.ndarray):
+    """Mean cross-entropy of raw logits and its gradient with respect to the logits."""
+    z = logits - logits.max(axis=1, keepdims=True)
+    p = np.exp(z)
+    p /= p.sum(axis=1, keepdims=True)
+    n = logits.shape[0]
+    loss = float(-np.log(p[np.arange(n), labels]).mean())
+    p[np.arange(n), labels] -= 1.0
+    return loss, p / n
+
+
+def cnn_loss_and_grads(x: np.ndarray, labels: np.ndarray, layers: dict):
+    """Mean cross-entropy of the CNN on one batch and the gradient of every parameter."""
+    acts, pre = [x], []
+    h = x
+    for i in range(3):
+        z = conv2d(h, layers[(i, "weight")], layers[(i, "bias")], 2)
+        pre.append(z)
+        h = maxpool(z, 2)
+        acts.append(h)
+    flat = h.reshape(h.shape[0], -1)
+    h3 = flat @ layers[(3, "weight")].T + layers[(3, "bias")]
+    logits = h3 @ layers[(4, "weight")].T + layers[(4, "bias")]
+    loss, dlogits = softmax_xent(logits, labels)
+    grads = {(4, "weight"): dlogits.T @ h3, (4, "bias"): dlogits.sum(axis=0)}
+    dh3 = dlogits @ layers[(4, "weight")]
+    grads[(3, "weight")] = dh3.T @ flat
+    grads[(3, "bias")] = dh3.sum(axis=0)
+    dh = (dh3 @ layers[(3, "weight")]).reshape(acts[3].shape)
+    for i in (2, 1, 0):
+        dz = maxpool_backward(pre[i], dh, 2)
+        dh, grads[(i, "weight")], grads[(i, "bias")] = conv2d_backward(acts[i], layers[(i, "weight")], dz, 2)
+    return loss, grads
+
+
+def softmax_loss_and_grads(x: np.ndarray, labels: np.ndarray, layers: dict):
+    """Mean cross-entropy of logits = x W^T + b and its gradients."""
+    w, b = layers[(0, "weight")], layers[(0, "bias")]
+    loss, dlogits = softmax_xent(x @ w.T + b, labels)
+    return loss, {(0, "weight"): dlogits.T @ x, (0, "bias"): dlogits.sum(axis=0)}
