@@ -54,10 +54,12 @@ def fm_score_dense(df: DataFrame, col: str, bias: float, w: np.ndarray, v: np.nd
     """b + w.x + 1/2 sum_f [(sum_i V_if x_i)^2 - sum_i V_if^2 x_i^2] on a dense vector.
 
     Floats are widened to double before any arithmetic. The pair sum is the
-    O(k d) form of sum_{i<j} <V_i, V_j> x_i x_j.
+    O(k d) form of sum_{i<j} <V_i, V_j> x_i x_j. A null vector, a null element
+    or another length gives a null score.
     """
     w = np.asarray(w, dtype=np.float64)
     v = np.asarray(v, dtype=np.float64)
+    ok = well_formed(F.col(col), w.size)
     x = F.transform(F.col(col), lambda e: e.cast("double"))
     expr = F.lit(float(bias)) + _dot(x, w)
     pair = F.lit(0.0)
@@ -66,7 +68,7 @@ def fm_score_dense(df: DataFrame, col: str, bias: float, w: np.ndarray, v: np.nd
         s = _dot(x, vf)
         q = _dot(F.transform(x, lambda e: e * e), vf * vf)
         pair = pair + s * s - q
-    return df.withColumn(out, expr + F.lit(0.5) * pair)
+    return df.withColumn(out, F.when(ok, expr + F.lit(0.5) * pair))
 
 
 def fm_model_table(spark, w: np.ndarray, v: np.ndarray) -> DataFrame:

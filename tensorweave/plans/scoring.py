@@ -50,7 +50,9 @@ v AS (SELECT i, f, ((3 * i + 5 * f) % 11 - 5) / 10.0 AS v FROM range(0, 64) r(i)
 vv AS (SELECT a.i, b.i AS j, sum(a.v * b.v) AS dot FROM v a JOIN v b ON a.f = b.f GROUP BY ALL),
 lin AS (SELECT vec_id, sum(((i % 7) - 3) / 10.0 * x) AS l FROM e GROUP BY vec_id),
 pair AS (SELECT p.vec_id, sum(vv.dot * p.xx) AS s FROM p JOIN vv ON vv.i = p.i AND vv.j = p.j GROUP BY p.vec_id)
-SELECT lin.vec_id, 0.1 + lin.l + coalesce(pair.s, 0.0) AS score FROM lin LEFT JOIN pair USING (vec_id)
+SELECT m.vec_id, CASE WHEN len(m.embedding) = 64 AND list_count(m.embedding) = 64
+                      THEN 0.1 + lin.l + coalesce(pair.s, 0.0) END AS score
+FROM embeddings m LEFT JOIN lin USING (vec_id) LEFT JOIN pair USING (vec_id)
 """
 
 FM_SCORING_JOB_SQL = """
