@@ -7,6 +7,8 @@ caller can group an Arrow batch by shape and process each group at once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -39,6 +41,7 @@ def crop(img: np.ndarray, top: int, left: int, height: int, width: int) -> np.nd
     return img[top : top + height, left : left + width]
 
 
+@lru_cache(maxsize=256)
 def _resize_weights(n_in: int, n_out: int) -> np.ndarray:
     """(n_out, n_in) weights of antialiased bilinear sampling along one axis.
 
@@ -67,11 +70,12 @@ def _round_u8(x: np.ndarray) -> np.ndarray:
 
 def resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
     """Antialiased bilinear resize, width first, each pass rounded to uint8."""
-    h, w, _ = img.shape
+    h, w, c = img.shape
     wx = _resize_weights(w, width)
     wy = _resize_weights(h, height)
-    horiz = _round_u8(np.einsum("ow,hwc->hoc", wx, img.astype(np.float64)))
-    return _round_u8(np.einsum("oh,hwc->owc", wy, horiz.astype(np.float64)))
+    horiz = _round_u8(np.matmul(img.astype(np.float64).transpose(0, 2, 1), wx.T).transpose(0, 2, 1))
+    vert = wy @ horiz.astype(np.float64).reshape(h, width * c)
+    return _round_u8(vert.reshape(height, width, c))
 
 
 def hwc_to_chw_unit(img: np.ndarray) -> np.ndarray:

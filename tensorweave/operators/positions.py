@@ -57,14 +57,15 @@ def _order_columns(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(n).asc() if a else F.col(n).desc() for n, a in order]
 
 
-def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+def _bucket_count(n: int, rows_per_bucket: int, min_buckets: int = 1) -> int:
+    wanted = max(math.ceil(n / max(1, rows_per_bucket)), min(min_buckets, max(1, n)))
+    return max(1, min(MAX_BUCKETS, wanted))
 
 
-def sampled_bucket(df: DataFrame, order: Sequence, n: int, rows_per_bucket: int, seed: int = 17) -> Column:
+def sampled_bucket(df: DataFrame, order: Sequence, n: int, rows_per_bucket: int, seed: int = 17, min_buckets: int = 1) -> Column:
     """Order-preserving bucket expression from split points sampled from the keys."""
     norder = _normalize_order(order)
-    buckets = _bucket_count(n, rows_per_bucket)
+    buckets = _bucket_count(n, rows_per_bucket, min_buckets)
     if buckets == 1:
         return F.lit(0)
     fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
@@ -139,12 +140,15 @@ def attach_index_distinct(
     The full rows are shuffled once, hashed by bucket: copies share their
     order key, hence their bucket, so both the de-duplication window
     (bucket, key) and the numbering window (bucket) reuse that one shuffle.
+    There are at least as many buckets as the cluster has cores, so heavy
+    per-row work that follows (pixel stages) is spread over every core.
     """
     norder = _normalize_order(order)
     names = list(dict.fromkeys([key] + [n for n, _ in norder]))
     narrow = df.select(*names).dropDuplicates([key])
     n = narrow.count()
-    bucket = sampled_bucket(narrow, norder, n, rows_per_bucket).cast("int")
+    min_buckets = df.sparkSession.sparkContext.defaultParallelism
+    bucket = sampled_bucket(narrow, norder, n, rows_per_bucket, min_buckets=min_buckets).cast("int")
     counts = sorted((r[0], r[1]) for r in narrow.groupBy(bucket.alias(_BUCKET)).count().collect())
     offsets, running = {}, 0
     for b, c in counts:
@@ -152,7 +156,8 @@ def attach_index_distinct(
         running += c
     size = (max(offsets) + 1) if offsets else 1
     offset_array = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(size)])
-    clustered = df.withColumn(_BUCKET, bucket).repartition(F.col(_BUCKET))
+    n_parts = max(1, min(_bucket_count(n, rows_per_bucket, min_buckets), len(offsets)))
+    clustered = df.withColumn(_BUCKET, bucket).repartition(n_parts, F.col(_BUCKET))
     first = F.row_number().over(Window.partitionBy(_BUCKET, key).orderBy(F.col(key)))
     distinct = clustered.withColumn("__copy", first).filter(F.col("__copy") == 1).drop("__copy")
     w = Window.partitionBy(_BUCKET).orderBy(*_order_columns(norder), F.col(key))

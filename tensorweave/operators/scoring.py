@@ -60,13 +60,17 @@ def fm_score_dense(df: DataFrame, col: str, bias: float, w: np.ndarray, v: np.nd
     w = np.asarray(w, dtype=np.float64)
     v = np.asarray(v, dtype=np.float64)
     ok = well_formed(F.col(col), w.size)
-    x = F.transform(F.col(col), lambda e: e.cast("double"))
-    expr = F.lit(float(bias)) + _dot(x, w)
+    xs = [F.col(col)[i].cast("double") for i in range(w.size)]
+    expr = F.lit(float(bias))
+    for i, wi in enumerate(w):
+        expr = expr + xs[i] * F.lit(float(wi))
     pair = F.lit(0.0)
     for f in range(v.shape[1]):
-        vf = v[:, f]
-        s = _dot(x, vf)
-        q = _dot(F.transform(x, lambda e: e * e), vf * vf)
+        s = F.lit(0.0)
+        q = F.lit(0.0)
+        for i in range(w.size):
+            s = s + xs[i] * F.lit(float(v[i, f]))
+            q = q + xs[i] * xs[i] * F.lit(float(v[i, f] * v[i, f]))
         pair = pair + s * s - q
     return df.withColumn(out, F.when(ok, expr + F.lit(0.5) * pair))
 

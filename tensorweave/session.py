@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
 
 
 _SHIPPED: set[str] = set()
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ARROW_BATCH_ROWS = 256
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -40,6 +42,10 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    # image rows can grow a thousandfold inside a UDF (a small image resized to
+    # 400x300 doubles is 2.9 MB); keep Arrow batches small unless the user chose
+    if spark.conf.get(ARROW_BATCH_CONF, "10000") == "10000":
+        spark.conf.set(ARROW_BATCH_CONF, str(ARROW_BATCH_ROWS))
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_dir = tempfile.mkdtemp(prefix="tensorweave-pkg-")
     zip_path = os.path.join(zip_dir, "tensorweave.zip")
