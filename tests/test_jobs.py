@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tensorweave.functions import kernels
@@ -199,3 +200,54 @@ def test_training_resume_logs_each_step_once(spark, sf001):
     keys = [(r["tag"], r["step"]) for r in rows]
     assert len(keys) == len(set(keys))
     assert {t for t, _ in keys} == {"loss/test", "loss/train"}
+
+
+def test_tree_average_over_many_partitions(spark):
+    from tensorweave.operators import local_sgd as ls
+
+    rng = np.random.default_rng(5)
+    n_shards = 3 * ls.FAN_IN + 7
+    vecs = rng.normal(size=(n_shards, 11))
+    rows = rng.integers(1, 50, n_shards)
+    data = [(int(r), v.tobytes(), float(i), 2) for i, (r, v) in enumerate(zip(rows, vecs))]
+    parts = spark.createDataFrame(data, "rows long, vec binary, loss_sum double, loss_n long").repartition(n_shards)
+    mean, total, loss_sum, loss_n = ls.tree_average(parts)
+    np.testing.assert_allclose(mean, (vecs * rows[:, None]).sum(0) / rows.sum(), rtol=1e-12)
+    assert total == rows.sum() and loss_n == 2 * n_shards
+    assert loss_sum == sum(range(n_shards))
+
+
+def test_sharded_epoch_is_weighted_mean_of_shard_loops(spark):
+    """Model averaging: each shard runs the plain loop from the same start; the
+    epoch's result is their row-weighted mean."""
+    from tensorweave.operators import local_sgd as ls
+
+    rng = np.random.default_rng(9)
+    n, d = 70, 6
+    x = rng.normal(size=(n, d))
+    y = rng.integers(0, 3, n)
+    rows = [(i, x[i].tolist(), int(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "key long, x array<double>, label long")
+
+    def decode(pdf):
+        return np.stack(pdf["x"].to_list()), pdf["label"].to_numpy()
+
+    init = {(0, "weight"): rng.normal(0, 0.1, (3, d)), (0, "bias"): np.zeros(3)}
+    layout = ls.layout_of(init)
+    start = ls.flatten(init, layout)
+    got, losses, mean_loss = ls.train_epoch(df, "key", decode, kernels.softmax_loss_and_grads, start, layout, 0.5, 8, 1, 7, 4, True)
+    assert losses is None
+    dealt = ls.deal_shards(df, "key", 7, 1, 4, True).toPandas()
+    want, total, all_losses = np.zeros_like(start), 0, []
+    for _, g in dealt.groupby("__shard"):
+        g = g.sort_values(["__order", "key"])
+        vec = start.copy()
+        for s in range(0, len(g), 8):
+            xb, yb = decode(g.iloc[s : s + 8])
+            loss, grads = kernels.softmax_loss_and_grads(xb, yb, ls.unflatten(vec, layout))
+            vec = vec - 0.5 * ls.flatten(grads, layout)
+            all_losses.append(loss)
+        want += vec * len(g)
+        total += len(g)
+    np.testing.assert_allclose(got, want / total, rtol=1e-10, atol=1e-12)
+    assert mean_loss == pytest.approx(np.mean(all_losses), rel=1e-10)
