@@ -96,17 +96,37 @@ def chw_to_log_bytes(values: np.ndarray, c: int, h: int, w: int) -> bytes:
     return u8.transpose(1, 2, 0).tobytes()
 
 
+# Below this many input channels a convolution is one contraction over all
+# k x k windows; above it, one matrix product per kernel offset over
+# channel-last data, which avoids copying every window.
+SHIFT_MIN_CHANNELS = 8
+
+
+def _channel_last(x: np.ndarray, padding: int) -> np.ndarray:
+    xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
+    return np.ascontiguousarray(xp.transpose(0, 2, 3, 1))  # N, Hp, Wp, C
+
+
 def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray, padding: int) -> np.ndarray:
     """Cross-correlation (no kernel flip), stride 1, zero padding.
 
     x: (N, C, H, W); weight: (O, C, k, k); returns (N, O, H + 2p - k + 1, W + 2p - k + 1).
     """
-    if padding:
-        x = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding)))
-    k = weight.shape[-1]
-    windows = sliding_window_view(x, (k, k), axis=(2, 3))  # N, C, Ho, Wo, k, k
-    out = np.tensordot(windows, weight, axes=([1, 4, 5], [1, 2, 3]))  # N, Ho, Wo, O
-    return out.transpose(0, 3, 1, 2) + bias.reshape(1, -1, 1, 1)
+    n, c = x.shape[0], x.shape[1]
+    o, k = weight.shape[0], weight.shape[-1]
+    if c < SHIFT_MIN_CHANNELS:
+        xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
+        windows = sliding_window_view(xp, (k, k), axis=(2, 3))  # N, C, Ho, Wo, k, k
+        out = np.tensordot(windows, weight, axes=([1, 4, 5], [1, 2, 3]))  # N, Ho, Wo, O
+        return out.transpose(0, 3, 1, 2) + bias.reshape(1, -1, 1, 1)
+    xt = _channel_last(x, padding)
+    ho, wo = xt.shape[1] - k + 1, xt.shape[2] - k + 1
+    out = np.zeros((n * ho * wo, o))
+    for ky in range(k):
+        for kx in range(k):
+            out += xt[:, ky : ky + ho, kx : kx + wo, :].reshape(-1, c) @ weight[:, :, ky, kx].T
+    out += bias
+    return out.reshape(n, ho, wo, o).transpose(0, 3, 1, 2)
 
 
 def maxpool(x: np.ndarray, k: int) -> np.ndarray:
@@ -152,21 +172,37 @@ def cnn_layers(flat: dict[tuple[int, str], np.ndarray]) -> dict:
     return out
 
 
-def conv2d_backward(x: np.ndarray, weight: np.ndarray, dout: np.ndarray, padding: int):
-    """Gradients (dx, dweight, dbias) of :func:`conv2d` given the output gradient."""
-    h, w = x.shape[2], x.shape[3]
-    xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
-    k = weight.shape[-1]
-    windows = sliding_window_view(xp, (k, k), axis=(2, 3))  # N, C, Ho, Wo, k, k
-    dweight = np.tensordot(dout, windows, axes=([0, 2, 3], [0, 2, 3]))  # O, C, k, k
-    dbias = dout.sum(axis=(0, 2, 3))
-    dxp = np.zeros_like(xp)
+def conv2d_backward(x: np.ndarray, weight: np.ndarray, dout: np.ndarray, padding: int, need_dx: bool = True):
+    """Gradients (dx, dweight, dbias) of :func:`conv2d` given the output gradient.
+
+    One matrix product per kernel offset over channel-last data. ``dx`` is
+    None when ``need_dx`` is false (the first layer's input needs none).
+    """
+    n, c, h, w = x.shape
+    o, k = weight.shape[0], weight.shape[-1]
+    xt = _channel_last(x, padding)
     ho, wo = dout.shape[2], dout.shape[3]
-    for ky in range(k):
-        for kx in range(k):
-            dxp[:, :, ky : ky + ho, kx : kx + wo] += np.einsum("noyx,oc->ncyx", dout, weight[:, :, ky, kx], optimize=True)
-    dx = dxp[:, :, padding : padding + h, padding : padding + w] if padding else dxp
-    return dx, dweight, dbias
+    dt = np.ascontiguousarray(dout.transpose(0, 2, 3, 1)).reshape(-1, o)  # N*Ho*Wo, O
+    if c < SHIFT_MIN_CHANNELS:
+        windows = sliding_window_view(xt, (k, k), axis=(1, 2))  # N, Ho, Wo, C, k, k
+        dweight = np.tensordot(dout, windows, axes=([0, 2, 3], [0, 1, 2]))  # O, C, k, k
+    else:
+        dweight = np.empty_like(weight)
+        for ky in range(k):
+            for kx in range(k):
+                dweight[:, :, ky, kx] = dt.T @ xt[:, ky : ky + ho, kx : kx + wo, :].reshape(-1, c)
+    dxt = np.zeros_like(xt) if need_dx else None
+    if need_dx:
+        for ky in range(k):
+            for kx in range(k):
+                dxt[:, ky : ky + ho, kx : kx + wo, :] += (dt @ weight[:, :, ky, kx]).reshape(n, ho, wo, c)
+    dbias = dt.sum(axis=0)
+    if not need_dx:
+        return None, dweight, dbias
+    dx = dxt.transpose(0, 3, 1, 2)
+    if padding:
+        dx = dx[:, :, padding : padding + h, padding : padding + w]
+    return np.ascontiguousarray(dx), dweight, dbias
 
 
 def maxpool_backward(x: np.ndarray, dout: np.ndarray, k: int) -> np.ndarray:
@@ -214,7 +250,7 @@ def cnn_loss_and_grads(x: np.ndarray, labels: np.ndarray, layers: dict):
     dh = (dh3 @ layers[(3, "weight")]).reshape(acts[3].shape)
     for i in (2, 1, 0):
         dz = maxpool_backward(pre[i], dh, 2)
-        dh, grads[(i, "weight")], grads[(i, "bias")] = conv2d_backward(acts[i], layers[(i, "weight")], dz, 2)
+        dh, grads[(i, "weight")], grads[(i, "bias")] = conv2d_backward(acts[i], layers[(i, "weight")], dz, 2, need_dx=i > 0)
     return loss, grads
 
 
