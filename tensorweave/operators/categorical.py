@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tensorweave.functions.keyed_random import keyed_uniform
 from tensorweave.operators.joins import lookup_join
 from tensorweave.operators.positions import attach_index
+from tensorweave.session import materialize
 
 UNKNOWN_TOKEN = "[UNK]"
 
@@ -34,12 +35,19 @@ def token_counts(df: DataFrame, col: str = "tokens") -> DataFrame:
 
 
 def vocab_from_counts(counts: DataFrame) -> DataFrame:
-    """Vocabulary table (token_id, token, freq) from token counts."""
+    """Vocabulary table (token_id, token, freq) from token counts.
+
+    The counts and the finished vocabulary are each computed once and stored
+    as checkpoints: numbering reads the counts three times (count, split-point
+    sample, bucket sizes) and every lookup, embedding and size check reads the
+    vocabulary, none of which should rerun the scan of all token lists.
+    """
+    counts = materialize(counts)
     ranked = attach_index(counts, [("freq", False), ("token", False)], "__rank")
     spark = counts.sparkSession
     unk = spark.createDataFrame([(0, UNKNOWN_TOKEN, None)], "token_id long, token string, freq long")
     body = ranked.select((F.col("__rank") + 1).alias("token_id"), "token", F.col("freq").cast("long"))
-    return unk.unionByName(body)
+    return materialize(unk.unionByName(body))
 
 
 def vocab_fit(df: DataFrame, col: str = "tokens") -> DataFrame:

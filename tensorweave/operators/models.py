@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tensorweave.functions import kernels
+from tensorweave.functions.expressions import dense_layer_expr
 
 CHUNK = 256
 LOGITS = T.ArrayType(T.DoubleType())
@@ -58,16 +59,9 @@ def cnn_feature_column(df: DataFrame, pixels: str, layers: dict) -> Column:
     return feats(F.col(pixels))
 
 
-def dense_layer(x: Column, weight: np.ndarray, bias: np.ndarray) -> Column:
-    """W x + b for an array column x, as an array of outputs (Spark expressions)."""
-    weight = np.atleast_2d(np.asarray(weight, dtype=np.float64))
-    outs = []
-    for o in range(weight.shape[0]):
-        expr = F.lit(float(bias[o]))
-        for i, w in enumerate(weight[o]):
-            expr = expr + x[i] * F.lit(float(w))
-        outs.append(expr)
-    return F.array(*outs)
+def dense_layer(col: str, weight: np.ndarray, bias: np.ndarray) -> Column:
+    """W x + b for an array column ``col``, as an array of outputs (one SQL expression)."""
+    return dense_layer_expr(col, weight, bias)
 
 
 def softmax_scores(df: DataFrame, pixels: str, label: str, weight: np.ndarray, bias: np.ndarray) -> DataFrame:

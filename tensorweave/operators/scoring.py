@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tensorweave.functions.expressions import affine_sql, element_sql
 from tensorweave.operators.joins import lookup_join
 
 UNROLL_LIMIT = 64
@@ -60,19 +61,15 @@ def fm_score_dense(df: DataFrame, col: str, bias: float, w: np.ndarray, v: np.nd
     w = np.asarray(w, dtype=np.float64)
     v = np.asarray(v, dtype=np.float64)
     ok = well_formed(F.col(col), w.size)
-    xs = [F.col(col)[i].cast("double") for i in range(w.size)]
-    expr = F.lit(float(bias))
-    for i, wi in enumerate(w):
-        expr = expr + xs[i] * F.lit(float(wi))
-    pair = F.lit(0.0)
+    xs = [element_sql(col, i) for i in range(w.size)]
+    lin = affine_sql(xs, w, bias)
+    pair = ["0.0D"]
     for f in range(v.shape[1]):
-        s = F.lit(0.0)
-        q = F.lit(0.0)
-        for i in range(w.size):
-            s = s + xs[i] * F.lit(float(v[i, f]))
-            q = q + xs[i] * xs[i] * F.lit(float(v[i, f] * v[i, f]))
-        pair = pair + s * s - q
-    return df.withColumn(out, F.when(ok, expr + F.lit(0.5) * pair))
+        s = affine_sql(xs, v[:, f], 0.0)
+        q = affine_sql([f"{x} * {x}" for x in xs], v[:, f] * v[:, f], 0.0)
+        pair.append(f"{s} * {s} - {q}")
+    score = F.expr(f"{lin} + 0.5D * ({' + '.join(pair)})")
+    return df.withColumn(out, F.when(ok, score))
 
 
 def fm_model_table(spark, w: np.ndarray, v: np.ndarray) -> DataFrame:

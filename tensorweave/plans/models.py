@@ -51,7 +51,7 @@ def head_replace_scores(spark: SparkSession, data_dir: str, n_out: int = 10, see
     records = _valid_colour(spark, data_dir)
     layers = _cnn(spark, data_dir)
     feats = records.select("record_id", mdl.cnn_feature_column(records, "pixels", layers).alias("f"))
-    return feats.select("record_id", mdl.dense_layer(F.col("f"), weight, bias).alias("logits")), head
+    return feats.select("record_id", mdl.dense_layer("f", weight, bias).alias("logits")), head
 
 
 def head_replace_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def head_append_score_table(spark: SparkSession, data_dir: str, n_out: int = 10)
     """The CNN's logits projected through one more linear layer."""
     weight, bias = appended_head(n_out)
     scores = cnn_score_table(spark, data_dir)
-    return scores.select("record_id", mdl.dense_layer(F.col("logits"), weight, bias).alias("out"))
+    return scores.select("record_id", mdl.dense_layer("logits", weight, bias).alias("out"))
 
 
 def softmax_score_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for derived tables that several later steps read (a vocabulary, its
+    token counts): without it each action, size check and join would rerun
+    the full-table aggregate behind them. The checkpoint lands in the
+    session's checkpoint folder, shared by every executor on a cluster, so
+    it survives the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
