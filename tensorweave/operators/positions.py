@@ -5,7 +5,9 @@ Instead rows are assigned to order-preserving buckets (split points sampled
 from the sort keys, or a hash prefix when the order is a hash), each bucket is
 counted, the running offsets are looked up from a small literal array, and
 ``row_number()`` runs within each bucket. The only wide shuffle moves the rows
-once, hashed by bucket; each bucket holds about ``rows_per_bucket`` rows.
+once, hashed by bucket; each bucket holds about ``rows_per_bucket`` rows. The
+narrow key columns are stored once (a checkpoint) for the counting passes, so
+the wide input is read twice in all: once for the keys, once for the result.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tensorweave.session import materialize
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 64
@@ -99,12 +103,17 @@ def attach_index(
     prefix); otherwise split points are sampled from the keys.
     """
     norder = _normalize_order(order)
+    counts_from = df
     if bucket is None:
-        keys = df.select(*[n for n, _ in norder])
+        # the key columns are read three times (count, split points, bucket
+        # sizes); store them once so a filtered or derived input is not
+        # recomputed from its wide source for each
+        keys = materialize(df.select(*[n for n, _ in norder]))
         n = keys.count()
         bucket = sampled_bucket(keys, norder, n, rows_per_bucket)
+        counts_from = keys
+    counts = sorted((r[0], r[1]) for r in counts_from.groupBy(bucket.cast("int").alias(_BUCKET)).count().collect())
     with_b = df.withColumn(_BUCKET, bucket.cast("int"))
-    counts = sorted((r[0], r[1]) for r in with_b.groupBy(_BUCKET).count().collect())
     if not counts:
         return with_b.withColumn(index_col, F.lit(None).cast("long")).drop(_BUCKET)
     offsets = {}
@@ -145,7 +154,7 @@ def attach_index_distinct(
     """
     norder = _normalize_order(order)
     names = list(dict.fromkeys([key] + [n for n, _ in norder]))
-    narrow = df.select(*names).dropDuplicates([key])
+    narrow = materialize(df.select(*names).dropDuplicates([key]))
     n = narrow.count()
     min_buckets = df.sparkSession.sparkContext.defaultParallelism
     bucket = sampled_bucket(narrow, norder, n, rows_per_bucket, min_buckets=min_buckets).cast("int")
