@@ -96,15 +96,82 @@ def chw_to_log_bytes(values: np.ndarray, c: int, h: int, w: int) -> bytes:
     return u8.transpose(1, 2, 0).tobytes()
 
 
-# Below this many input channels a convolution is one contraction over all
-# k x k windows; above it, one matrix product per kernel offset over
-# channel-last data, which avoids copying every window.
-SHIFT_MIN_CHANNELS = 8
+# Convolutions run channel-last (N, H, W, C): the k x k windows of every
+# output pixel are copied once into a matrix whose rows are (ky, kx, c) runs,
+# so a layer is a single matrix product with a long inner dimension instead
+# of many small ones. The input gradient is the same product over the
+# zero-padded output gradient with the kernel flipped (stride 1).
 
 
-def _channel_last(x: np.ndarray, padding: int) -> np.ndarray:
-    xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
-    return np.ascontiguousarray(xp.transpose(0, 2, 3, 1))  # N, Hp, Wp, C
+def _pad_hw(x: np.ndarray, padding: int) -> np.ndarray:
+    return np.pad(x, ((0, 0), (padding, padding), (padding, padding), (0, 0))) if padding else x
+
+
+def _windows(xt: np.ndarray, k: int) -> tuple[np.ndarray, int, int]:
+    """(N * Ho * Wo, k * k * C) matrix of all k x k windows of channel-last ``xt``."""
+    n, hp, wp, c = xt.shape
+    ho, wo = hp - k + 1, wp - k + 1
+    win = sliding_window_view(xt, (k, k), axis=(1, 2)).transpose(0, 1, 2, 4, 5, 3)
+    return win.reshape(n * ho * wo, k * k * c), ho, wo
+
+
+def conv2d_nhwc(x: np.ndarray, weight: np.ndarray, bias: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """Channel-last cross-correlation, stride 1, zero padding.
+
+    x: (N, H, W, C); weight: (O, C, k, k). Returns the output (N, Ho, Wo, O)
+    and the window matrix, which the backward pass reuses.
+    """
+    o, k = weight.shape[0], weight.shape[-1]
+    cols, ho, wo = _windows(_pad_hw(x, padding), k)
+    out = cols @ weight.transpose(0, 2, 3, 1).reshape(o, -1).T.astype(cols.dtype, copy=False)
+    out += bias.astype(cols.dtype, copy=False)
+    return out.reshape(x.shape[0], ho, wo, o), cols
+
+
+def conv2d_nhwc_backward(x_shape: tuple, weight: np.ndarray, cols: np.ndarray, dout: np.ndarray, padding: int, need_dx: bool = True):
+    """Gradients (dx, dweight, dbias) of :func:`conv2d_nhwc`; ``dx`` is None when not needed."""
+    o, c, k = weight.shape[0], weight.shape[1], weight.shape[-1]
+    d2 = dout.reshape(-1, o)
+    dweight = (d2.T @ cols).reshape(o, k, k, c).transpose(0, 3, 1, 2)
+    dbias = d2.sum(axis=0)
+    if not need_dx:
+        return None, dweight, dbias
+    q = k - 1 - padding
+    if q < 0:
+        raise ValueError(f"padding {padding} wider than kernel {k} - 1")
+    flipped = np.ascontiguousarray(weight[:, :, ::-1, ::-1].transpose(2, 3, 0, 1)).reshape(k * k * o, c)
+    dcols, _, _ = _windows(_pad_hw(dout, q), k)
+    return (dcols @ flipped.astype(dcols.dtype, copy=False)).reshape(x_shape), dweight, dbias
+
+
+def maxpool_nhwc(x: np.ndarray, k: int) -> np.ndarray:
+    """Maximum of each disjoint k x k block per channel, channel-last; odd edges are dropped."""
+    n, h, w, c = x.shape
+    ho, wo = h // k, w // k
+    return x[:, : ho * k, : wo * k].reshape(n, ho, k, wo, k, c).max(axis=(2, 4))
+
+
+def maxpool_nhwc_backward(x: np.ndarray, dout: np.ndarray, k: int) -> np.ndarray:
+    """Route each block's gradient to its first maximal input (row-major within the block)."""
+    n, h, w, c = x.shape
+    ho, wo = h // k, w // k
+    blocks = x[:, : ho * k, : wo * k].reshape(n, ho, k, wo, k, c).transpose(0, 1, 3, 5, 2, 4).reshape(n, ho, wo, c, k * k)
+    routed = np.zeros_like(blocks)
+    np.put_along_axis(routed, blocks.argmax(axis=-1)[..., None], dout[..., None], axis=-1)
+    routed = routed.reshape(n, ho, wo, c, k, k).transpose(0, 1, 4, 2, 5, 3).reshape(n, ho * k, wo * k, c)
+    if ho * k == h and wo * k == w:
+        return routed
+    dx = np.zeros_like(x)
+    dx[:, : ho * k, : wo * k] = routed
+    return dx
+
+
+def _nhwc(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(0, 2, 3, 1))
+
+
+def _nchw(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(0, 3, 1, 2))
 
 
 def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray, padding: int) -> np.ndarray:
@@ -112,21 +179,7 @@ def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray, padding: int) ->
 
     x: (N, C, H, W); weight: (O, C, k, k); returns (N, O, H + 2p - k + 1, W + 2p - k + 1).
     """
-    n, c = x.shape[0], x.shape[1]
-    o, k = weight.shape[0], weight.shape[-1]
-    if c < SHIFT_MIN_CHANNELS:
-        xp = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding))) if padding else x
-        windows = sliding_window_view(xp, (k, k), axis=(2, 3))  # N, C, Ho, Wo, k, k
-        out = np.tensordot(windows, weight, axes=([1, 4, 5], [1, 2, 3]))  # N, Ho, Wo, O
-        return out.transpose(0, 3, 1, 2) + bias.reshape(1, -1, 1, 1)
-    xt = _channel_last(x, padding)
-    ho, wo = xt.shape[1] - k + 1, xt.shape[2] - k + 1
-    out = np.zeros((n * ho * wo, o))
-    for ky in range(k):
-        for kx in range(k):
-            out += xt[:, ky : ky + ho, kx : kx + wo, :].reshape(-1, c) @ weight[:, :, ky, kx].T
-    out += bias
-    return out.reshape(n, ho, wo, o).transpose(0, 3, 1, 2)
+    return _nchw(conv2d_nhwc(_nhwc(x), weight, bias, padding)[0])
 
 
 def maxpool(x: np.ndarray, k: int) -> np.ndarray:
@@ -137,22 +190,22 @@ def maxpool(x: np.ndarray, k: int) -> np.ndarray:
     return x.max(axis=(3, 5))
 
 
+def _conv_stack(x: np.ndarray, layers: dict) -> np.ndarray:
+    """Three conv(k=5, p=2) + 2x2 max-pool pairs on NCHW input; returns the flat CHW features."""
+    h = _nhwc(x)
+    for i in range(3):
+        h = maxpool_nhwc(conv2d_nhwc(h, layers[(i, "weight")], layers[(i, "bias")], 2)[0], 2)
+    return _nchw(h).reshape(h.shape[0], -1)
+
+
 def cnn_forward(x: np.ndarray, layers: dict) -> np.ndarray:
     """Three conv(k=5, p=2) + 2x2 max-pool pairs, flatten, two linear layers; no other activation."""
-    h = x
-    for i in range(3):
-        h = maxpool(conv2d(h, layers[(i, "weight")], layers[(i, "bias")], 2), 2)
-    h = h.reshape(h.shape[0], -1)
-    h = h @ layers[(3, "weight")].T + layers[(3, "bias")]
-    return h @ layers[(4, "weight")].T + layers[(4, "bias")]
+    return cnn_features(x, layers) @ layers[(4, "weight")].T + layers[(4, "bias")]
 
 
 def cnn_features(x: np.ndarray, layers: dict) -> np.ndarray:
     """The 64 features after layer 3 (input to the last linear layer)."""
-    h = x
-    for i in range(3):
-        h = maxpool(conv2d(h, layers[(i, "weight")], layers[(i, "bias")], 2), 2)
-    return h.reshape(h.shape[0], -1) @ layers[(3, "weight")].T + layers[(3, "bias")]
+    return _conv_stack(x, layers) @ layers[(3, "weight")].T + layers[(3, "bias")]
 
 
 def cnn_layers(flat: dict[tuple[int, str], np.ndarray]) -> dict:
@@ -173,50 +226,16 @@ def cnn_layers(flat: dict[tuple[int, str], np.ndarray]) -> dict:
 
 
 def conv2d_backward(x: np.ndarray, weight: np.ndarray, dout: np.ndarray, padding: int, need_dx: bool = True):
-    """Gradients (dx, dweight, dbias) of :func:`conv2d` given the output gradient.
-
-    One matrix product per kernel offset over channel-last data. ``dx`` is
-    None when ``need_dx`` is false (the first layer's input needs none).
-    """
-    n, c, h, w = x.shape
-    o, k = weight.shape[0], weight.shape[-1]
-    xt = _channel_last(x, padding)
-    ho, wo = dout.shape[2], dout.shape[3]
-    dt = np.ascontiguousarray(dout.transpose(0, 2, 3, 1)).reshape(-1, o)  # N*Ho*Wo, O
-    if c < SHIFT_MIN_CHANNELS:
-        windows = sliding_window_view(xt, (k, k), axis=(1, 2))  # N, Ho, Wo, C, k, k
-        dweight = np.tensordot(dout, windows, axes=([0, 2, 3], [0, 1, 2]))  # O, C, k, k
-    else:
-        dweight = np.empty_like(weight)
-        for ky in range(k):
-            for kx in range(k):
-                dweight[:, :, ky, kx] = dt.T @ xt[:, ky : ky + ho, kx : kx + wo, :].reshape(-1, c)
-    dxt = np.zeros_like(xt) if need_dx else None
-    if need_dx:
-        for ky in range(k):
-            for kx in range(k):
-                dxt[:, ky : ky + ho, kx : kx + wo, :] += (dt @ weight[:, :, ky, kx]).reshape(n, ho, wo, c)
-    dbias = dt.sum(axis=0)
-    if not need_dx:
-        return None, dweight, dbias
-    dx = dxt.transpose(0, 3, 1, 2)
-    if padding:
-        dx = dx[:, :, padding : padding + h, padding : padding + w]
-    return np.ascontiguousarray(dx), dweight, dbias
+    """Gradients (dx, dweight, dbias) of :func:`conv2d` given the NCHW output gradient."""
+    _, cols = conv2d_nhwc(_nhwc(x), weight, np.zeros(weight.shape[0]), padding)
+    xt_shape = (x.shape[0], x.shape[2], x.shape[3], x.shape[1])
+    dx, dweight, dbias = conv2d_nhwc_backward(xt_shape, weight, cols, _nhwc(dout), padding, need_dx)
+    return (None if dx is None else _nchw(dx)), dweight, dbias
 
 
 def maxpool_backward(x: np.ndarray, dout: np.ndarray, k: int) -> np.ndarray:
     """Route each block's gradient to its first maximal input."""
-    n, c, h, w = x.shape
-    ho, wo = h // k, w // k
-    blocks = x[:, :, : ho * k, : wo * k].reshape(n, c, ho, k, wo, k).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, ho, wo, k * k)
-    first = blocks.argmax(axis=-1)
-    mask = np.zeros_like(blocks)
-    np.put_along_axis(mask, first[..., None], 1.0, axis=-1)
-    routed = (mask * dout[..., None]).reshape(n, c, ho, wo, k, k).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, ho * k, wo * k)
-    dx = np.zeros_like(x)
-    dx[:, :, : ho * k, : wo * k] = routed
-    return dx
+    return _nchw(maxpool_nhwc_backward(_nhwc(x), _nhwc(dout), k))
 
 
 def softmax_xent(logits: np.ndarray, labels: np.ndarray):
@@ -231,26 +250,34 @@ def softmax_xent(logits: np.ndarray, labels: np.ndarray):
 
 
 def cnn_loss_and_grads(x: np.ndarray, labels: np.ndarray, layers: dict):
-    """Mean cross-entropy of the CNN on one batch and the gradient of every parameter."""
-    acts, pre = [x], []
-    h = x
+    """Mean cross-entropy of the CNN on one batch and the gradient of every parameter.
+
+    Computes in the dtype of ``x`` (float32 input trains in single precision,
+    as the original model does); gradients come back in that dtype.
+    """
+    dt = x.dtype
+    p = {key: np.asarray(v, dtype=dt) for key, v in layers.items()}
+    h = _nhwc(x)
+    saved = []
     for i in range(3):
-        z = conv2d(h, layers[(i, "weight")], layers[(i, "bias")], 2)
-        pre.append(z)
-        h = maxpool(z, 2)
-        acts.append(h)
-    flat = h.reshape(h.shape[0], -1)
-    h3 = flat @ layers[(3, "weight")].T + layers[(3, "bias")]
-    logits = h3 @ layers[(4, "weight")].T + layers[(4, "bias")]
+        z, cols = conv2d_nhwc(h, p[(i, "weight")], p[(i, "bias")], 2)
+        saved.append((h.shape, cols, z))
+        h = maxpool_nhwc(z, 2)
+    pooled_shape = h.shape
+    flat = _nchw(h).reshape(h.shape[0], -1)
+    h3 = flat @ p[(3, "weight")].T + p[(3, "bias")]
+    logits = h3 @ p[(4, "weight")].T + p[(4, "bias")]
     loss, dlogits = softmax_xent(logits, labels)
     grads = {(4, "weight"): dlogits.T @ h3, (4, "bias"): dlogits.sum(axis=0)}
-    dh3 = dlogits @ layers[(4, "weight")]
+    dh3 = dlogits @ p[(4, "weight")]
     grads[(3, "weight")] = dh3.T @ flat
     grads[(3, "bias")] = dh3.sum(axis=0)
-    dh = (dh3 @ layers[(3, "weight")]).reshape(acts[3].shape)
+    n, hh, ww, cc = pooled_shape
+    dh = _nhwc((dh3 @ p[(3, "weight")]).reshape(n, cc, hh, ww))
     for i in (2, 1, 0):
-        dz = maxpool_backward(pre[i], dh, 2)
-        dh, grads[(i, "weight")], grads[(i, "bias")] = conv2d_backward(acts[i], layers[(i, "weight")], dz, 2, need_dx=i > 0)
+        shape, cols, z = saved[i]
+        dz = maxpool_nhwc_backward(z, dh, 2)
+        dh, grads[(i, "weight")], grads[(i, "bias")] = conv2d_nhwc_backward(shape, p[(i, "weight")], cols, dz, 2, need_dx=i > 0)
     return loss, grads
 
 

@@ -129,6 +129,58 @@ def test_cnn_gradients_match_finite_differences():
             assert abs((up - down) / 2e-6 - grads[key].reshape(-1)[j]) < 1e-6 + 1e-4 * abs(grads[key].reshape(-1)[j])
 
 
+def _direct_conv(x, w, b, p):
+    """Cross-correlation by explicit loops over output pixels."""
+    n, c, h, wd = x.shape
+    o, _, k, _ = w.shape
+    xp = np.pad(x, ((0, 0), (0, 0), (p, p), (p, p)))
+    ho, wo = h + 2 * p - k + 1, wd + 2 * p - k + 1
+    out = np.zeros((n, o, ho, wo))
+    for i in range(ho):
+        for j in range(wo):
+            out[:, :, i, j] = np.tensordot(xp[:, :, i : i + k, j : j + k], w, axes=([1, 2, 3], [1, 2, 3])) + b
+    return out
+
+
+@pytest.mark.parametrize("k,p", [(3, 0), (3, 1), (5, 2), (4, 3)])
+def test_conv_and_its_gradients_match_loops(k, p):
+    rng = np.random.default_rng(k * 10 + p)
+    x, w, b = rng.normal(size=(2, 3, 7, 6)), rng.normal(size=(4, 3, k, k)), rng.normal(size=4)
+    out = kernels.conv2d(x, w, b, p)
+    assert np.allclose(out, _direct_conv(x, w, b, p), atol=1e-12)
+    dout = rng.normal(size=out.shape)
+    dx, dw, db = kernels.conv2d_backward(x, w, dout, p)
+    # the loss sum(out * dout) is linear in x and w, so its gradients are exact
+    # sums of the loop convolution's responses to unit inputs
+    for idx in [(0, 0, 0, 0), (1, 2, 6, 5), (0, 1, 3, 2)]:
+        e = np.zeros_like(x)
+        e[idx] = 1.0
+        assert np.isclose(dx[idx], np.sum(_direct_conv(e, w, np.zeros(4), p) * dout), atol=1e-10)
+    for idx in [(0, 0, 0, 0), (3, 2, k - 1, k - 1), (1, 1, k // 2, 0)]:
+        e = np.zeros_like(w)
+        e[idx] = 1.0
+        assert np.isclose(dw[idx], np.sum(_direct_conv(x, e, np.zeros(4), p) * dout), atol=1e-10)
+    assert np.allclose(db, dout.sum(axis=(0, 2, 3)))
+
+
+def test_single_precision_cnn_gradients_follow_double():
+    rng = np.random.default_rng(3)
+    ch = [3, 32, 32, 64]
+    layers = {}
+    for i in range(3):
+        layers[(i, "weight")] = rng.normal(0, 0.05, (ch[i + 1], ch[i], 5, 5))
+        layers[(i, "bias")] = rng.normal(0, 0.1, ch[i + 1])
+    layers[(3, "weight")], layers[(3, "bias")] = rng.normal(0, 0.05, (64, 1024)), np.zeros(64)
+    layers[(4, "weight")], layers[(4, "bias")] = rng.normal(0, 0.05, (10, 64)), np.zeros(10)
+    x, y = rng.random((16, 3, 32, 32)), rng.integers(0, 10, 16)
+    loss64, g64 = kernels.cnn_loss_and_grads(x, y, layers)
+    loss32, g32 = kernels.cnn_loss_and_grads(x.astype(np.float32), y, layers)
+    assert g32[(0, "weight")].dtype == np.float32
+    assert loss32 == pytest.approx(loss64, rel=1e-5)
+    for key in g64:
+        assert np.max(np.abs(g32[key] - g64[key])) <= 1e-4 * np.max(np.abs(g64[key]))
+
+
 def test_scalar_log_append_is_restart_safe(spark, sf001):
     path = new_work_dir(spark, "test-log")
     points = read_table(spark, sf001, "metric_points")
