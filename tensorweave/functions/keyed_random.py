@@ -48,3 +48,53 @@ def keyed_int(seed, purpose: str, low: int | Column, high: int | Column, *parts)
     high_c = high if isinstance(high, Column) else F.lit(high)
     span = (high_c - low_c + F.lit(1)).cast("double")
     return (low_c + F.floor(keyed_uniform(seed, purpose, *parts) * span)).cast("long")
+
+
+# Rational approximation of the standard normal quantile function
+# (P. J. Acklam): coefficients of the central region (a over b) and of the
+# tails (c over d), highest power first. Measured against the exact inverse,
+# the relative error is below 1.2e-9 for 0.02425 <= p <= 0.97575 and below
+# 1e-5 in the tails, ample for drawing initial weights.
+_QA = (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00)
+_QB = (-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01, -1.328068155288572e01, 1.0)
+_QC = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549671010229583e00, 4.374664141464968e00, 2.938163982698783e00)
+_QD = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00, 1.0)
+_Q_TAIL = 0.02425
+
+
+def _poly(coeffs, x: Column) -> Column:
+    out = F.lit(coeffs[0])
+    for c in coeffs[1:]:
+        out = out * x + F.lit(c)
+    return out
+
+
+def normal_quantile(p: Column) -> Column:
+    """Standard normal quantile of a probability in (0, 1), as a column expression."""
+    q = p - F.lit(0.5)
+    r = q * q
+    central = _poly(_QA, r) * q / _poly(_QB, r)
+    lo = F.sqrt(F.lit(-2.0) * F.log(p))
+    hi = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - p))
+    return (
+        F.when(p < F.lit(_Q_TAIL), _poly(_QC, lo) / _poly(_QD, lo))
+        .when(p > F.lit(1.0 - _Q_TAIL), -_poly(_QC, hi) / _poly(_QD, hi))
+        .otherwise(central)
+    )
+
+
+def keyed_truncated_normal(seed, purpose: str, bound: float, *parts) -> Column:
+    """Standard normal draw conditioned on |z| < ``bound``, by inverse CDF of one keyed uniform."""
+    from statistics import NormalDist
+
+    lo = NormalDist().cdf(-bound)
+    span = NormalDist().cdf(bound) - lo
+    return normal_quantile(F.lit(lo) + keyed_uniform(seed, purpose, *parts) * F.lit(span))
+
+
+def truncated_normal_std(bound: float) -> float:
+    """Standard deviation of a standard normal truncated to (-bound, bound)."""
+    from statistics import NormalDist
+
+    mass = NormalDist().cdf(bound) - NormalDist().cdf(-bound)
+    return math.sqrt(1.0 - 2.0 * bound * NormalDist().pdf(bound) / mass)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tensorweave.functions import kernels
 from tensorweave.operators import models as mdl
-from tensorweave.operators.params import load_model, param_init
+from tensorweave.operators.params import load_model, param_init, reinit_like
 from tensorweave.operators.tensors import planar_to_tensor
 from tensorweave.plans.images import colour_samples, grey_samples
 from tensorweave.session import read_table
@@ -36,6 +36,45 @@ def cnn_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("record_id", mdl.cnn_logits(records, "pixels", layers).alias("logits"))
 
 
+def param_init_table(spark: SparkSession, data_dir: str, scheme: str = "torch_default", seed: int = HEAD_SEED) -> DataFrame:
+    """A fresh parameter table with the layout of every supplied model.
+
+    Each (model_id, layer, name, idx) of ``model_params`` gets a new value
+    drawn by ``scheme`` (see :func:`reinit_like`); by default what a freshly
+    built layer of the original framework holds: U(+-1/sqrt(fan_in)) for
+    weights and biases and N(0, 1) for FM factors.
+    """
+    return reinit_like(read_table(spark, data_dir, "model_params"), scheme, seed)
+
+
+def _keyed_uniform_sql(purpose: str, key_sql: str, seed: int = HEAD_SEED) -> str:
+    return f"(((('0x' || substr(md5('{seed}:{purpose}:' || {key_sql}), 1, 8))::BIGINT) + 0.5) / 4294967296.0)"
+
+
+_PARAM_KEY_SQL = "model_id || ':' || layer || ':' || name || ':' || idx"
+
+# The default (torch_default) parameter table in SQL: fans from the layout,
+# uniform draws for weights and biases, Box-Muller normals for FM factors.
+PARAM_INIT_SQL = f"""
+WITH p AS (SELECT DISTINCT model_id, layer, name, idx FROM model_params),
+s AS (SELECT model_id, layer, name, max(idx) + 1 AS size FROM p GROUP BY ALL),
+l AS (SELECT model_id, layer,
+             max(CASE WHEN name = 'bias' THEN size END) AS out,
+             max(CASE WHEN name IN ('weight', 'linear') THEN size END) AS w_size
+      FROM s GROUP BY ALL),
+f AS (SELECT s.model_id, s.layer, s.name,
+             CASE WHEN s.name = 'factor' THEN coalesce(l.w_size, s.size)::DOUBLE
+                  ELSE coalesce(l.w_size::DOUBLE / coalesce(l.out, 1), s.size::DOUBLE) END AS fan_in
+      FROM s JOIN l USING (model_id, layer))
+SELECT model_id, layer::INTEGER AS layer, name, idx::BIGINT AS idx,
+       CASE WHEN name = 'factor'
+            THEN sqrt(-2.0 * ln({_keyed_uniform_sql("reinit#u1", _PARAM_KEY_SQL)}))
+                 * cos(2.0 * pi() * {_keyed_uniform_sql("reinit#u2", _PARAM_KEY_SQL)})
+            ELSE ({_keyed_uniform_sql("reinit", _PARAM_KEY_SQL)} * 2.0 - 1.0) / sqrt(fan_in) END AS value
+FROM p JOIN f USING (model_id, layer, name)
+"""
+
+
 def replaced_head(spark: SparkSession, n_out: int, seed: int, n_in: int = 64) -> DataFrame:
     """A fresh 64 -> n_out layer, weights and bias uniform in +-1/8, as a parameter table."""
     spec = [(4, "weight", (n_out, n_in)), (4, "bias", (n_out,))]

@@ -303,3 +303,40 @@ def test_sharded_epoch_is_weighted_mean_of_shard_loops(spark):
         total += len(g)
     np.testing.assert_allclose(got, want / total, rtol=1e-10, atol=1e-12)
     assert mean_loss == pytest.approx(np.mean(all_losses), rel=1e-10)
+
+
+def test_normal_quantile_matches_the_exact_inverse(spark):
+    from statistics import NormalDist
+
+    from tensorweave.functions.keyed_random import normal_quantile
+
+    ps = [1e-9, 0.001, 0.02, 0.02425, 0.1, 0.3, 0.5, 0.77, 0.97575, 0.99, 0.999999]
+    got = spark.createDataFrame([(p,) for p in ps], "p double").select(normal_quantile(F.col("p")).alias("z")).collect()
+    for p, row in zip(ps, got):
+        tol = 1e-8 if 0.02425 <= p <= 0.97575 else 1e-5
+        assert row["z"] == pytest.approx(NormalDist().inv_cdf(p), rel=tol, abs=1e-12)
+
+
+def test_glorot_draws_are_truncated_with_the_stated_variance(spark):
+    from tensorweave.operators.params import param_init, reinit_like
+
+    fan_out, fan_in = 40, 250
+    df = param_init(spark, "m", [(0, "weight", (fan_out, fan_in))], "glorot_normal", 7).toPandas()
+    var = 2.0 / (fan_in + fan_out)
+    sd = np.sqrt(var) / 0.8796256610342398
+    v = df["value"].to_numpy()
+    assert v.size == fan_in * fan_out
+    assert np.all(np.abs(v) < 2 * sd)
+    assert v.var() == pytest.approx(var, rel=0.05)
+    assert abs(v.mean()) < 4 * np.sqrt(var / v.size)
+    # an FM factor matrix (features, factors) next to its linear term
+    rows = [("fm", 0, "bias", 0, 0.0)] + [("fm", 0, "linear", i, 0.0) for i in range(500)]
+    rows += [("fm", 0, "factor", i, 0.0) for i in range(500 * 8)] + [("fm", 0, "factor", 3, 0.0)]  # one repeated row
+    params = spark.createDataFrame(rows, "model_id string, layer int, name string, idx long, value double")
+    out = reinit_like(params, "glorot", 3).toPandas()
+    assert len(out) == 1 + 500 + 4000
+    fac = out[out["name"] == "factor"]["value"].to_numpy()
+    assert np.all(np.abs(fac) < 2 * np.sqrt(2.0 / 508) / 0.8796256610342398)
+    assert fac.var() == pytest.approx(2.0 / 508, rel=0.08)
+    lin = out[out["name"] == "linear"]["value"].to_numpy()
+    assert np.all(np.abs(lin) <= np.sqrt(6.0 / 501)) and (out[out["name"] == "bias"]["value"] == 0).all()

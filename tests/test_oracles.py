@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tensorweave.plans import categorical, datasets, images, logs, losses, scoring, training
+from tensorweave.plans import categorical, datasets, images, logs, losses, models, scoring, training
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     (logs.metric_log_compact_table, logs.METRIC_LOG_COMPACT_SQL),
     (logs.metric_stream_latest_table, logs.METRIC_STREAM_LATEST_SQL),
     (logs.metric_stream_windows_table, logs.METRIC_STREAM_WINDOWS_SQL),
+    (models.param_init_table, models.PARAM_INIT_SQL),
 ]
 
 
