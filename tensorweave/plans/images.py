@@ -23,7 +23,7 @@ from tensorweave.operators.joins import lookup_join
 from tensorweave.operators.params import load_model
 from tensorweave.operators.positions import attach_index_distinct
 from tensorweave.session import new_work_dir, read_table
-from tensorweave.sinks.logs import append_once
+from tensorweave.sinks.logs import append_once, source_fingerprint
 
 SAMPLE_COLUMNS = ["sample_id", "file_id", "path", "split", "label", "height", "width", "data"]
 COLOUR_COLUMNS = ["record_id", "shard", "position", "split", "label", "pixels"]
@@ -253,14 +253,17 @@ def tensors_to_log_rows(tensors: DataFrame, run: str, tag: str, step: int | None
 def image_log_table(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Colour tensors appended to an image log as clipped RGB pictures."""
     rows = tensors_to_log_rows(colour_tensors(spark, data_dir), IMAGE_LOG_RUN, "colour")
-    return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows)
+    append_id = source_fingerprint(read_table(spark, data_dir, "colour_records"), "image_log", IMAGE_LOG_RUN, "colour")
+    return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows, append_id)
 
 
 def image_grid_log_table(spark: SparkSession, data_dir: str, batch_size: int = 64, log_path: str | None = None) -> DataFrame:
     """Each batch of 64 valid colour records as one contact sheet, eight tiles wide."""
-    valid, _ = colour_samples(read_table(spark, data_dir, "colour_records"))
+    records = read_table(spark, data_dir, "colour_records")
+    valid, _ = colour_samples(records)
     batched = ds.batch_assign(ds.index_by(valid.select("record_id", "pixels"), ["record_id"]), batch_size)
     run, tag = IMAGE_LOG_RUN, "batch"
+    append_id = source_fingerprint(records, "image_grid_log", run, tag, batch_size)
 
     def sheet(pdf: pd.DataFrame) -> pd.DataFrame:
         h, w, data = im.contact_sheet(pdf["pos"].to_numpy(), list(pdf["pixels"]))
@@ -270,17 +273,18 @@ def image_grid_log_table(spark: SparkSession, data_dir: str, batch_size: int = 6
     sheets = batched.groupBy("batch_id").applyInPandas(
         sheet, "run string, tag string, step long, height int, width int, data binary"
     )
-    return append_once(spark, log_path or new_work_dir(spark, "image-log"), sheets)
+    return append_once(spark, log_path or new_work_dir(spark, "image-log"), sheets, append_id)
 
 
 def image_augment_log_table(spark: SparkSession, data_dir: str, seed: int = CROP_SEED, log_path: str | None = None) -> DataFrame:
     """Pad, crop 200x200, normalize and log every valid folder image."""
     aug = im.augment_for_log(valid_folder_images(spark, data_dir), CROP_SIZE, seed, "file_id")
+    append_id = source_fingerprint(read_table(spark, data_dir, "image_files"), "image_augment_log", IMAGE_LOG_RUN, "crop", seed, CROP_SIZE)
     rows = aug.select(
         F.lit(IMAGE_LOG_RUN).alias("run"), F.lit("crop").alias("tag"), F.col("sample_id").cast("long").alias("step"),
         F.col("file_id").cast("long"), F.col("__aug.top").alias("top"), F.col("__aug.left").alias("left"), F.col("__aug.data").alias("data"),
     )
-    return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows)
+    return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows, append_id)
 
 
 SHAPE_PROFILE_SQL = """

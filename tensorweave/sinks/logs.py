@@ -53,6 +53,22 @@ def content_fingerprint(df: DataFrame) -> str:
     return hashlib.sha1(f"{row['n']}:{row['h']}:{','.join(df.columns)}".encode()).hexdigest()[:20]
 
 
+def source_fingerprint(source: DataFrame, *params) -> str:
+    """Identity of a deterministic job's output, known before computing it.
+
+    Made of the files the source plan reads (names only: table files are
+    written once and never changed in place) and the job's parameters. Jobs
+    whose output is a pure function of those use it as their append id, so a
+    restart skips a committed append without first computing the rows to
+    hash them.
+    """
+    h = hashlib.sha1()
+    for part in sorted(source.inputFiles()) + [repr(p) for p in params]:
+        h.update(part.encode())
+        h.update(b"\0")
+    return h.hexdigest()[:20]
+
+
 def append_once(spark: SparkSession, log_path: str, rows: DataFrame, append_id: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Append ``rows`` to the log at ``log_path`` unless this append is committed.
 

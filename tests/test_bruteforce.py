@@ -221,3 +221,26 @@ def test_folder_images_to_tensor(spark, sf001):
         r = got[s["sample_id"]]
         assert list(r["shape"]) == [3, s["height"], s["width"]]
         np.testing.assert_allclose(r["values"], (img.transpose(2, 0, 1) / 255.0).ravel(), atol=1e-12)
+
+
+def test_augment_log_is_pad_crop_normalize_per_image(spark, sf001):
+    from tensorweave.functions import kernels
+    from tensorweave.session import new_work_dir
+
+    samples = {r["file_id"]: r for r in images.image_folder_ingest_job(spark, sf001).collect()}
+    log_dir = new_work_dir(spark, "test-augment-log")
+    got = images.image_augment_log_table(spark, sf001, log_path=log_dir).collect()
+    assert sorted(r["file_id"] for r in got) == sorted(samples)
+    for r in got:
+        s = samples[r["file_id"]]
+        img = np.frombuffer(bytes(s["data"]), dtype=np.uint8).reshape(s["height"], s["width"], 3)
+        padded = kernels.pad_edge(img, 200, 200)
+        assert 0 <= r["top"] <= padded.shape[0] - 200 and 0 <= r["left"] <= padded.shape[1] - 200
+        window = padded[r["top"] : r["top"] + 200, r["left"] : r["left"] + 200]
+        v = (window.transpose(2, 0, 1).astype(np.float64) / 255.0 - 0.5) / 0.5
+        assert bytes(r["data"]) == np.floor(255.0 * np.clip(v, 0.0, 1.0)).astype(np.uint8).tobytes()
+        assert (r["run"], r["tag"], r["step"]) == ("images", "crop", s["sample_id"])
+    # the same seed gives the same offsets; a rerun into the same log adds nothing
+    again = images.image_augment_log_table(spark, sf001, log_path=log_dir).collect()
+    assert sorted((r["file_id"], r["top"], r["left"]) for r in again) == sorted((r["file_id"], r["top"], r["left"]) for r in got)
+    assert spark.read.parquet(log_dir).count() == len(got)
