@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensorweave.functions.keyed_random import keyed_hash32
+from tensorweave.operators.joins import lookup_join
 from tensorweave.operators.positions import attach_index, hash_prefix_bucket
 
 
@@ -98,9 +99,10 @@ def row_lookup(df: DataFrame, order_col: str, positions, key: str | None = None)
         if bad:
             raise IndexError(f"positions {bad} are outside 0..{n - 1}")
         hits = keys.filter(F.col("__pos").isin(wanted_list)).withColumnRenamed("__pos", "position_requested")
-    hits = hits.select("position_requested", F.col(key).alias("__key"))
-    # the requested set is bounded by the request; the full rows are read once
-    return df.join(F.broadcast(hits), df[key] == hits["__key"], "inner").drop("__key")
+    hits = hits.select("position_requested", key)
+    # the requested keys are broadcast after their count is checked; the full
+    # rows are read once
+    return lookup_join(df, hits, [key], how="inner")
 
 
 def dataset_concat(a: DataFrame, b: DataFrame, key_a: str, key_b: str, id_col: str = "sample_id") -> DataFrame:

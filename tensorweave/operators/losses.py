@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tensorweave.operators.joins import lookup_join
+
 BATCH_KEY = ["run", "epoch", "split", "batch_id"]
 EPOCH_KEY = ["run", "epoch", "split"]
 
@@ -22,15 +24,27 @@ def counted_losses(df: DataFrame, loss: str = "loss") -> DataFrame:
     """Distinct sample rows with a usable loss.
 
     Rows equal in (run, epoch, split, batch_id, pos) are copies, so dropping
-    duplicates on that key is exact. Repartitioning by the batch key first lets
-    the de-duplication and the per-batch aggregate that follows share one
-    shuffle.
+    duplicates on that key is exact. The de-duplication is an aggregate with a
+    map-side step: each task keeps one row per key before the shuffle, so even
+    a group of copies holding a third of the table reaches the shuffle as at
+    most one row per task.
     """
-    clustered = df.repartition(*[F.col(c) for c in BATCH_KEY])
-    distinct = clustered.dropDuplicates(BATCH_KEY + ["pos"])
+    distinct = df.dropDuplicates(BATCH_KEY + ["pos"])
     return distinct.filter(F.col(loss).isNotNull() & ~F.isnan(F.col(loss)))
 
 
+# Windows over the batches of one (run, epoch) are cut into ranges of at most
+# this many batch ids; a rank or running sum adds the totals of the run's
+# earlier ranges, read from a small per-range table, so no window partition
+# grows with the size of a run.
+BATCHES_PER_RANGE = 1 << 20
+_RANGE = "__range"
+
+
+def _with_range(df: DataFrame, range_size: int) -> DataFrame:
+    return df.withColumn(_RANGE, F.floor(F.col("batch_id") / F.lit(range_size)).cast("long"))
+
+
 def batch_means(df: DataFrame, loss: str = "loss") -> DataFrame:
     """One row per batch with counted losses: n, sum and mean of its losses."""
     return counted_losses(df, loss).groupBy(*BATCH_KEY).agg(
@@ -48,33 +62,45 @@ def epoch_loss(df: DataFrame, loss: str = "loss") -> DataFrame:
     ).select("run", "epoch", "split", F.col("batches").cast("long"), "reported_loss", "mean_loss")
 
 
-def global_steps(df: DataFrame, split: str = "train") -> DataFrame:
+def global_steps(df: DataFrame, split: str = "train", range_size: int = BATCHES_PER_RANGE) -> DataFrame:
     """Number the distinct training batches of each run from 1 in (epoch, batch_id) order.
 
-    Batches are ranked within their epoch, and each epoch's offset is the
-    count of the run's batches in earlier epochs, taken from a small per-epoch
-    table; no window spans a whole run.
+    Batches are ranked within a range of batch ids of their epoch; each
+    range's offset is the count of the run's batches in earlier epochs and
+    ranges, taken from a small per-range table. No window spans a whole run
+    or a whole epoch.
     """
-    batches = (
+    batches = _with_range(
         df.filter(F.col("split") == split)
         .groupBy("run", "epoch", "batch_id")
-        .agg(F.count_distinct("pos").cast("int").alias("batch_size"))
+        .agg(F.count_distinct("pos").cast("int").alias("batch_size")),
+        range_size,
     )
-    per_epoch = batches.groupBy("run", "epoch").agg(F.count(F.lit(1)).alias("nb"))
-    w_run = Window.partitionBy("run").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_epoch.select("run", "epoch", F.coalesce(F.sum("nb").over(w_run), F.lit(0)).alias("offset"))
-    w_epoch = Window.partitionBy("run", "epoch").orderBy("batch_id")
-    ranked = batches.withColumn("rank_in_epoch", F.row_number().over(w_epoch))
-    out = ranked.join(F.broadcast(offsets), ["run", "epoch"], "inner")
-    step = (F.col("offset") + F.col("rank_in_epoch")).cast("long")
+    per_range = batches.groupBy("run", "epoch", _RANGE).agg(F.count(F.lit(1)).alias("nb"))
+    w_run = Window.partitionBy("run").orderBy("epoch", _RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("run", "epoch", _RANGE, F.coalesce(F.sum("nb").over(w_run), F.lit(0)).alias("offset"))
+    w_range = Window.partitionBy("run", "epoch", _RANGE).orderBy("batch_id")
+    ranked = batches.withColumn("rank_in_range", F.row_number().over(w_range))
+    out = lookup_join(ranked, offsets, ["run", "epoch", _RANGE], how="inner", salt_by=["batch_id"])
+    step = (F.col("offset") + F.col("rank_in_range")).cast("long")
     return out.select("run", "epoch", "batch_id", step.alias("step"), (step - 1).alias("image_step"), "batch_size")
 
 
-def running_loss(df: DataFrame, split: str = "train", loss: str = "loss") -> DataFrame:
-    """Batch mean losses and their running sum within each epoch, by batch_id."""
-    batches = batch_means(df.filter(F.col("split") == split), loss)
-    w = Window.partitionBy("run", "epoch").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return batches.select("run", "epoch", "batch_id", "batch_loss", F.sum("batch_loss").over(w).alias("running_loss"))
+def running_loss(df: DataFrame, split: str = "train", loss: str = "loss", range_size: int = BATCHES_PER_RANGE) -> DataFrame:
+    """Batch mean losses and their running sum within each epoch, by batch_id.
+
+    The sum runs within ranges of batch ids and starts from the total of the
+    epoch's earlier ranges (a small per-range table).
+    """
+    batches = _with_range(batch_means(df.filter(F.col("split") == split), loss), range_size)
+    per_range = batches.groupBy("run", "epoch", _RANGE).agg(F.sum("batch_loss").alias("t"))
+    w_prev = Window.partitionBy("run", "epoch").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_range.select("run", "epoch", _RANGE, F.sum("t").over(w_prev).alias("base"))
+    w = Window.partitionBy("run", "epoch", _RANGE).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = batches.select("run", "epoch", _RANGE, "batch_id", "batch_loss", F.sum("batch_loss").over(w).alias("within"))
+    out = lookup_join(within, bases, ["run", "epoch", _RANGE], how="inner", salt_by=["batch_id"])
+    running = F.when(F.col("base").isNull(), F.col("within")).otherwise(F.col("base") + F.col("within"))
+    return out.select("run", "epoch", "batch_id", "batch_loss", running.alias("running_loss"))
 
 
 def every_nth_step(df: DataFrame, n: int = 100, split: str = "train", loss: str = "loss") -> DataFrame:

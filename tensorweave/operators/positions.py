@@ -145,31 +145,25 @@ def attach_index_distinct(
 ) -> DataFrame:
     """Drop repeated rows (rows equal in ``key`` are copies) and number the rest.
 
-    Split points and bucket counts come from the narrow (key, order) columns.
-    The full rows are shuffled once, hashed by bucket: copies share their
-    order key, hence their bucket, so both the de-duplication window
-    (bucket, key) and the numbering window (bucket) reuse that one shuffle.
-    There are at least as many buckets as the cluster has cores, so heavy
-    per-row work that follows (pixel stages) is spread over every core.
+    Copies are dropped by an aggregate on ``key`` with a map-side step, so
+    each task keeps one row per key before the shuffle: a group of copies
+    holding a third of the table reaches the shuffle as at most one row per
+    task. Positions are computed on the narrow (key, order) columns alone,
+    bucketed as in :func:`attach_index` with ``key`` breaking ties, and joined
+    back on the unique key: broadcast when the key count is within the
+    broadcast bound, otherwise a shuffle join that reuses the full rows'
+    partitioning by key. The full rows are shuffled once.
     """
+    from tensorweave.operators.joins import BROADCAST_ROW_LIMIT
+
     norder = _normalize_order(order)
     names = list(dict.fromkeys([key] + [n for n, _ in norder]))
     narrow = materialize(df.select(*names).dropDuplicates([key]))
     n = narrow.count()
-    min_buckets = df.sparkSession.sparkContext.defaultParallelism
-    bucket = sampled_bucket(narrow, norder, n, rows_per_bucket, min_buckets=min_buckets).cast("int")
-    counts = sorted((r[0], r[1]) for r in narrow.groupBy(bucket.alias(_BUCKET)).count().collect())
-    offsets, running = {}, 0
-    for b, c in counts:
-        offsets[b] = running
-        running += c
-    size = (max(offsets) + 1) if offsets else 1
-    offset_array = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(size)])
-    n_parts = max(1, min(_bucket_count(n, rows_per_bucket, min_buckets), len(offsets)))
-    clustered = df.withColumn(_BUCKET, bucket).repartition(n_parts, F.col(_BUCKET))
-    first = F.row_number().over(Window.partitionBy(_BUCKET, key).orderBy(F.col(key)))
-    distinct = clustered.withColumn("__copy", first).filter(F.col("__copy") == 1).drop("__copy")
-    w = Window.partitionBy(_BUCKET).orderBy(*_order_columns(norder), F.col(key))
-    return distinct.withColumn(
-        index_col, F.element_at(offset_array, F.col(_BUCKET) + 1) + F.row_number().over(w).cast("long") - 1
-    ).drop(_BUCKET)
+    full_order = norder + ([(key, True)] if key not in [c for c, _ in norder] else [])
+    bucket = sampled_bucket(narrow, full_order, n, rows_per_bucket)
+    positions = attach_index(narrow, full_order, index_col, bucket=bucket).select(key, index_col)
+    distinct = df.dropDuplicates([key])
+    if n <= BROADCAST_ROW_LIMIT:
+        positions = F.broadcast(positions)
+    return distinct.join(positions, key, "inner")

@@ -340,3 +340,18 @@ def test_glorot_draws_are_truncated_with_the_stated_variance(spark):
     assert fac.var() == pytest.approx(2.0 / 508, rel=0.08)
     lin = out[out["name"] == "linear"]["value"].to_numpy()
     assert np.all(np.abs(lin) <= np.sqrt(6.0 / 501)) and (out[out["name"] == "bias"]["value"] == 0).all()
+
+
+def test_range_cut_windows_equal_whole_epoch_windows(spark, sf001):
+    from tensorweave.operators import losses as L
+
+    rows = read_table(spark, sf001, "train_losses")
+    whole = {(r["run"], r["epoch"], r["batch_id"]): r for r in L.global_steps(rows).collect()}
+    cut = {(r["run"], r["epoch"], r["batch_id"]): r for r in L.global_steps(rows, range_size=3).collect()}
+    assert whole.keys() == cut.keys()
+    assert all(whole[k]["step"] == cut[k]["step"] and whole[k]["batch_size"] == cut[k]["batch_size"] for k in whole)
+    whole = {(r["run"], r["epoch"], r["batch_id"]): r["running_loss"] for r in L.running_loss(rows).collect()}
+    cut = {(r["run"], r["epoch"], r["batch_id"]): r["running_loss"] for r in L.running_loss(rows, range_size=2).collect()}
+    assert whole.keys() == cut.keys()
+    for k, v in whole.items():
+        assert (v is None and cut[k] is None) or cut[k] == pytest.approx(v, rel=1e-12)
