@@ -254,6 +254,35 @@ def test_training_resume_logs_each_step_once(spark, sf001):
     assert {t for t, _ in keys} == {"loss/test", "loss/train"}
 
 
+def test_crash_between_log_and_parameters_resumes_without_gaps(spark, sf001, monkeypatch):
+    """An epoch whose log is appended but whose parameters are not written is
+    trained again on restart; the log then equals an uninterrupted run's."""
+    clean = new_work_dir(spark, "test-cnn-clean")
+    want_params = training.cnn_fit(spark, sf001, 2, clean)
+    want = sorted((r["tag"], r["step"], r["value"]) for r in read_scalars(spark, f"{clean}/scalars").collect())
+
+    work = new_work_dir(spark, "test-cnn-crash")
+    real = training._params_table
+
+    def fail_on_second(sp, layers):
+        if fail_on_second.calls == 1:
+            raise RuntimeError("stand-in for a driver lost after the log append")
+        fail_on_second.calls += 1
+        return real(sp, layers)
+
+    fail_on_second.calls = 0
+    monkeypatch.setattr(training, "_params_table", fail_on_second)
+    with pytest.raises(RuntimeError):
+        training.cnn_fit(spark, sf001, 2, work)
+    monkeypatch.setattr(training, "_params_table", real)
+    got_params = training.cnn_fit(spark, sf001, 2, work)
+    got = sorted((r["tag"], r["step"], r["value"]) for r in read_scalars(spark, f"{work}/scalars").collect())
+    assert [(t, s) for t, s, _ in got] == [(t, s) for t, s, _ in want]
+    np.testing.assert_allclose([v for *_, v in got], [v for *_, v in want], rtol=1e-9)
+    for k in want_params:
+        np.testing.assert_allclose(got_params[k], want_params[k], rtol=1e-9, atol=1e-12)
+
+
 def test_tree_average_over_many_partitions(spark):
     from tensorweave.operators import local_sgd as ls
 
