@@ -304,6 +304,16 @@ SELECT record_id, shard, position, split, label, pixels FROM colour_records
 WHERE label BETWEEN 0 AND 9 AND octet_length(pixels) = 3072
 """
 
+# Lists with no null element whose length is the most frequent such length
+# (ties: the shorter), as double tensors of shape [length].
+TENSOR_FROM_ARRAYS_SQL = """
+WITH ok AS (SELECT sample_id, features FROM regression_samples
+            WHERE features IS NOT NULL AND list_count(features) = len(features)),
+m AS (SELECT len(features) AS n, count(*) AS c FROM ok GROUP BY 1 ORDER BY c DESC, n LIMIT 1)
+SELECT sample_id, [n::INTEGER] AS shape, list_transform(features, lambda x: x::DOUBLE) AS "values"
+FROM ok, m WHERE len(features) = n
+"""
+
 GREY_INGEST_SQL = """
 SELECT i.image_id, i.shard, i.idx, CASE WHEN i.shard LIKE '%t10k%' THEN 'test' ELSE 'train' END AS split, l.label, i.pixels
 FROM grey_images i JOIN grey_labels l ON i.shard = l.shard AND i.idx = l.idx

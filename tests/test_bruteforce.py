@@ -244,3 +244,69 @@ def test_augment_log_is_pad_crop_normalize_per_image(spark, sf001):
     again = images.image_augment_log_table(spark, sf001, log_path=log_dir).collect()
     assert sorted((r["file_id"], r["top"], r["left"]) for r in again) == sorted((r["file_id"], r["top"], r["left"]) for r in got)
     assert spark.read.parquet(log_dir).count() == len(got)
+
+
+def _keyed_hash32(*parts) -> int:
+    import hashlib
+
+    return int(hashlib.md5(":".join(str(p) for p in parts).encode()).hexdigest()[:8], 16)
+
+
+def test_softmax_training_equals_the_sequential_loop(spark):
+    """With one shard the job is the plain loop: shuffle by keyed hash each
+    epoch, batches of 256, rate 0.1, start N(0, 0.01^2) from seed 42."""
+    from tensorweave.plans import training
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    img, lab = _table(data_dir, "grey_images"), _table(data_dir, "grey_labels")
+    rows = img.merge(lab[["shard", "idx", "label"]], on=["shard", "idx"], how="inner")
+    train = rows[~rows["shard"].str.contains("t10k")]
+    x_all = {i: np.frombuffer(p, dtype=np.uint8).astype(np.float64) / 255.0 for i, p in zip(train["image_id"], train["pixels"])}
+    y_all = dict(zip(train["image_id"], train["label"]))
+    rng = np.random.default_rng(42)
+    w, b = rng.normal(0.0, 0.01, (10, 784)), np.zeros(10)
+    for epoch in range(1, 11):
+        order = sorted(x_all, key=lambda k: (_keyed_hash32(42, "shuffle", epoch, k), k))
+        for s in range(0, len(order), 256):
+            ids = order[s : s + 256]
+            x, y = np.stack([x_all[i] for i in ids]), np.array([y_all[i] for i in ids])
+            z = x @ w.T + b
+            p = np.exp(z - z.max(axis=1, keepdims=True))
+            p /= p.sum(axis=1, keepdims=True)
+            p[np.arange(len(ids)), y] -= 1.0
+            p /= len(ids)
+            w, b = w - 0.1 * (p.T @ x), b - 0.1 * p.sum(axis=0)
+    got = {(r["name"], r["idx"]): r["value"] for r in training.softmax_training_job(spark, data_dir).collect()}
+    assert len(got) == 7850
+    np.testing.assert_allclose([got[("weight", i)] for i in range(7840)], w.ravel(), rtol=1e-7, atol=1e-10)
+    np.testing.assert_allclose([got[("bias", i)] for i in range(10)], b, rtol=1e-7, atol=1e-10)
+
+
+def _triangle_weights(n_in: int, n_out: int) -> np.ndarray:
+    """Resize weights written out one output at a time: a triangle of half-width
+    max(s, 1) centred at (i + 0.5) s, renormalized over the pixels it covers."""
+    s = n_in / n_out
+    half = max(s, 1.0)
+    out = np.zeros((n_out, n_in))
+    for i in range(n_out):
+        c = (i + 0.5) * s
+        for j in range(n_in):
+            t = 1.0 - abs((j + 0.5 - c) / half)
+            if t > 0:
+                out[i, j] = t
+        out[i] /= out[i].sum()
+    return out
+
+
+def test_resize_of_every_folder_image_within_one(spark, sf0001):
+    samples = {r["sample_id"]: r for r in images.image_folder_ingest_job(spark, sf0001).collect()}
+    got = {r["sample_id"]: r for r in images.image_resize_table(spark, sf0001, 40, 30).collect()}
+    assert got.keys() == samples.keys()
+    for sid, r in got.items():
+        s = samples[sid]
+        img = np.frombuffer(bytes(s["data"]), dtype=np.uint8).reshape(s["height"], s["width"], 3).astype(np.float64)
+        wide = np.clip(np.floor(np.einsum("ow,hwc->hoc", _triangle_weights(s["width"], 30), img) + 0.5), 0, 255)
+        want = np.clip(np.floor(np.einsum("oh,hwc->owc", _triangle_weights(s["height"], 40), wide) + 0.5), 0, 255)
+        out = np.frombuffer(bytes(r["data"]), dtype=np.uint8).reshape(40, 30, 3).astype(np.int64)
+        assert (r["height"], r["width"]) == (40, 30)
+        assert np.abs(out - want.astype(np.int64)).max() <= 1

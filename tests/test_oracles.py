@@ -38,6 +38,7 @@ CASES = [
     (images.grey_ingest_job, images.GREY_INGEST_SQL),
     (images.shape_profile_table, images.SHAPE_PROFILE_SQL),
     (images.tensor_flatten_table, images.TENSOR_FLATTEN_SQL),
+    (images.tensor_from_arrays_table, images.TENSOR_FROM_ARRAYS_SQL),
     (training.batch_gradient_table, training.BATCH_GRADIENT_SQL),
     (training.gradient_accumulate_table, training.GRADIENT_ACCUMULATE_SQL),
     (logs.scalar_log_append_table, logs.SCALAR_LOG_APPEND_SQL),
