@@ -41,6 +41,7 @@ CASES = [
     (images.tensor_from_arrays_table, images.TENSOR_FROM_ARRAYS_SQL),
     (training.batch_gradient_table, training.BATCH_GRADIENT_SQL),
     (training.gradient_accumulate_table, training.GRADIENT_ACCUMULATE_SQL),
+    (training.sgd_step_table, training.SGD_STEP_SQL),
     (logs.scalar_log_append_table, logs.SCALAR_LOG_APPEND_SQL),
     (logs.metric_log_compact_table, logs.METRIC_LOG_COMPACT_SQL),
     (logs.metric_stream_latest_table, logs.METRIC_STREAM_LATEST_SQL),
