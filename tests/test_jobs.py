@@ -384,3 +384,21 @@ def test_range_cut_windows_equal_whole_epoch_windows(spark, sf001):
     assert whole.keys() == cut.keys()
     for k, v in whole.items():
         assert (v is None and cut[k] is None) or cut[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_sync_steps_follow_the_sequential_loop(spark, sf001, sf0001):
+    """One distributed gradient step per batch gives the same path as the
+    shard-local loop, which with one shard is the sequential loop."""
+    local = training.softmax_training_job(spark, sf001, epochs=2, batch_size=16)
+    sync = training.softmax_training_job(spark, sf001, epochs=2, batch_size=16, mode="sync")
+    a = {(r["name"], r["idx"]): r["value"] for r in local.collect()}
+    b = {(r["name"], r["idx"]): r["value"] for r in sync.collect()}
+    assert a.keys() == b.keys()
+    np.testing.assert_allclose([b[k] for k in a], [a[k] for k in a], rtol=1e-9, atol=1e-12)
+    work_local, work_sync = new_work_dir(spark, "test-cnn-local"), new_work_dir(spark, "test-cnn-sync")
+    p_local = training.cnn_fit(spark, sf0001, 1, work_local, batch_size=2)
+    p_sync = training.cnn_fit(spark, sf0001, 1, work_sync, batch_size=2, mode="sync")
+    for k in p_local:
+        np.testing.assert_allclose(p_sync[k], p_local[k], rtol=1e-6, atol=1e-9)
+    steps = lambda w: sorted((r["tag"], r["step"]) for r in read_scalars(spark, f"{w}/scalars").collect())
+    assert steps(work_sync) == steps(work_local)
