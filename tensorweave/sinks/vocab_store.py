@@ -55,35 +55,42 @@ def latest_counts(spark: SparkSession, store: str) -> tuple[int, DataFrame, Data
     return v, spark.read.parquet(f"{store}/v{v}/counts"), spark.read.parquet(f"{store}/v{v}/ledger")
 
 
-def batch_fingerprint(rows: DataFrame, key: str = "sample_id", col: str = "tokens") -> str:
-    """Identity of an input batch from its content: row count and an order-free hash sum."""
+def _batch_stats(rows: DataFrame, key: str, col: str) -> tuple[str, int, int]:
+    """(content id, rows, non-null tokens) of an input batch in one aggregate.
+
+    The id is a hash of the row count and an order-free sum of row hashes.
+    """
     stats = rows.select(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(F.col(key), F.col(col)).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.coalesce(F.size(F.filter(F.col(col), lambda t: t.isNotNull())), F.lit(0))).cast("long").alias("tokens"),
     ).collect()[0]
-    return hashlib.sha1(f"{stats['n']}:{stats['h']}".encode()).hexdigest()
+    return hashlib.sha1(f"{stats['n']}:{stats['h']}".encode()).hexdigest(), int(stats["n"]), int(stats["tokens"] or 0)
+
+
+def batch_fingerprint(rows: DataFrame, key: str = "sample_id", col: str = "tokens") -> str:
+    """Identity of an input batch from its content: row count and an order-free hash sum."""
+    return _batch_stats(rows, key, col)[0]
 
 
 def merge_new_rows(
-    spark: SparkSession, store: str, rows: DataFrame, batch_id: str | None = None, col: str = "tokens"
+    spark: SparkSession, store: str, rows: DataFrame, batch_id: str | None = None, col: str = "tokens", key: str = "sample_id"
 ) -> DataFrame:
     """Merge the token counts of ``rows`` into the store and return the vocabulary.
 
     The returned table equals a vocabulary fitted on every merged row. A batch
-    whose id is already in the ledger changes nothing.
+    whose id is already in the ledger changes nothing. The input is read twice
+    per merge: once for its id and ledger totals, once for its token counts.
     """
-    batch_id = batch_id or batch_fingerprint(rows, col=col)
+    content_id, n_rows, n_tokens = _batch_stats(rows, key, col)
+    batch_id = batch_id or content_id
     version, counts, ledger = latest_counts(spark, store)
     if ledger.filter(F.col("batch_id") == batch_id).limit(1).count() == 0:
         new_counts = token_counts(rows, col)
         merged = counts.unionByName(new_counts).groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
         nxt = version + 1
         merged.write.mode("errorifexists").parquet(f"{store}/v{nxt}/counts")
-        added = rows.select(
-            F.lit(batch_id).alias("batch_id"),
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.coalesce(F.size(F.filter(F.col(col), lambda t: t.isNotNull())), F.lit(0))).cast("long").alias("tokens"),
-        )
+        added = spark.createDataFrame([(batch_id, n_rows, n_tokens)], LEDGER_SCHEMA)
         ledger.unionByName(added).coalesce(1).write.mode("errorifexists").parquet(f"{store}/v{nxt}/ledger")
         version = nxt
     counts = spark.read.parquet(f"{store}/v{version}/counts")

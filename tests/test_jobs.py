@@ -402,3 +402,21 @@ def test_sync_steps_follow_the_sequential_loop(spark, sf001, sf0001):
         np.testing.assert_allclose(p_sync[k], p_local[k], rtol=1e-6, atol=1e-9)
     steps = lambda w: sorted((r["tag"], r["step"]) for r in read_scalars(spark, f"{w}/scalars").collect())
     assert steps(work_sync) == steps(work_local)
+
+
+def test_vocab_merged_in_pieces_equals_one_fit(spark, odd_dir):
+    from tensorweave.operators import categorical as cat
+    from tensorweave.sinks.vocab_store import latest_counts, merge_new_rows
+
+    rows = read_table(spark, odd_dir, "token_rows")
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    store = new_work_dir(spark, "test-vocab-store")
+    merge_new_rows(spark, store, first)
+    merge_new_rows(spark, store, second)
+    got = merge_new_rows(spark, store, first)  # already merged: nothing changes
+    want = cat.vocab_fit(rows)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    version, _, ledger = latest_counts(spark, store)
+    entries = ledger.collect()
+    assert version == 2 and len(entries) == 2
+    assert sum(r["rows"] for r in entries) == rows.count()
