@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tensorweave.functions.keyed_random import keyed_hash32
 from tensorweave.operators.joins import lookup_join
-from tensorweave.operators.positions import attach_index, hash_prefix_bucket
+from tensorweave.operators.positions import DEFAULT_ROWS_PER_BUCKET, _bucket_count, attach_index, hash_prefix_bucket
 
 
 def split_select(df: DataFrame, split: str, split_col: str = "split") -> DataFrame:
@@ -29,16 +29,21 @@ def index_by(df: DataFrame, order: Sequence, index_col: str = "idx") -> DataFram
     return attach_index(df, order, index_col)
 
 
-def epoch_shuffle(df: DataFrame, key: str, seed: int, epoch: int, index_col: str = "idx") -> DataFrame:
+def epoch_shuffle(df: DataFrame, key: str, seed: int, epoch: int, index_col: str = "idx", n: int | None = None) -> DataFrame:
     """A permutation ``idx`` of 0..n-1 that depends only on (seed, epoch, key).
 
     Rows are ordered by a keyed md5 hash (ties broken by the key); the hash's
-    top bits are the buckets, so no sampling pass is needed.
+    top bits are the buckets, so no sampling pass is needed. ``n``, the row
+    count, may be passed when known (a fixed table shuffled every epoch); when
+    all rows fit one bucket no counting pass runs at all.
     """
     h = keyed_hash32(seed, "shuffle", epoch, F.col(key))
     keyed = df.withColumn("__h", h)
-    n = df.select(key).count()
-    out = attach_index(keyed, ["__h", key], index_col, bucket=hash_prefix_bucket(F.col("__h"), n))
+    n = df.select(key).count() if n is None else n
+    single = _bucket_count(n, DEFAULT_ROWS_PER_BUCKET) == 1
+    out = attach_index(
+        keyed, ["__h", key], index_col, bucket=hash_prefix_bucket(F.col("__h"), n), bucket_counts=[(0, n)] if single else None
+    )
     return out.drop("__h").withColumn("epoch", F.lit(epoch).cast("int"))
 
 

@@ -94,17 +94,23 @@ def attach_index(
     index_col: str = "idx",
     bucket: Column | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bucket_counts: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Add ``index_col``: the 0-based position of each row in the given order.
 
     ``order`` lists column names, or ``(name, ascending)`` pairs; the key must
     be unique and non-null for the positions to be well defined. ``bucket`` may
     supply a precomputed order-preserving bucket column (for instance a hash
-    prefix); otherwise split points are sampled from the keys.
+    prefix); otherwise split points are sampled from the keys. A caller that
+    already knows the rows per bucket passes them as ``bucket_counts``
+    (``(bucket, rows)`` pairs) and saves the counting pass.
     """
     norder = _normalize_order(order)
     counts_from = df
-    if bucket is None:
+    if bucket_counts is not None:
+        if bucket is None:
+            raise ValueError("bucket_counts needs the bucket column it counts")
+    elif bucket is None:
         # the key columns are read three times (count, split points, bucket
         # sizes); store them once so a filtered or derived input is not
         # recomputed from its wide source for each
@@ -112,7 +118,10 @@ def attach_index(
         n = keys.count()
         bucket = sampled_bucket(keys, norder, n, rows_per_bucket)
         counts_from = keys
-    counts = sorted((r[0], r[1]) for r in counts_from.groupBy(bucket.cast("int").alias(_BUCKET)).count().collect())
+    if bucket_counts is not None:
+        counts = sorted((int(b), int(c)) for b, c in bucket_counts if c)
+    else:
+        counts = sorted((r[0], r[1]) for r in counts_from.groupBy(bucket.cast("int").alias(_BUCKET)).count().collect())
     with_b = df.withColumn(_BUCKET, bucket.cast("int"))
     if not counts:
         return with_b.withColumn(index_col, F.lit(None).cast("long")).drop(_BUCKET)
@@ -133,6 +142,8 @@ def attach_index(
 def hash_prefix_bucket(hash32: Column, n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
     """Bucket for an order led by an unsigned 32-bit hash: its top bits."""
     buckets = _bucket_count(n, rows_per_bucket)
+    if buckets == 1:
+        return F.lit(0)
     return F.floor(hash32.cast("double") * F.lit(buckets / 4294967296.0)).cast("int")
 
 

@@ -310,3 +310,34 @@ def test_resize_of_every_folder_image_within_one(spark, sf0001):
         out = np.frombuffer(bytes(r["data"]), dtype=np.uint8).reshape(40, 30, 3).astype(np.int64)
         assert (r["height"], r["width"]) == (40, 30)
         assert np.abs(out - want.astype(np.int64)).max() <= 1
+
+
+def test_holdout_loss_is_the_sum_of_shuffled_batch_means(spark):
+    """The supplied softmax model on the grey test split: batches of 16 in the
+    epoch's keyed order; the sum of batch means and the true mean."""
+    from tensorweave.operators import local_sgd as ls
+    from tensorweave.plans import training
+    from tensorweave.session import read_table
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    p = _params(data_dir, "soft-a")
+    w, b = p[(0, "weight")].reshape(10, 784), p[(0, "bias")]
+    img, lab = _table(data_dir, "grey_images"), _table(data_dir, "grey_labels")
+    test = img.merge(lab[["shard", "idx", "label"]], on=["shard", "idx"])
+    test = test[test["shard"].str.contains("t10k")]
+    loss = {}
+    for i, px, y in zip(test["image_id"], test["pixels"], test["label"]):
+        z = (np.frombuffer(px, dtype=np.uint8) / 255.0) @ w.T + b
+        loss[i] = np.log(np.exp(z - z.max()).sum()) + z.max() - z[y]
+    order = sorted(loss, key=lambda k: (_keyed_hash32(7, "shuffle", 3, k), k))
+    means = [np.mean([loss[k] for k in order[s : s + 16]]) for s in range(0, len(order), 16)]
+
+    rows = training._labelled_grey(spark, data_dir).filter("split = 'test'")
+    layers = {(0, "weight"): w, (0, "bias"): b}
+    layout = ls.layout_of(layers)
+    reported, mean, batches = ls.holdout_loss(
+        rows, "image_id", training._grey_decode(), training._softmax_logits, ls.flatten(layers, layout), layout, 16, 7, 3
+    )
+    assert batches == len(means)
+    assert reported == pytest.approx(sum(means), rel=1e-10)
+    assert mean == pytest.approx(np.mean(list(loss.values())), rel=1e-10)

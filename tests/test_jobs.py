@@ -251,7 +251,7 @@ def test_training_resume_logs_each_step_once(spark, sf001):
     rows = training.training_resume_table(spark, sf001, stop_after=1, epochs=2).collect()
     keys = [(r["tag"], r["step"]) for r in rows]
     assert len(keys) == len(set(keys))
-    assert {t for t, _ in keys} == {"loss/test", "loss/train"}
+    assert {t for t, _ in keys} == {"loss/test", "loss/test_reported", "loss/train"}
 
 
 def test_crash_between_log_and_parameters_resumes_without_gaps(spark, sf001, monkeypatch):
