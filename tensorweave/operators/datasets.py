@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tensorweave.functions.keyed_random import keyed_hash32
 from tensorweave.operators.joins import lookup_join
-from tensorweave.operators.positions import DEFAULT_ROWS_PER_BUCKET, _bucket_count, attach_index, hash_prefix_bucket
+from tensorweave.operators.positions import _bucket_count, attach_index, hash_prefix_bucket, rows_per_bucket_for
 
 
 def split_select(df: DataFrame, split: str, split_col: str = "split") -> DataFrame:
@@ -40,9 +40,10 @@ def epoch_shuffle(df: DataFrame, key: str, seed: int, epoch: int, index_col: str
     h = keyed_hash32(seed, "shuffle", epoch, F.col(key))
     keyed = df.withColumn("__h", h)
     n = df.select(key).count() if n is None else n
-    single = _bucket_count(n, DEFAULT_ROWS_PER_BUCKET) == 1
+    per_bucket = rows_per_bucket_for(df)
+    single = _bucket_count(n, per_bucket) == 1
     out = attach_index(
-        keyed, ["__h", key], index_col, bucket=hash_prefix_bucket(F.col("__h"), n), bucket_counts=[(0, n)] if single else None
+        keyed, ["__h", key], index_col, bucket=hash_prefix_bucket(F.col("__h"), n, per_bucket), bucket_counts=[(0, n)] if single else None
     )
     return out.drop("__h").withColumn("epoch", F.lit(epoch).cast("int"))
 

@@ -17,15 +17,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tensorweave.session import materialize
 
+# Rows sorted together in one task: narrow rows (keys, numbers, short
+# strings), and rows that carry a binary, array, map or struct payload
+# (pixels, tensors), which may be thousands of bytes each.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+WIDE_ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 64
 _BUCKET = "__bucket"
 
 
+def rows_per_bucket_for(df: DataFrame) -> int:
+    """Bucket size for sorting ``df``'s rows inside one task, by their width."""
+    payload = (T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    wide = any(isinstance(f.dataType, payload) for f in df.schema.fields)
+    return WIDE_ROWS_PER_BUCKET if wide else DEFAULT_ROWS_PER_BUCKET
+
+
 def _normalize_order(order: Sequence) -> list[tuple[str, bool]]:
     out = []
     for o in order:
@@ -93,7 +105,7 @@ def attach_index(
     order: Sequence,
     index_col: str = "idx",
     bucket: Column | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     bucket_counts: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Add ``index_col``: the 0-based position of each row in the given order.
@@ -103,9 +115,11 @@ def attach_index(
     supply a precomputed order-preserving bucket column (for instance a hash
     prefix); otherwise split points are sampled from the keys. A caller that
     already knows the rows per bucket passes them as ``bucket_counts``
-    (``(bucket, rows)`` pairs) and saves the counting pass.
+    (``(bucket, rows)`` pairs) and saves the counting pass. Buckets hold
+    about ``rows_per_bucket`` rows, by default chosen from the row width.
     """
     norder = _normalize_order(order)
+    rows_per_bucket = rows_per_bucket or rows_per_bucket_for(df)
     counts_from = df
     if bucket_counts is not None:
         if bucket is None:

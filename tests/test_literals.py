@@ -201,3 +201,18 @@ def test_gradient_and_step_example(spark):
     orphan = spark.createDataFrame([("m", 0, "other", 0, 1.0)], "model_id string, layer int, name string, idx long, grad double")
     with pytest.raises(ValueError):
         sgd_step(params, orphan, 0.01)
+
+
+def test_wide_rows_shuffle_over_many_small_buckets(spark, monkeypatch):
+    import hashlib
+
+    from tensorweave.operators import positions
+
+    monkeypatch.setattr(positions, "WIDE_ROWS_PER_BUCKET", 7)
+    rows = [(k * 7919 % 1000003, bytes([k % 256]) * 5) for k in range(150)]
+    df = spark.createDataFrame(rows, "key long, payload binary").repartition(5)
+    got = {r["key"]: r["idx"] for r in ds.epoch_shuffle(df, "key", 11, 2).collect()}
+    order = sorted(
+        (int(hashlib.md5(f"11:shuffle:2:{k}".encode()).hexdigest()[:8], 16), k) for k, _ in rows
+    )
+    assert got == {k: i for i, (_, k) in enumerate(order)}
