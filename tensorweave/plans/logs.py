@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tensorweave.session import new_work_dir, read_table
 from tensorweave.sinks.compact import merge_into_compact
 from tensorweave.sinks.logs import append_scalars, content_fingerprint
-from tensorweave.streaming.metrics import hourly_windows, latest_per_series, read_metric_stream, run_to_table
+from tensorweave.streaming.metrics import hourly_windows, latest_per_series, latest_result, read_metric_stream, run_to_table
 
 
 def scalar_log_append_table(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def metric_stream_latest_table(spark: SparkSession, data_dir: str, work: str | N
     work = work or new_work_dir(spark, "metric-stream-latest")
     stream = read_metric_stream(spark, _metric_files(data_dir))
     run_to_table(latest_per_series(stream), f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result").select(
+    return latest_result(spark, f"{work}/result").select(
         "run", "tag", F.col("points").cast("long"), "last_step", "last_value", "first_time", "last_time"
     )
 
@@ -49,7 +49,7 @@ def metric_stream_windows_table(spark: SparkSession, data_dir: str, work: str |
     work = work or new_work_dir(spark, "metric-stream-windows")
     stream = read_metric_stream(spark, _metric_files(data_dir))
     run_to_table(hourly_windows(stream), f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result").select(
+    return latest_result(spark, f"{work}/result").select(
         "run", "tag", "window_start", F.col("points").cast("long"), F.col("finite").cast("long"), "mean_value"
     )
 

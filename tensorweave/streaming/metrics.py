@@ -5,8 +5,9 @@ per (run, tag) the point count, last step and its value and the time span;
 and hourly windows of the mean finite value. Late points must still count,
 so no watermark drops them: the aggregates run in complete mode, with state
 in the checkpoint folder (``checkpointLocation``), and each micro-batch
-rewrites the result table, which makes a replayed batch after a restart
-harmless. Use the RocksDB state store for large key spaces.
+writes the whole result once into its own committed folder, which makes a
+replayed batch after a restart harmless. Use the RocksDB state store for
+large key spaces.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tensorweave.sinks.attempts import committed_attempt, write_attempt
+from tensorweave.sinks.logs import _hadoop_path
+
 METRIC_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType()),
@@ -59,11 +63,22 @@ def hourly_windows(points: DataFrame) -> DataFrame:
     ).select("run", "tag", F.col("w.start").alias("window_start"), "points", "finite", "mean_value")
 
 
+def _batch_folder(out_path: str, batch_id: int) -> str:
+    return f"{out_path}/batch={batch_id:020d}"
+
+
 def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Run a complete-mode aggregate over everything available, rewriting ``out_path`` per batch."""
+    """Run a complete-mode aggregate over everything available.
+
+    Each micro-batch writes the whole result once into a new attempt folder
+    under ``out_path/batch=<id>`` and commits it; nothing is overwritten, so a
+    batch replayed after a restart commits an equal copy. Read the result
+    with :func:`latest_result`.
+    """
+    spark = agg.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        write_attempt(spark, _batch_folder(out_path, batch_id), lambda p: batch.write.mode("errorifexists").parquet(p))
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if query_name:
@@ -72,3 +87,14 @@ def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, query_name: str
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The result of the newest micro-batch with a committed write under ``out_path``."""
+    fs, p = _hadoop_path(spark, out_path)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("batch=")), reverse=True)
+    for name in names:
+        attempt = committed_attempt(spark, f"{out_path}/{name}")
+        if attempt is not None:
+            return spark.read.parquet(attempt)
+    raise FileNotFoundError(f"no committed streaming result under {out_path}")

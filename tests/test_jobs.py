@@ -420,3 +420,21 @@ def test_vocab_merged_in_pieces_equals_one_fit(spark, odd_dir):
     entries = ledger.collect()
     assert version == 2 and len(entries) == 2
     assert sum(r["rows"] for r in entries) == rows.count()
+
+
+def test_metric_stream_resumes_without_double_counting(spark, sf001):
+    from tensorweave.streaming.metrics import latest_per_series, latest_result, read_metric_stream, run_to_table
+
+    points = read_table(spark, sf001, "metric_points")
+    first, second = points.randomSplit([0.5, 0.5], seed=5)
+    src, work = new_work_dir(spark, "test-stream-src"), new_work_dir(spark, "test-stream")
+    first.write.mode("errorifexists").parquet(src)
+    run_to_table(latest_per_series(read_metric_stream(spark, src)), f"{work}/result", f"{work}/checkpoint")
+    second.write.mode("append").parquet(src)
+    run_to_table(latest_per_series(read_metric_stream(spark, src)), f"{work}/result", f"{work}/checkpoint")
+    got = {(r["run"], r["tag"]): tuple(r)[2:] for r in latest_result(spark, f"{work}/result").collect()}
+    want = {(r["run"], r["tag"]): tuple(r)[2:] for r in latest_per_series(points).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:2] == v[:2] and got[k][3:] == v[3:]
+        assert got[k][2] == v[2] or (got[k][2] != got[k][2] and v[2] != v[2])  # NaN last values
