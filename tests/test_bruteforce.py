@@ -70,7 +70,7 @@ def _cnn_hidden(x: np.ndarray, p: dict) -> np.ndarray:
 
 
 @pytest.fixture(scope="module")
-def cnn_reference(sf001):
+def cnn_loops(sf001):
     rec = _valid_colour(sf001)
     p = _params(sf001, "cnn-a")
     hidden = {}
@@ -83,16 +83,16 @@ def cnn_reference(sf001):
     return hidden, logits
 
 
-def test_cnn_score_matches_loops(spark, sf001, cnn_reference):
-    _, want = cnn_reference
+def test_cnn_score_matches_loops(spark, sf001, cnn_loops):
+    _, want = cnn_loops
     got = {r["record_id"]: np.array(r["logits"]) for r in models.cnn_score_table(spark, sf001).collect()}
     assert set(got) == set(want)
     for rid, z in want.items():
         np.testing.assert_allclose(got[rid], z, rtol=1e-9, atol=1e-9)
 
 
-def test_head_append_projects_the_logits(spark, sf001, cnn_reference):
-    _, logits = cnn_reference
+def test_head_append_projects_the_logits(spark, sf001, cnn_loops):
+    _, logits = cnn_loops
     w, b = models.appended_head(10)
     got = {r["record_id"]: np.array(r["out"]) for r in models.head_append_score_table(spark, sf001).collect()}
     assert set(got) == set(logits)
@@ -100,8 +100,8 @@ def test_head_append_projects_the_logits(spark, sf001, cnn_reference):
         np.testing.assert_allclose(got[rid], w @ z + b, rtol=1e-9, atol=1e-9)
 
 
-def test_head_replace_uses_the_returned_layer(spark, sf001, cnn_reference):
-    hidden, _ = cnn_reference
+def test_head_replace_uses_the_returned_layer(spark, sf001, cnn_loops):
+    hidden, _ = cnn_loops
     scores, head = models.head_replace_scores(spark, sf001)
     hp = head.toPandas()
     w = hp[hp["name"] == "weight"].sort_values("idx")["value"].to_numpy().reshape(10, 64)
