@@ -48,6 +48,25 @@ def epoch_shuffle(df: DataFrame, key: str, seed: int, epoch: int, index_col: str
     return out.drop("__h").withColumn("epoch", F.lit(epoch).cast("int"))
 
 
+def epoch_batches(tagged: DataFrame, key: str, n: int, batch_size: int, seed: int, epoch_col: str = "epoch") -> DataFrame:
+    """Batches of every epoch at once, each epoch in its own keyed random order.
+
+    ``tagged`` holds each of ``n`` samples once per epoch, with the epoch
+    (a positive integer) in ``epoch_col``. Within an epoch the order is that
+    of :func:`epoch_shuffle`; the buckets are the epoch's slot followed by the
+    hash prefix, so all epochs are numbered in one pass. Adds ``idx`` (the
+    position within the epoch), ``batch_id`` and ``pos``.
+    """
+    per_epoch = _bucket_count(n, rows_per_bucket_for(tagged))
+    h = keyed_hash32(seed, "shuffle", F.col(epoch_col), F.col(key))
+    keyed = tagged.withColumn("__h", h)
+    slot = (F.col(epoch_col) - 1).cast("long") * F.lit(per_epoch)
+    bucket = slot + F.floor(F.col("__h").cast("double") * F.lit(per_epoch / 4294967296.0)).cast("long")
+    indexed = attach_index(keyed, [epoch_col, "__h", key], "__g", bucket=bucket)
+    within = indexed.withColumn("idx", F.col("__g") - (F.col(epoch_col) - 1).cast("long") * F.lit(n)).drop("__g", "__h")
+    return batch_assign(within, batch_size)
+
+
 def batch_assign(df: DataFrame, batch_size: int = 64, index_col: str = "idx") -> DataFrame:
     """Consecutive mini-batches of ``batch_size`` by position; the short last batch stays."""
     if batch_size <= 0:

@@ -438,3 +438,15 @@ def test_metric_stream_resumes_without_double_counting(spark, sf001):
     for k, v in want.items():
         assert got[k][:2] == v[:2] and got[k][3:] == v[3:]
         assert got[k][2] == v[2] or (got[k][2] != got[k][2] and v[2] != v[2])  # NaN last values
+
+
+def test_holdout_curve_in_one_scan_equals_the_logged_epochs(spark, sf0001):
+    work = new_work_dir(spark, "test-cnn-curve")
+    training.cnn_fit(spark, sf0001, 3, work, batch_size=2)
+    curve = training.cnn_holdout_curve(spark, sf0001, work, batch_size=2)
+    logged = {(r["tag"], r["step"]): r["value"] for r in read_scalars(spark, f"{work}/scalars").collect()}
+    test_steps = sorted(s for t, s in logged if t == "loss/test")
+    assert list(curve["epoch"]) == [1, 2, 3] and len(test_steps) == 3
+    for (_, row), step in zip(curve.iterrows(), test_steps):
+        assert row["reported_loss"] == pytest.approx(logged[("loss/test_reported", step)], rel=1e-6)
+        assert row["mean_loss"] == pytest.approx(logged[("loss/test", step)], rel=1e-6)
