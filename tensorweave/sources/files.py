@@ -45,8 +45,10 @@ def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], dro
     """One row per file directly inside ``root/<label>`` for each label.
 
     Returns ``(rows, dropped)``: rows of (path, label, height, width, data
-    RGB HWC) and the number of undecodable files dropped. Undecodable files
-    fail the job unless ``drop_invalid``.
+    RGB HWC), and a DataFrame of the paths of undecodable files left out.
+    Images are decoded once, in the scan that produces the rows. An
+    undecodable file fails that scan, naming the file, unless
+    ``drop_invalid``; then it is left out and listed in ``dropped``.
     """
     ship_package(spark)
     folders = [f"{root.rstrip('/')}/{label}" for label in labels]
@@ -59,9 +61,11 @@ def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], dro
         return pd.DataFrame({"path": paths, "label": [os.path.basename(os.path.dirname(p)) for p in paths]})
 
     @F.pandas_udf(T.BinaryType())
-    def to_rgb(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.Series:
+    def to_rgb(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series, path: pd.Series) -> pd.Series:
         out = []
-        for hh, ww, cc, d in zip(h, w, c, data):
+        for hh, ww, cc, d, p in zip(h, w, c, data, path):
+            if hh <= 0:
+                raise ValueError(f"could not decode {p}")
             px = np.frombuffer(d, dtype=np.uint8).reshape(int(hh), int(ww), int(cc))
             if cc == 1:
                 rgb = np.repeat(px, 3, axis=2)
@@ -72,16 +76,14 @@ def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], dro
 
     ok = img["height"] > 0
     tagged = raw.select(decode_origin(img["origin"]).alias("o"), img, ok.alias("ok"))
-    bad = tagged.filter(~F.col("ok"))
-    dropped = bad.count()
-    if dropped and not drop_invalid:
-        first = bad.select("o.path").limit(1).collect()[0][0]
-        raise ValueError(f"{dropped} files could not be decoded, for example {first}")
-    good = tagged.filter(F.col("ok"))
+    dropped = tagged.filter(~F.col("ok")).select(F.col("o.path").alias("path"))
+    good = tagged.filter(F.col("ok")) if drop_invalid else tagged
     rows = good.select(
         F.col("o.path").alias("path"), F.col("o.label").alias("label"),
         F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-        to_rgb(F.col("image.height"), F.col("image.width"), F.col("image.nChannels"), F.col("image.data")).alias("data"),
+        to_rgb(
+            F.col("image.height"), F.col("image.width"), F.col("image.nChannels"), F.col("image.data"), F.col("o.path")
+        ).alias("data"),
     )
     return rows, dropped
 

@@ -450,3 +450,37 @@ def test_holdout_curve_in_one_scan_equals_the_logged_epochs(spark, sf0001):
     for (_, row), step in zip(curve.iterrows(), test_steps):
         assert row["reported_loss"] == pytest.approx(logged[("loss/test_reported", step)], rel=1e-6)
         assert row["mean_loss"] == pytest.approx(logged[("loss/test", step)], rel=1e-6)
+
+
+def _png(height: int, width: int, rgb: bytes) -> bytes:
+    """A minimal 8-bit RGB PNG."""
+    import struct
+    import zlib
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    raw = b"".join(b"\x00" + rgb[r * width * 3 : (r + 1) * width * 3] for r in range(height))
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_folder_scan_decodes_once_and_reports_bad_files(spark):
+    from tensorweave.sources.files import image_folder_scan
+
+    root = new_work_dir(spark, "test-folder-scan")
+    local = root[len("file:") :] if root.startswith("file:") else root
+    os.makedirs(os.path.join(local, "cats"))
+    pixels = bytes(range(2 * 3 * 3))
+    with open(os.path.join(local, "cats", "good.png"), "wb") as fh:
+        fh.write(_png(2, 3, pixels))
+    with open(os.path.join(local, "cats", "broken.png"), "wb") as fh:
+        fh.write(b"made up for this test: not an image")
+    rows, _ = image_folder_scan(spark, local, ["cats"])
+    with pytest.raises(Exception, match="could not decode .*broken.png"):
+        rows.collect()
+    rows, dropped = image_folder_scan(spark, local, ["cats"], drop_invalid=True)
+    got = rows.collect()
+    assert len(got) == 1 and got[0]["label"] == "cats" and (got[0]["height"], got[0]["width"]) == (2, 3)
+    assert bytes(got[0]["data"]) == pixels
+    assert [os.path.basename(r["path"]) for r in dropped.collect()] == ["broken.png"]
