@@ -86,12 +86,13 @@ def fm_score_sparse(entries: DataFrame, model: DataFrame, bias: float, k: int, k
 
     x_i sums the entries of feature i (null x adds nothing; repeated rows
     count each time). Entries whose feature has no parameters add nothing and
-    are counted in ``unknown_entries``. Entries are hash-partitioned by the
-    vector key once; the per-feature sum, the broadcast parameter join and the
-    per-vector sum all reuse that partitioning.
+    are counted in ``unknown_entries``. Both sums are aggregates with a
+    map-side step: each task first collapses its entries per (vector,
+    feature), so even a vector holding a third of all entries reaches the
+    shuffle as at most one row per feature and task. The parameter join is a
+    checked broadcast.
     """
-    clustered = entries.repartition(F.col(key))
-    per_feature = clustered.groupBy(key, "feature_idx").agg(
+    per_feature = entries.groupBy(key, "feature_idx").agg(
         F.coalesce(F.sum("x"), F.lit(0.0)).alias("x"), F.count(F.lit(1)).alias("entries")
     )
     joined = lookup_join(per_feature, model, ["feature_idx"], "left", salt_by=[key, "feature_idx"])
