@@ -206,13 +206,18 @@ def heavy_hitters(df: DataFrame, share: float = 0.01, col: str = "tokens") -> Da
     estimate is within share * N / 2 of the truth. Tokens are reported when
     the estimate reaches share * N / 2: every token above share * N appears and
     none below half of it.
+
+    The tokens are read once: the summed summaries (at most k counters per
+    partition, plus each partition's token total under a null token) are
+    stored, and the total and the report both come from them.
     """
     k = math.ceil(2.0 / share)
     toks = df.select(F.explode(F.col(col)).alias("token"))
     summaries = toks.mapInPandas(_misra_gries_partition(k), "token string, count long")
-    total = summaries.filter(F.col("token").isNull()).agg(F.sum("count")).collect()[0][0] or 0
-    threshold = 0.5 * share * total
-    est = summaries.filter(F.col("token").isNotNull()).groupBy("token").agg(F.sum("count").alias("est_freq"))
+    summed = materialize(summaries.groupBy("token").agg(F.sum("count").alias("est_freq")))
+    total = summed.filter(F.col("token").isNull()).collect()
+    threshold = 0.5 * share * (total[0]["est_freq"] or 0 if total else 0)
+    est = summed.filter(F.col("token").isNotNull())
     return est.filter(F.col("est_freq") >= F.lit(threshold)).select("token", F.col("est_freq").cast("long"))
 
 
