@@ -216,3 +216,17 @@ def test_wide_rows_shuffle_over_many_small_buckets(spark, monkeypatch):
         (int(hashlib.md5(f"11:shuffle:2:{k}".encode()).hexdigest()[:8], 16), k) for k, _ in rows
     )
     assert got == {k: i for i, (_, k) in enumerate(order)}
+
+
+def test_tensor_from_arrays_reports_each_reason(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3.0, 4.0]), (3, None), (4, [1.0, None]), (5, [1.0, 2.0, 3.0]), (6, [5.0, 6.0])]
+    df = spark.createDataFrame(rows, "sample_id long, f array<double>")
+    good, rejected = tn.tensor_from_arrays(df, "f")
+    assert sorted((r["sample_id"], tuple(r["shape"]), tuple(r["values"])) for r in good.collect()) == [
+        (1, (2,), (1.0, 2.0)), (2, (2,), (3.0, 4.0)), (6, (2,), (5.0, 6.0))
+    ]
+    assert {r["reason"]: r["count"] for r in rejected.collect()} == {"null": 1, "null element": 1, "length": 1}
+    with pytest.raises(ValueError, match="length=1"):
+        tn.tensor_from_arrays(df, "f", strict=True)
+    _, rejected3 = tn.tensor_from_arrays(df, "f", length=3)
+    assert {r["reason"]: r["count"] for r in rejected3.collect()} == {"null": 1, "null element": 1, "length": 3}
