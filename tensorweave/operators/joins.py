@@ -2,10 +2,14 @@
 
 A lookup table (vocabulary, embeddings, model parameters) is broadcast only
 after its row count is checked against a bound. Beyond the bound the join is a
-shuffle join in which every key is spread over ``salt_buckets`` reducers: the
-large side takes a salt from a hash of its own row identity, the lookup side is
-repeated once per salt. A key holding a third of all rows then lands on
-``salt_buckets`` tasks instead of one; AQE's skew-join splitting works on top.
+shuffle join. When the session runs adaptive execution with skew-join
+splitting, a plain shuffle join is used: at run time Spark splits any
+partition of the large side that a hot key has swollen into many tasks, each
+joined with the matching lookup partition, and no lookup row is copied ahead
+of need. Otherwise every key is spread over ``salt_buckets`` reducers: the
+large side takes a salt from a hash of its own row identity and the lookup
+side is repeated once per salt, so a key holding a third of all rows lands on
+``salt_buckets`` tasks instead of one.
 """
 
 from __future__ import annotations
@@ -17,6 +21,16 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 2_000_000
 SALT_BUCKETS = 32
+# Join types whose left (large) side adaptive execution can split.
+SKEW_SPLIT_JOINS = ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti")
+
+
+def skew_join_splitting(spark) -> bool:
+    """Whether the session's adaptive execution splits skewed join partitions."""
+    conf = spark.conf
+    return conf.get("spark.sql.adaptive.enabled", "true").lower() == "true" and conf.get(
+        "spark.sql.adaptive.skewJoin.enabled", "true"
+    ).lower() == "true"
 
 
 def lookup_join(
@@ -36,6 +50,8 @@ def lookup_join(
     on = list(on)
     if small.count() <= row_limit:
         return big.join(F.broadcast(small), on, how)
+    if how in SKEW_SPLIT_JOINS and skew_join_splitting(big.sparkSession):
+        return big.join(small, on, how)
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on][:4] or on
     salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)).cast("int"))
     salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))

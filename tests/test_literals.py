@@ -230,3 +230,22 @@ def test_tensor_from_arrays_reports_each_reason(spark):
         tn.tensor_from_arrays(df, "f", strict=True)
     _, rejected3 = tn.tensor_from_arrays(df, "f", length=3)
     assert {r["reason"]: r["count"] for r in rejected3.collect()} == {"null": 1, "null element": 1, "length": 3}
+
+
+def test_lookup_join_paths_agree_with_a_hot_key(spark):
+    from tensorweave.operators.joins import lookup_join
+
+    # a third of the large side carries one key
+    big = spark.range(3000).select(
+        F.col("id").alias("row"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k")
+    )
+    small = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    want = sorted(tuple(r) for r in lookup_join(big, small, ["k"], "left").collect())
+    plain = sorted(tuple(r) for r in lookup_join(big, small, ["k"], "left", row_limit=0).collect())
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        salted = sorted(tuple(r) for r in lookup_join(big, small, ["k"], "left", salt_by=["row"], row_limit=0).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    assert want == plain == salted
+    assert sum(1 for r in want if r[0] == 7) >= 1000 and sum(1 for r in want if r[2] is None) > 0
