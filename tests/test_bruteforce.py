@@ -317,7 +317,6 @@ def test_holdout_loss_is_the_sum_of_shuffled_batch_means(spark):
     epoch's keyed order; the sum of batch means and the true mean."""
     from tensorweave.operators import local_sgd as ls
     from tensorweave.plans import training
-    from tensorweave.session import read_table
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     p = _params(data_dir, "soft-a")
