@@ -340,3 +340,15 @@ def test_holdout_loss_is_the_sum_of_shuffled_batch_means(spark):
     assert batches == len(means)
     assert reported == pytest.approx(sum(means), rel=1e-10)
     assert mean == pytest.approx(np.mean(list(loss.values())), rel=1e-10)
+
+
+def test_map_samples_mirrors_features_and_keeps_labels(spark, sf001):
+    rec = _valid_colour(sf001)
+    got = {r["record_id"]: r for r in models.map_samples_table(spark, sf001).collect()}
+    assert set(got) == set(rec["record_id"])
+    for rid, label, px in zip(rec["record_id"], rec["label"], rec["pixels"]):
+        planes = np.frombuffer(px, dtype=np.uint8).reshape(3, 32, 32)
+        assert got[rid]["label"] == label
+        assert bytes(got[rid]["pixels"]) == np.ascontiguousarray(planes[:, :, ::-1]).tobytes()
+        # mirroring twice gives the record back
+        assert np.array_equal(np.frombuffer(bytes(got[rid]["pixels"]), dtype=np.uint8).reshape(3, 32, 32)[:, :, ::-1], planes)
