@@ -326,3 +326,13 @@ SELECT record_id AS sample_id,
        list_transform(range(1, 3073), lambda i: (('0x' || substr(hex(pixels), 2 * i - 1, 2))::INTEGER) / 255.0) AS features
 FROM ({_VALID_COLOUR_SQL})
 """
+
+# Colour tensors regrouped by three channels: one part per record, numbered
+# by the record's rank.
+TENSOR_REGROUP_SQL = f"""
+WITH t AS ({TENSOR_FLATTEN_SQL})
+SELECT (row_number() OVER (ORDER BY sample_id) - 1)::BIGINT AS new_id, sample_id, 0::INTEGER AS part,
+       [3, 32, 32]::INTEGER[] AS shape, features AS "values"
+FROM t
+"""
+

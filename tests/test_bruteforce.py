@@ -352,3 +352,15 @@ def test_map_samples_mirrors_features_and_keeps_labels(spark, sf001):
         assert bytes(got[rid]["pixels"]) == np.ascontiguousarray(planes[:, :, ::-1]).tobytes()
         # mirroring twice gives the record back
         assert np.array_equal(np.frombuffer(bytes(got[rid]["pixels"]), dtype=np.uint8).reshape(3, 32, 32)[:, :, ::-1], planes)
+
+
+def test_regroup_by_single_channels(spark, sf001):
+    rec = _valid_colour(sf001)
+    got = {(r["sample_id"], r["part"]): r for r in images.tensor_regroup_table(spark, sf001, k=1).collect()}
+    assert len(got) == 3 * len(rec)
+    for rank, (rid, px) in enumerate(zip(rec["record_id"], rec["pixels"])):
+        planes = np.frombuffer(px, dtype=np.uint8).reshape(3, 32, 32) / 255.0
+        for part in range(3):
+            r = got[(rid, part)]
+            assert r["new_id"] == 3 * rank + part and list(r["shape"]) == [1, 32, 32]
+            np.testing.assert_allclose(r["values"], planes[part].ravel(), atol=1e-12)

@@ -39,6 +39,7 @@ CASES = [
     (images.shape_profile_table, images.SHAPE_PROFILE_SQL),
     (images.tensor_flatten_table, images.TENSOR_FLATTEN_SQL),
     (images.tensor_from_arrays_table, images.TENSOR_FROM_ARRAYS_SQL),
+    (images.tensor_regroup_table, images.TENSOR_REGROUP_SQL),
     (training.batch_gradient_table, training.BATCH_GRADIENT_SQL),
     (training.gradient_accumulate_table, training.GRADIENT_ACCUMULATE_SQL),
     (training.sgd_step_table, training.SGD_STEP_SQL),
