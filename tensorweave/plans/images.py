@@ -327,6 +327,35 @@ SELECT record_id AS sample_id,
 FROM ({_VALID_COLOUR_SQL})
 """
 
+# Colour records as 3x32x32 tensors in [0, 1] (already in planes: only scaled).
+IMAGE_TO_TENSOR_SQL = f"""
+SELECT sample_id, [3, 32, 32]::INTEGER[] AS shape, features AS "values" FROM ({TENSOR_FLATTEN_SQL})
+"""
+
+# The same tensors with (v - 0.5) / 0.5 in every channel.
+CHANNEL_NORMALIZE_SQL = f"""
+SELECT sample_id, [3, 32, 32]::INTEGER[] AS shape, list_transform(features, lambda v: (v - 0.5) / 0.5) AS "values"
+FROM ({TENSOR_FLATTEN_SQL})
+"""
+
+
+def _pixel_sql(index_sql: str) -> str:
+    """The byte at 0-based ``index_sql`` of the pixels blob, as an integer."""
+    return f"(('0x' || substr(hex(pixels), 2 * ({index_sql}) + 1, 2))::INTEGER)"
+
+
+_POOL_CORNER = "(j // 256) * 1024 + 2 * ((j % 256) // 16) * 32 + 2 * (j % 16)"
+
+# 2x2 max-pooled colour tensors: output (c, y, x) at j = c*256 + y*16 + x is the
+# largest byte of the input block at rows 2y..2y+1, columns 2x..2x+1, over 255.
+MAXPOOL_FEATURES_SQL = f"""
+SELECT record_id AS sample_id, [3, 16, 16]::INTEGER[] AS shape,
+       list_transform(range(0, 768), lambda j: greatest(
+           {_pixel_sql(_POOL_CORNER)}, {_pixel_sql(_POOL_CORNER + " + 1")},
+           {_pixel_sql(_POOL_CORNER + " + 32")}, {_pixel_sql(_POOL_CORNER + " + 33")}) / 255.0) AS "values"
+FROM ({_VALID_COLOUR_SQL})
+"""
+
 # Colour tensors regrouped by three channels: one part per record, numbered
 # by the record's rank.
 TENSOR_REGROUP_SQL = f"""

@@ -40,6 +40,9 @@ CASES = [
     (images.tensor_flatten_table, images.TENSOR_FLATTEN_SQL),
     (images.tensor_from_arrays_table, images.TENSOR_FROM_ARRAYS_SQL),
     (images.tensor_regroup_table, images.TENSOR_REGROUP_SQL),
+    (images.image_to_tensor_table, images.IMAGE_TO_TENSOR_SQL),
+    (images.channel_normalize_table, images.CHANNEL_NORMALIZE_SQL),
+    (images.maxpool_features_table, images.MAXPOOL_FEATURES_SQL),
     (training.batch_gradient_table, training.BATCH_GRADIENT_SQL),
     (training.gradient_accumulate_table, training.GRADIENT_ACCUMULATE_SQL),
     (training.sgd_step_table, training.SGD_STEP_SQL),
