@@ -140,6 +140,18 @@ SELECT row_number() OVER (ORDER BY freq DESC, token DESC)::INTEGER AS rank, toke
 FROM c ORDER BY freq DESC, token DESC LIMIT 100
 """
 
+# Every token of every non-empty list with its id (0 when unknown or null)
+# and that id's embedding, by 0-based list position.
+TOKEN_EMBEDDING_LOOKUP_SQL = f"""
+WITH v AS ({VOCAB_FIT_SQL}),
+emb AS ({EMBEDDING_INIT_SQL}),
+e AS (SELECT sample_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS pos
+      FROM token_rows WHERE len(tokens) > 0)
+SELECT e.sample_id, e.pos::INTEGER AS pos, coalesce(v.token_id, 0)::BIGINT AS token_id, emb.vector
+FROM e LEFT JOIN v ON v.token = e.token AND v.token_id > 0
+JOIN emb ON emb.token_id = coalesce(v.token_id, 0)
+"""
+
 CATEGORY_EMBEDDING_SCORE_SQL = f"""
 WITH v AS ({VOCAB_FIT_SQL}),
 emb AS ({EMBEDDING_INIT_SQL}),

@@ -13,6 +13,7 @@ CASES = [
     (categorical.token_lookup_table, categorical.TOKEN_LOOKUP_SQL),
     (categorical.category_lookup_table, categorical.CATEGORY_LOOKUP_SQL),
     (categorical.embedding_init_table, categorical.EMBEDDING_INIT_SQL),
+    (categorical.token_embedding_lookup_table, categorical.TOKEN_EMBEDDING_LOOKUP_SQL),
     (categorical.token_frequency_top_table, categorical.TOKEN_FREQUENCY_TOP_SQL),
     (categorical.category_embedding_score_table, categorical.CATEGORY_EMBEDDING_SCORE_SQL),
     (categorical.vocab_refresh_merge_table, categorical.VOCAB_FIT_SQL),
