@@ -146,3 +146,11 @@ UNION ALL
 SELECT 'folder', string_split(path, '/')[-3], label, count(DISTINCT file_id)
 FROM image_files GROUP BY ALL
 """
+
+# Epoch 1 of the seed-42 shuffle: records ordered by the first eight hex digits
+# of md5('42:shuffle:1:<record_id>'), ties by record_id.
+EPOCH_SHUFFLE_SQL = """
+SELECT record_id, 1 AS epoch,
+       (row_number() OVER (ORDER BY ('0x' || substr(md5('42:shuffle:1:' || record_id), 1, 8))::BIGINT, record_id) - 1)::BIGINT AS idx
+FROM colour_records
+"""

@@ -19,6 +19,7 @@ CASES = [
     (categorical.vocab_refresh_merge_table, categorical.VOCAB_FIT_SQL),
     (datasets.split_select_table, datasets.SPLIT_SELECT_SQL),
     (datasets.dataset_concat_table, datasets.DATASET_CONCAT_SQL),
+    (datasets.epoch_shuffle_table, datasets.EPOCH_SHUFFLE_SQL),
     (datasets.batch_assign_table, datasets.BATCH_ASSIGN_SQL),
     (datasets.batch_drop_last_table, datasets.BATCH_DROP_LAST_SQL),
     (datasets.batch_collate_table, datasets.BATCH_COLLATE_SQL),
