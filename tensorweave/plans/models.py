@@ -123,6 +123,27 @@ def softmax_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("image_id", "label", "logits", "predicted", "loss")
 
 
+# The supplied softmax model over the labelled grey images: x = pixels / 255,
+# logits = W x + b (W row c holds idx 784c .. 784c + 783), the first class of
+# the greatest logit, and logsumexp(logits) - logits[label].
+SOFTMAX_SCORE_SQL = """
+WITH g AS (SELECT i.image_id, l.label, i.pixels
+           FROM grey_images i JOIN grey_labels l ON i.shard = l.shard AND i.idx = l.idx),
+p AS (SELECT DISTINCT name, idx, value FROM model_params WHERE model_id = 'soft-a'),
+w AS (SELECT idx // 784 AS c, list(value ORDER BY idx) AS wv FROM p WHERE name = 'weight' GROUP BY 1),
+m AS (SELECT list(w.wv ORDER BY w.c) AS wm, list(p.value ORDER BY w.c) AS bv
+      FROM w JOIN p ON p.name = 'bias' AND p.idx = w.c),
+x AS (SELECT image_id, label,
+             list_transform(range(0, 784), lambda i: (('0x' || substr(hex(pixels), 2 * i + 1, 2))::INTEGER) / 255.0) AS xv,
+             (SELECT wm FROM m) AS wm, (SELECT bv FROM m) AS bv
+      FROM g),
+z AS (SELECT image_id, label, list_transform(range(1, 11), lambda c: list_inner_product(xv, wm[c]) + bv[c]) AS logits FROM x)
+SELECT image_id, label, logits, (list_position(logits, list_max(logits)) - 1)::INTEGER AS predicted,
+       list_max(logits) + ln(list_sum(list_transform(logits, lambda v: exp(v - list_max(logits))))) - logits[label + 1] AS loss
+FROM z
+"""
+
+
 def _mirror_planes(px: bytes) -> bytes:
     """Left-right mirror of a 3x32x32 planar record."""
     return np.frombuffer(px, dtype=np.uint8).reshape(3, 32, 32)[:, :, ::-1].tobytes()

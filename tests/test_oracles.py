@@ -53,6 +53,7 @@ CASES = [
     (logs.metric_stream_latest_table, logs.METRIC_STREAM_LATEST_SQL),
     (logs.metric_stream_windows_table, logs.METRIC_STREAM_WINDOWS_SQL),
     (models.param_init_table, models.PARAM_INIT_SQL),
+    (models.softmax_score_table, models.SOFTMAX_SCORE_SQL),
 ]
 
 
