@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tensorweave.session import new_work_dir, read_table
 from tensorweave.sinks.compact import merge_into_compact
-from tensorweave.sinks.logs import append_scalars, content_fingerprint
+from tensorweave.sinks.logs import append_scalars, source_fingerprint
 from tensorweave.streaming.metrics import hourly_windows, latest_per_series, latest_result, read_metric_stream, run_to_table
 
 
@@ -16,7 +16,8 @@ def scalar_log_append_table(spark: SparkSession, data_dir: str, log_path: str |
     restart would; the log holds each point once and the appended rows are returned."""
     points = read_table(spark, data_dir, "metric_points")
     log_path = log_path or new_work_dir(spark, "scalar-log")
-    append_id = "metric-points-" + content_fingerprint(points)
+    # the points are the table's files as they are, so the files name the append
+    append_id = "metric-points-" + source_fingerprint(points, "scalar_log_append")
     append_scalars(spark, log_path, points, append_id=append_id)
     return append_scalars(spark, log_path, points, append_id=append_id)
 
