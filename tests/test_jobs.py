@@ -484,3 +484,23 @@ def test_folder_scan_decodes_once_and_reports_bad_files(spark):
     assert len(got) == 1 and got[0]["label"] == "cats" and (got[0]["height"], got[0]["width"]) == (2, 3)
     assert bytes(got[0]["data"]) == pixels
     assert [os.path.basename(r["path"]) for r in dropped.collect()] == ["broken.png"]
+
+
+def test_attempt_folders_commit_only_finished_writes(spark):
+    from tensorweave.sinks.attempts import committed_attempt, write_attempt
+
+    folder = new_work_dir(spark, "test-attempts")
+    rows = spark.range(5)
+
+    def half_written(path):
+        rows.write.parquet(path)
+        raise RuntimeError("stand-in for a task lost before the commit")
+
+    with pytest.raises(RuntimeError):
+        write_attempt(spark, folder, half_written)
+    assert committed_attempt(spark, folder) is None
+    path = write_attempt(spark, folder, lambda p: rows.write.mode("errorifexists").parquet(p))
+    assert committed_attempt(spark, folder) == path
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(5))
+    local = folder[len("file:") :] if folder.startswith("file:") else folder
+    assert len([n for n in os.listdir(local) if n.startswith("attempt-")]) == 2  # the failed attempt is left as it was
