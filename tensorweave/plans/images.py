@@ -261,7 +261,10 @@ def image_grid_log_table(spark: SparkSession, data_dir: str, batch_size: int = 6
     """Each batch of 64 valid colour records as one contact sheet, eight tiles wide."""
     records = read_table(spark, data_dir, "colour_records")
     valid, _ = colour_samples(records)
-    batched = ds.batch_assign(ds.index_by(valid.select("record_id", "pixels"), ["record_id"]), batch_size)
+    # number the narrow keys, then bring the numbers to the pixels (a checked
+    # broadcast), so the pixels are shuffled only to gather each batch
+    positions = ds.index_by(valid.select("record_id"), ["record_id"])
+    batched = ds.batch_assign(lookup_join(valid.select("record_id", "pixels"), positions, ["record_id"], "inner"), batch_size)
     run, tag = IMAGE_LOG_RUN, "batch"
     append_id = source_fingerprint(records, "image_grid_log", run, tag, batch_size)
 
