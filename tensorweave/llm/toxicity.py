@@ -83,17 +83,15 @@ class ToxicityModel:
 
     def fit(self, texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         draw = np.random.default_rng(seed)
-        grams, passages, owners, first = [], [], [], 0
+        grams, sizes, owners = [], [], []
         for i, text in enumerate(texts):
-            g, p = passage_grams(text)
-            grams.append(g.astype(np.int32))
-            passages.append((p + first).astype(np.int32))
-            owners.append(np.full(int(p.max()) + 1 if len(p) else 1, i))
-            first += len(owners[-1])
-        grams, passages, owners = np.concatenate(grams), np.concatenate(passages), np.concatenate(owners)
-        order = np.argsort(passages, kind="stable")
-        grams, passages = grams[order], passages[order]
-        ends = np.searchsorted(passages, np.arange(first + 1))
+            found, passages = passage_grams(text)
+            grams.append(found[np.argsort(passages, kind="stable")].astype(np.int32))
+            sizes.append(np.bincount(passages, minlength=1))
+            owners.append(np.full(len(sizes[-1]), i, np.int32))
+        grams, sizes, owners = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owners)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        filled, first = np.flatnonzero(sizes), len(sizes)
 
         def train(chosen: np.ndarray) -> None:
             n = ends[chosen + 1] - ends[chosen]
@@ -103,7 +101,8 @@ class ToxicityModel:
         for _ in range(WARM_UP_STEPS):
             train(draw.integers(0, first, PASSAGES_PER_STEP))
         for _ in range(ROUNDS):
-            score = _means((self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0]))[grams], passages, first)
+            score, gram_scores = np.zeros(first, np.float32), (self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float32)
+            score[filled] = np.add.reduceat(gram_scores[grams], ends[filled]) / sizes[filled]
             rank = np.lexsort((-score, owners))
             worst = rank[np.flatnonzero(np.diff(owners[rank], prepend=-1))]
             for _ in range(STEPS_PER_ROUND):
