@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tensorweave.llm.tables import keep
+from tensorweave.operators.joins import lookup_join
 from tensorweave.session import read_table
 
 MOST_PASSES = 2.0
@@ -110,10 +111,10 @@ def mix_documents(docs: DataFrame, passes: float = MOST_PASSES) -> DataFrame:
     """
     schedule = keep(mix_schedule(docs, passes), "mix-schedule")
     last = schedule.groupBy("source").agg(F.max(F.struct("turn", "draw")).alias("last"))
-    last = last.select(F.col("source").alias("__source"), F.col("last.turn").alias("__turn"), F.col("last.draw").alias("__draw"))
+    last = keep(last.select(F.col("source").alias("__source"), F.col("last.turn").alias("__turn"), F.col("last.draw").alias("__draw")), "last-draws")
     times = F.col("__turn") + (_draw(F.col("__turn")) <= F.col("__draw")).cast("int")
-    joined = docs.join(last, _source() == F.col("__source")).withColumn("__times", F.array_repeat(F.lit(0), times))
-    return joined.withColumn("__times", F.explode("__times")).select(*[docs[c] for c in docs.columns])
+    joined = lookup_join(docs.withColumn("__source", _source()), last, ["__source"], "inner", salt_by=["doc_id"])
+    return joined.withColumn("__times", F.explode(F.array_repeat(F.lit(0), times))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
