@@ -223,9 +223,15 @@ def image_random_crop_table(spark: SparkSession, data_dir: str, seed: int = CROP
 DEFAULT_CHAIN = [("resize", 400, 300), [("to_tensor",), ("normalize", [0.5] * 3, [0.5] * 3)]]
 
 
-def transform_chain_table(spark: SparkSession, data_dir: str, stages=None) -> DataFrame:
-    """Resize 400x300, to-tensor and normalize 0.5/0.5, fused into one pass."""
-    out = im.apply_stages(valid_folder_images(spark, data_dir), stages or DEFAULT_CHAIN, seed=CROP_SEED)
+def transform_chain_table(spark: SparkSession, data_dir: str, stages=None, seed: int = CROP_SEED, epoch: int = 1) -> DataFrame:
+    """A list of image stages in one pass; by default resize 400x300, to-tensor and normalize 0.5/0.5.
+
+    The result equals running the single jobs one after another with the same
+    seed and epoch. The list must hold a to-tensor stage.
+    """
+    out = im.apply_stages(valid_folder_images(spark, data_dir), stages or DEFAULT_CHAIN, seed=seed, epoch=epoch)
+    if "values" not in out.columns:
+        raise ValueError("the list of stages needs to_tensor, because the result is a table of tensors")
     return out.select("sample_id", "shape", "values")
 
 

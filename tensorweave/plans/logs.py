@@ -16,8 +16,7 @@ def scalar_log_append_table(spark: SparkSession, data_dir: str, log_path: str |
     restart would; the log holds each point once and the appended rows are returned."""
     points = read_table(spark, data_dir, "metric_points")
     log_path = log_path or new_work_dir(spark, "scalar-log")
-    # the points are the table's files as they are, so the files name the append
-    append_id = "metric-points-" + source_fingerprint(points, "scalar_log_append")
+    append_id = source_fingerprint(points, "scalar_log_append")
     append_scalars(spark, log_path, points, append_id=append_id)
     return append_scalars(spark, log_path, points, append_id=append_id)
 

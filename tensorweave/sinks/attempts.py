@@ -1,6 +1,6 @@
 """Write-once folders for results that a restart may produce again.
 
-Each attempt writes into a fresh folder ``<folder>/attempt-<token>`` and, once
+Each attempt writes into a fresh folder ``<folder>/attempt=<token>`` and, once
 the write has succeeded, commits it by creating the empty marker
 ``<folder>/_COMMITTED-<token>``. Nothing is ever overwritten or deleted: a
 crashed attempt leaves an uncommitted folder that readers ignore, and a
@@ -15,28 +15,32 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tensorweave.sinks.logs import _hadoop_path, _touch
-
 COMMIT_PREFIX = "_COMMITTED-"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the entries of ``folder`` that start with ``prefix``, sorted."""
+    fs, p = _hadoop_path(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if n.startswith(prefix))
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """Path of the committed attempt under ``folder``, or None."""
-    fs, p = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return None
-    tokens = sorted(
-        st.getPath().getName()[len(COMMIT_PREFIX) :]
-        for st in fs.listStatus(p)
-        if st.getPath().getName().startswith(COMMIT_PREFIX)
-    )
-    return f"{folder}/attempt-{tokens[0]}" if tokens else None
+    tokens = [n[len(COMMIT_PREFIX) :] for n in subfolders(spark, folder, COMMIT_PREFIX)]
+    return f"{folder}/attempt={tokens[0]}" if tokens else None
 
 
 def write_attempt(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Run ``write(path)`` into a fresh attempt folder, commit it, return its path."""
     token = uuid.uuid4().hex
-    path = f"{folder}/attempt-{token}"
+    path = f"{folder}/attempt={token}"
     write(path)
-    _touch(spark, f"{folder}/{COMMIT_PREFIX}{token}")
+    fs, marker = _hadoop_path(spark, f"{folder}/{COMMIT_PREFIX}{token}")
+    fs.create(marker, True).close()
     return path

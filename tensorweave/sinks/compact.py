@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensorweave.sinks.logs import path_exists
+from tensorweave.sinks.attempts import committed_attempt, write_attempt
+from tensorweave.sinks.logs import RUN_FOLDER
 
 COLUMNS = ["run", "tag", "step", "value", "wall_time"]
 SCHEMA = "run string, tag string, step long, value double, wall_time timestamp"
@@ -20,7 +21,7 @@ SCHEMA = "run string, tag string, step long, value double, wall_time timestamp"
 
 def _latest_version(spark: SparkSession, store: str) -> int:
     v = 0
-    while path_exists(spark, f"{store}/v{v + 1}/_SUCCESS"):
+    while committed_attempt(spark, f"{store}/v{v + 1}"):
         v += 1
     return v
 
@@ -35,11 +36,13 @@ def compact_rows(points: DataFrame) -> DataFrame:
 def merge_into_compact(spark: SparkSession, store: str, points: DataFrame) -> DataFrame:
     """Upsert ``points`` and return the table after the merge."""
     v = _latest_version(spark, store)
-    current = spark.read.schema(SCHEMA).parquet(f"{store}/v{v}") if v else spark.createDataFrame([], SCHEMA)
+    current = spark.read.schema(SCHEMA).parquet(committed_attempt(spark, f"{store}/v{v}")).select(*COLUMNS) if v else spark.createDataFrame([], SCHEMA)
     incoming = points.select(
         F.col("run").cast("string"), F.col("tag").cast("string"), F.col("step").cast("long"),
         F.col("value").cast("double"), F.col("wall_time").cast("timestamp"),
     )
     merged = compact_rows(current.unionByName(incoming))
-    merged.write.mode("errorifexists").partitionBy("run").parquet(f"{store}/v{v + 1}")
-    return spark.read.schema(SCHEMA).parquet(f"{store}/v{v + 1}").select(*COLUMNS)
+    folder = f"{store}/v{v + 1}"
+    keyed = merged.withColumn(RUN_FOLDER, F.concat(F.lit("run-"), F.coalesce("run", F.lit("")))).hint("rebalance", RUN_FOLDER)
+    write_attempt(spark, folder, lambda path: keyed.write.partitionBy(RUN_FOLDER).parquet(path))
+    return spark.read.schema(SCHEMA).parquet(committed_attempt(spark, folder)).select(*COLUMNS)

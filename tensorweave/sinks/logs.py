@@ -1,11 +1,11 @@
 """Append-only log tables (scalar points, images) that survive restarts.
 
-A log is a Parquet folder partitioned by ``run``. Each append carries an
-``append_id`` (given, or a fingerprint of the rows' content) stored in the
-rows themselves, and a marker file ``_appends/<append_id>`` is written once the
-Spark job has committed. Re-running an append whose id is already committed
-writes nothing, so a restart leaves every row in the log exactly once, and
-appends never overwrite earlier rows, whoever wrote them.
+Every append has a folder of its own, named by an ``append_id``: one that the
+caller gives, or a fingerprint of the rows' content. Its rows are written into
+a fresh attempt folder, partitioned by run, and count once the attempt's marker
+exists. A write that stopped half way is therefore never read, a repeated
+append finds the committed one and writes nothing, and appends that run at the
+same time do not touch each other's files.
 """
 
 from __future__ import annotations
@@ -16,35 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tensorweave.sinks.attempts import committed_attempt, subfolders, write_attempt
+
+RUN_FOLDER = "run_folder"
+
 SCALAR_LOG_SCHEMA = T.StructType(
     [
         T.StructField("tag", T.StringType()),
         T.StructField("step", T.LongType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("wall_time", T.TimestampType()),
-        T.StructField("append_id", T.StringType()),
         T.StructField("run", T.StringType()),
     ]
 )
 SCALAR_COLUMNS = ["run", "tag", "step", "value", "wall_time"]
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_path(spark, path)
-    fs.create(p, True).close()
-
-
 def content_fingerprint(df: DataFrame) -> str:
     """Order-free identity of a DataFrame's rows: count and a sum of row hashes."""
     row = df.select(
@@ -56,38 +43,35 @@ def content_fingerprint(df: DataFrame) -> str:
 def source_fingerprint(source: DataFrame, *params) -> str:
     """Identity of a deterministic job's output, known before computing it.
 
-    Made of the files the source plan reads (names only: table files are
-    written once and never changed in place) and the job's parameters. Jobs
-    whose output is a pure function of those use it as their append id, so a
-    restart skips a committed append without first computing the rows to
-    hash them.
+    Made of the content of the job's input and its parameters, so a restart
+    finds a committed append without computing its rows again, while changed
+    input under the same file names is a new append.
     """
-    h = hashlib.sha1()
-    for part in sorted(source.inputFiles()) + [repr(p) for p in params]:
-        h.update(part.encode())
-        h.update(b"\0")
-    return h.hexdigest()[:20]
+    parts = [content_fingerprint(source), *map(repr, params)]
+    return hashlib.sha1("\0".join(parts).encode()).hexdigest()[:20]
 
 
-def append_once(spark: SparkSession, log_path: str, rows: DataFrame, append_id: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+def append_once(spark: SparkSession, log_path: str, rows: DataFrame, append_id: str | None = None) -> DataFrame:
     """Append ``rows`` to the log at ``log_path`` unless this append is committed.
 
     Returns the rows of this append as stored in the log.
     """
     append_id = append_id or content_fingerprint(rows)
-    if schema is None:
-        fields = [f for f in rows.schema.fields if f.name != "run"]
-        schema = T.StructType(fields + [T.StructField("append_id", T.StringType()), T.StructField("run", T.StringType())])
-    marker = f"{log_path}/_appends/{append_id}"
-    if not path_exists(spark, marker):
-        already = False
-        if path_exists(spark, log_path) and path_exists(spark, f"{log_path}/_SUCCESS"):
-            already = spark.read.schema(schema).parquet(log_path).filter(F.col("append_id") == append_id).limit(1).count() > 0
-        if not already:
-            rows.withColumn("append_id", F.lit(append_id)).write.mode("append").partitionBy("run").parquet(log_path)
-        _touch(spark, marker)
-    stored = spark.read.schema(schema).parquet(log_path)
-    return stored.filter(F.col("append_id") == append_id).drop("append_id").select(*rows.columns)
+    folder = f"{log_path}/append={hashlib.sha1(append_id.encode()).hexdigest()[:20]}"
+    if committed_attempt(spark, folder) is None:
+        # the run stays a column too, because a folder name cannot tell an empty run from none
+        keyed = rows.withColumn(RUN_FOLDER, F.concat(F.lit("run-"), F.coalesce("run", F.lit("")))).hint("rebalance", RUN_FOLDER)
+        write_attempt(spark, folder, lambda path: keyed.write.partitionBy(RUN_FOLDER).parquet(path))
+    return spark.read.schema(rows.schema).parquet(committed_attempt(spark, folder)).select(*rows.columns)
+
+
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    """All committed rows of a log."""
+    folders = [f"{log_path}/{name}" for name in subfolders(spark, log_path, "append=")]
+    paths = [path for folder in folders if (path := committed_attempt(spark, folder))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", log_path).parquet(*paths).select(*schema.names)
 
 
 def append_scalars(spark: SparkSession, log_path: str, points: DataFrame, append_id: str | None = None) -> DataFrame:
@@ -96,11 +80,11 @@ def append_scalars(spark: SparkSession, log_path: str, points: DataFrame, append
         F.col("run").cast("string"), F.col("tag").cast("string"), F.col("step").cast("long"),
         F.col("value").cast("double"), F.col("wall_time").cast("timestamp"),
     )
-    return append_once(spark, log_path, rows, append_id, SCALAR_LOG_SCHEMA).select(*SCALAR_COLUMNS)
+    return append_once(spark, log_path, rows, append_id).select(*SCALAR_COLUMNS)
 
 
 def read_scalars(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(SCALAR_LOG_SCHEMA).parquet(log_path).select(*SCALAR_COLUMNS)
+    return read_log(spark, log_path, SCALAR_LOG_SCHEMA).select(*SCALAR_COLUMNS)
 
 
 def scalar_points(run: str, tag: str, step_col: str, value_col: str, df: DataFrame, run_col: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The store is a folder of numbered versions. Version ``n`` holds the token
 counts after ``n`` merges (``counts``) and the ledger of every input batch
-merged so far (``ledger``); a version counts only once both tables and their
-``_SUCCESS`` markers exist. A merge writes version ``n + 1`` beside the old one
+merged so far (``ledger``); a version counts only once both tables are written
+and its commit marker exists. A merge writes version ``n + 1`` beside the old one
 and never rewrites it, so a crash leaves the last good version readable, and a
 batch already in the ledger is refused, which makes re-running a merge a no-op.
 """
@@ -16,34 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensorweave.operators.categorical import token_counts, vocab_from_counts
+from tensorweave.sinks.attempts import committed_attempt, subfolders, write_attempt
 
 COUNTS_SCHEMA = "token string, freq long"
 LEDGER_SCHEMA = "batch_id string, rows long, tokens long"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _versions(spark: SparkSession, store: str) -> list[int]:
-    fs, hpath, jvm = _fs(spark, store)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            v = int(name[1:])
-            if _exists(spark, f"{store}/{name}/counts/_SUCCESS") and _exists(spark, f"{store}/{name}/ledger/_SUCCESS"):
-                out.append(v)
-    return sorted(out)
+    names = subfolders(spark, store, "v")
+    return sorted(int(n[1:]) for n in names if n[1:].isdigit() and committed_attempt(spark, f"{store}/{n}"))
 
 
 def latest_counts(spark: SparkSession, store: str) -> tuple[int, DataFrame, DataFrame]:
@@ -52,7 +33,8 @@ def latest_counts(spark: SparkSession, store: str) -> tuple[int, DataFrame, Data
     if not versions:
         return 0, spark.createDataFrame([], COUNTS_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA)
     v = versions[-1]
-    return v, spark.read.parquet(f"{store}/v{v}/counts"), spark.read.parquet(f"{store}/v{v}/ledger")
+    path = committed_attempt(spark, f"{store}/v{v}")
+    return v, spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/ledger")
 
 
 def _batch_stats(rows: DataFrame, key: str, col: str) -> tuple[str, int, int]:
@@ -88,10 +70,12 @@ def merge_new_rows(
     if ledger.filter(F.col("batch_id") == batch_id).limit(1).count() == 0:
         new_counts = token_counts(rows, col)
         merged = counts.unionByName(new_counts).groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
-        nxt = version + 1
-        merged.write.mode("errorifexists").parquet(f"{store}/v{nxt}/counts")
-        added = spark.createDataFrame([(batch_id, n_rows, n_tokens)], LEDGER_SCHEMA)
-        ledger.unionByName(added).coalesce(1).write.mode("errorifexists").parquet(f"{store}/v{nxt}/ledger")
-        version = nxt
-    counts = spark.read.parquet(f"{store}/v{version}/counts")
+        added = ledger.unionByName(spark.createDataFrame([(batch_id, n_rows, n_tokens)], LEDGER_SCHEMA)).coalesce(1)
+
+        def write(path: str) -> None:
+            merged.write.parquet(f"{path}/counts")
+            added.write.parquet(f"{path}/ledger")
+
+        write_attempt(spark, f"{store}/v{version + 1}", write)
+        _, counts, _ = latest_counts(spark, store)
     return vocab_from_counts(counts)

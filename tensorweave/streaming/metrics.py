@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tensorweave.sinks.attempts import committed_attempt, write_attempt
-from tensorweave.sinks.logs import _hadoop_path
+from tensorweave.sinks.attempts import _hadoop_path, committed_attempt, write_attempt
 
 METRIC_SCHEMA = T.StructType(
     [

@@ -4,6 +4,7 @@ of approximations, round trips and restart behaviour."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tensorweave.functions import kernels
 from tensorweave.operators import images as im
 from tensorweave.plans import categorical, images, logs, losses, models, training
+from tensorweave.plans.logs import scalar_log_append_table
 from tensorweave.session import new_work_dir, read_table
 from tensorweave.sinks.compact import merge_into_compact
 from tensorweave.sinks.logs import append_scalars, read_scalars
@@ -191,6 +193,45 @@ def test_scalar_log_append_is_restart_safe(spark, sf001):
     assert read_scalars(spark, path).count() == points.count() + 5
 
 
+def test_transform_chain_crops_as_the_crop_job_does(spark, sf0001):
+    stages = [("pad", 200, 200), ("crop", 200, 200), ("to_tensor",)]
+    chained = images.transform_chain_table(spark, sf0001, stages).limit(3).collect()
+    single = {r["sample_id"]: r["data"] for r in images.image_random_crop_table(spark, sf0001).collect()}
+    for row in chained:
+        pixels = np.round(np.array(row["values"]).reshape(3, 200, 200) * 255).astype(np.uint8)
+        assert pixels.transpose(1, 2, 0).tobytes() == bytes(single[row["sample_id"]])
+    with pytest.raises(ValueError, match="tensor"):
+        images.transform_chain_table(spark, sf0001, [("resize", 20, 20)])
+
+
+def test_changed_points_under_the_same_file_name_are_appended(spark):
+    folder, log = new_work_dir(spark, "test-tables"), new_work_dir(spark, "test-log")
+    made_up = ["concat('r', id % 3) run", "'loss' tag", "id step", "double(id) value", "timestamp_seconds(id) wall_time"]
+    for rows in (20, 50):
+        table = f"{folder}/metric_points.parquet"
+        spark.range(rows).selectExpr(*made_up).write.mode("overwrite").parquet(table)
+        assert scalar_log_append_table(spark, folder, log).count() == rows
+    assert read_scalars(spark, log).count() == 70
+
+
+def test_half_written_and_parallel_appends(spark):
+    log = new_work_dir(spark, "test-log")
+    points = spark.range(30).selectExpr("if(id < 10, '', 'a') run", "'loss' tag", "id step", "0D value", "timestamp_seconds(id) wall_time")
+    # a write that stopped before its commit
+    points.limit(5).withColumn("run_folder", F.lit("run-a")).write.partitionBy("run_folder").parquet(f"{log}/append=stopped/attempt=x")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: append_scalars(spark, log, points, append_id=f"job-{i % 6}"), range(12)))
+    stored = read_scalars(spark, log)
+    assert stored.count() == 180 and stored.where("run = ''").count() == 60
+
+
+def test_stores_go_on_after_a_stopped_merge(spark):
+    store = new_work_dir(spark, "test-compact")
+    points = spark.range(9).selectExpr("'a' run", "'loss' tag", "id step", "0D value", "timestamp_seconds(id) wall_time")
+    points.write.parquet(f"{store}/v1/attempt=stopped")
+    assert merge_into_compact(spark, store, points).count() == 9
+
+
 def test_compact_table_is_split_and_repeat_invariant(spark, sf001):
     points = read_table(spark, sf001, "metric_points")
     a = new_work_dir(spark, "test-compact")
@@ -503,4 +544,4 @@ def test_attempt_folders_commit_only_finished_writes(spark):
     assert committed_attempt(spark, folder) == path
     assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(5))
     local = folder[len("file:") :] if folder.startswith("file:") else folder
-    assert len([n for n in os.listdir(local) if n.startswith("attempt-")]) == 2  # the failed attempt is left as it was
+    assert len([n for n in os.listdir(local) if n.startswith("attempt=")]) == 2  # the failed attempt is left as it was
