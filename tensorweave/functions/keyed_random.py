@@ -42,14 +42,6 @@ def keyed_normal(seed, purpose: str, *parts) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def keyed_int(seed, purpose: str, low: int | Column, high: int | Column, *parts) -> Column:
-    """Integer uniform in ``low..high`` inclusive."""
-    low_c = low if isinstance(low, Column) else F.lit(low)
-    high_c = high if isinstance(high, Column) else F.lit(high)
-    span = (high_c - low_c + F.lit(1)).cast("double")
-    return (low_c + F.floor(keyed_uniform(seed, purpose, *parts) * span)).cast("long")
-
-
 # Rational approximation of the standard normal quantile function
 # (P. J. Acklam): coefficients of the central region (a over b) and of the
 # tails (c over d), highest power first. Measured against the exact inverse,

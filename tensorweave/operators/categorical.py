@@ -14,7 +14,6 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tensorweave.functions.keyed_random import keyed_uniform
 from tensorweave.operators.joins import lookup_join
@@ -219,8 +218,3 @@ def heavy_hitters(df: DataFrame, share: float = 0.01, col: str = "tokens") -> Da
     threshold = 0.5 * share * (total[0]["est_freq"] or 0 if total else 0)
     est = summed.filter(F.col("token").isNotNull())
     return est.filter(F.col("est_freq") >= F.lit(threshold)).select("token", F.col("est_freq").cast("long"))
-
-
-VOCAB_SCHEMA = T.StructType(
-    [T.StructField("token_id", T.LongType()), T.StructField("token", T.StringType()), T.StructField("freq", T.LongType())]
-)

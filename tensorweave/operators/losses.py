@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensorweave.operators.joins import lookup_join
+from tensorweave.operators.scoring import argmax_first
 
 BATCH_KEY = ["run", "epoch", "split", "batch_id"]
 EPOCH_KEY = ["run", "epoch", "split"]
@@ -112,20 +113,16 @@ def every_nth_step(df: DataFrame, n: int = 100, split: str = "train", loss: str
 
 def holdout_curve(df: DataFrame, loss: str = "loss", test_split: str = "test", train_split: str = "train") -> DataFrame:
     """Holdout loss after each epoch, keyed by epoch and the global step reached."""
-    test = epoch_loss(df.filter(F.col("split") == test_split), loss).drop("split", "batches")
+    test = epoch_loss(df.filter(F.col("split") == test_split), loss).drop("split", "batches").withColumn("is_test", F.lit(True))
     train_batches = (
         df.filter(F.col("split") == train_split).select("run", "epoch", "batch_id").distinct()
         .groupBy("run", "epoch").agg(F.count(F.lit(1)).alias("nb"))
     )
-    tb = train_batches.withColumnRenamed("epoch", "train_epoch")
-    steps = (
-        test.select("run", "epoch")
-        .join(tb, "run", "left")
-        .groupBy("run", "epoch")
-        .agg(F.sum(F.when(F.col("train_epoch") <= F.col("epoch"), F.col("nb")).otherwise(F.lit(0))).alias("step"))
-    )
-    return test.join(steps, ["run", "epoch"], "inner").select(
-        "run", "epoch", F.coalesce(F.col("step"), F.lit(0)).cast("long").alias("step"), "reported_loss", "mean_loss"
+    # one narrow row per epoch and split; a running sum over a run's epochs gives the steps
+    both = test.withColumn("nb", F.lit(0)).unionByName(train_batches, allowMissingColumns=True)
+    so_far = Window.partitionBy("run").orderBy("epoch").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("step", F.sum("nb").over(so_far)).where(F.col("is_test")).select(
+        "run", "epoch", F.col("step").cast("long"), "reported_loss", "mean_loss"
     )
 
 
@@ -169,6 +166,27 @@ def cross_entropy_loss(df: DataFrame, logits: str = "logits", label: str = "labe
     )
 
 
+def class_report(df: DataFrame, by: Sequence[str], logits: str = "logits", label: str = "label", n_classes: int = 10) -> DataFrame:
+    """Support, predictions, hits, precision and recall of every class per group ``by``.
+
+    Rows without ``n_classes`` proper logits or with a label outside the
+    classes are left out. The rows are first counted per (label, prediction),
+    so a class with most of the rows costs no more than another.
+    """
+    usable = df.where(valid_logits(F.col(logits), F.col(label), n_classes) & ~F.exists(logits, F.isnan))
+    pairs = usable.groupBy(*by, F.col(label).alias("__label"), argmax_first(F.col(logits)).alias("__predicted")).agg(F.count("*").alias("__n"))
+    per_class = pairs.withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
+    labelled, predicted = F.col("__label") == F.col("class"), F.col("__predicted") == F.col("class")
+
+    def rows(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("__n")).otherwise(0))
+
+    counts = per_class.groupBy(*by, "class").agg(
+        rows(labelled).alias("support"), rows(predicted).alias("predicted"), rows(labelled & predicted).alias("correct")
+    )
+    return counts.withColumn("precision", F.try_divide("correct", "predicted")).withColumn("recall", F.try_divide("correct", "support"))
+
+
 def _pairwise_mean(df: DataFrame, pred: str, target: str, by: Sequence[str], fn) -> DataFrame:
     p, t = F.col(pred), F.col(target)
     ok = p.isNotNull() & t.isNotNull()
@@ -185,9 +203,3 @@ def l1_loss(df: DataFrame, pred: str = "prediction", target: str = "target", by:
 def mse_loss(df: DataFrame, pred: str = "prediction", target: str = "target", by: Sequence[str] = ()) -> DataFrame:
     """Mean squared difference (no factor 1/2) over the pairs where both sides are present."""
     return _pairwise_mean(df, pred, target, by, lambda d: d * d)
-
-
-def array_pairs(df: DataFrame, pred: str, target: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Element pairs of two array columns, so array losses average over all elements."""
-    z = F.arrays_zip(F.col(pred).alias("p"), F.col(target).alias("t"))
-    return df.select(*keep, F.explode(z).alias("e")).select(*keep, F.col("e.p").alias(pred), F.col("e.t").alias(target))

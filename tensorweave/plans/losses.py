@@ -56,6 +56,11 @@ def cross_entropy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall per model, split and class of the stored class scores."""
+    return L.class_report(read_table(spark, data_dir, "scored_samples"), ["model_id", "split"])
+
+
 def linear_predictions(spark: SparkSession, data_dir: str, model_id: str = LINEAR_MODEL) -> DataFrame:
     model = load_model(read_table(spark, data_dir, "model_params"), model_id)
     weight, bias = model[(0, "weight")], model[(0, "bias")]
@@ -143,6 +148,18 @@ SELECT model_id, split, count(l)::BIGINT AS rows, (count(*) - count(l))::BIGINT
 FROM r GROUP BY ALL
 """
 
+CLASS_REPORT_SQL = """
+WITH r AS (SELECT model_id, split, label, list_position(logits, list_max(logits)) - 1 AS predicted
+           FROM scored_samples
+           WHERE len(logits) = 10 AND list_count(logits) = 10 AND label BETWEEN 0 AND 9
+                 AND len(list_filter(logits, lambda z: isnan(z))) = 0)
+SELECT model_id, split, c::INTEGER AS class, count(*) FILTER (label = c) AS support, count(*) FILTER (predicted = c) AS predicted,
+       count(*) FILTER (label = c AND predicted = c) AS correct,
+       count(*) FILTER (label = c AND predicted = c) / nullif(count(*) FILTER (predicted = c), 0) AS precision,
+       count(*) FILTER (label = c AND predicted = c) / nullif(count(*) FILTER (label = c), 0) AS recall
+FROM r, range(0, 10) k(c) GROUP BY model_id, split, c
+"""
+
 _LINEAR_SQL = """
     WITH w AS (
       SELECT max(CASE WHEN name = 'weight' AND idx = 0 THEN value END) AS w0,

@@ -258,7 +258,7 @@ def test_softmax_training_equals_the_sequential_loop(spark):
     from tensorweave.plans import training
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    img, lab = _table(data_dir, "grey_images"), _table(data_dir, "grey_labels")
+    img, lab = _table(data_dir, "grey_drawings"), _table(data_dir, "grey_drawing_labels")
     rows = img.merge(lab[["shard", "idx", "label"]], on=["shard", "idx"], how="inner")
     train = rows[~rows["shard"].str.contains("t10k")]
     x_all = {i: np.frombuffer(p, dtype=np.uint8).astype(np.float64) / 255.0 for i, p in zip(train["image_id"], train["pixels"])}

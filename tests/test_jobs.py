@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tensorweave.functions import kernels
+from tensorweave.functions.keyed_random import keyed_hash32
 from tensorweave.operators import images as im
 from tensorweave.plans import categorical, images, logs, losses, models, training
 from tensorweave.plans.logs import scalar_log_append_table
@@ -292,7 +293,7 @@ def test_training_resume_logs_each_step_once(spark, sf001):
     rows = training.training_resume_table(spark, sf001, stop_after=1, epochs=2).collect()
     keys = [(r["tag"], r["step"]) for r in rows]
     assert len(keys) == len(set(keys))
-    assert {t for t, _ in keys} == {"loss/test", "loss/test_reported", "loss/train"}
+    assert {t for t, _ in keys} == {"loss/test", "loss/test_reported", "loss/train", "loss/train_reported"}
 
 
 def test_crash_between_log_and_parameters_resumes_without_gaps(spark, sf001, monkeypatch):
@@ -339,17 +340,18 @@ def test_tree_average_over_many_partitions(spark):
     assert loss_sum == sum(range(n_shards))
 
 
-def test_sharded_epoch_is_weighted_mean_of_shard_loops(spark):
-    """Model averaging: each shard runs the plain loop from the same start; the
-    epoch's result is their row-weighted mean."""
+@pytest.mark.parametrize("shards,most_batches,shuffle", [(1, 256, True), (1, 2, True), (4, 256, True), (3, 1, True), (2, 2, False)])
+def test_epoch_equals_loops_over_its_blocks(spark, shards, most_batches, shuffle):
+    """Each round trains its blocks with the plain loop from the same start and
+    goes on from their row-weighted mean; with one shard nothing is averaged.
+    Every batch reports its loss at its own step, however rows are dealt."""
     from tensorweave.operators import local_sgd as ls
 
     rng = np.random.default_rng(9)
     n, d = 70, 6
     x = rng.normal(size=(n, d))
     y = rng.integers(0, 3, n)
-    rows = [(i, x[i].tolist(), int(y[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, "key long, x array<double>, label long")
+    df = spark.createDataFrame([(i, x[i].tolist(), int(y[i])) for i in range(n)], "key long, x array<double>, label long")
 
     def decode(pdf):
         return np.stack(pdf["x"].to_list()), pdf["label"].to_numpy()
@@ -357,22 +359,44 @@ def test_sharded_epoch_is_weighted_mean_of_shard_loops(spark):
     init = {(0, "weight"): rng.normal(0, 0.1, (3, d)), (0, "bias"): np.zeros(3)}
     layout = ls.layout_of(init)
     start = ls.flatten(init, layout)
-    got, losses, mean_loss = ls.train_epoch(df, "key", decode, kernels.softmax_loss_and_grads, start, layout, 0.5, 8, 1, 7, 4, True)
-    assert losses is None
-    dealt = ls.deal_shards(df, "key", 7, 1, 4, True).toPandas()
-    want, total, all_losses = np.zeros_like(start), 0, []
-    for _, g in dealt.groupby("__shard"):
-        g = g.sort_values(["__order", "key"])
-        vec = start.copy()
-        for s in range(0, len(g), 8):
-            xb, yb = decode(g.iloc[s : s + 8])
-            loss, grads = kernels.softmax_loss_and_grads(xb, yb, ls.unflatten(vec, layout))
-            vec = vec - 0.5 * ls.flatten(grads, layout)
-            all_losses.append(loss)
-        want += vec * len(g)
-        total += len(g)
-    np.testing.assert_allclose(got, want / total, rtol=1e-10, atol=1e-12)
-    assert mean_loss == pytest.approx(np.mean(all_losses), rel=1e-10)
+    blocks = ls.store_blocks(df, "key", new_work_dir(spark, "test-blocks"), 8, shards, None if shuffle else ["key"], 7, most_batches)
+    logged = {}
+    got = ls.train_epoch(
+        blocks, "key", decode, kernels.softmax_loss_and_grads, start, layout, 0.5, 1, 7, shards, shuffle,
+        lambda first, losses: logged.update({first + i: v for i, v in enumerate(losses)}),
+    )
+    assert sorted(logged) == list(range(9))
+
+    stored = blocks.table.withColumn("__order", keyed_hash32(7, "shuffle", 1, F.col("key"))).toPandas()
+    assert sorted(stored["key"]) == list(range(n))
+    assert stored.groupby("__block").size().max() <= 8 * most_batches
+    order, vec, losses = ls.block_order(blocks, 7, 1, shuffle), start, []
+    for first in range(0, len(order), shards):
+        ends, sizes = [], []
+        for block in order[first : first + shards]:
+            g = stored[stored["__block"] == block].sort_values(["__order", "key"] if shuffle else ["key"])
+            own = vec.copy()
+            for s in range(0, len(g), 8):
+                loss, grads = kernels.softmax_loss_and_grads(*decode(g.iloc[s : s + 8]), ls.unflatten(own, layout))
+                own = own - 0.5 * ls.flatten(grads, layout)
+                losses.append(loss)
+            ends.append(own)
+            sizes.append(len(g))
+        vec = np.average(ends, axis=0, weights=sizes)
+    np.testing.assert_allclose(got, vec, rtol=1e-10, atol=1e-12)
+    np.testing.assert_allclose([logged[i] for i in range(9)], losses, rtol=1e-10)
+
+
+def test_log_layout_does_not_depend_on_blocks_or_shards(spark, sf0001, monkeypatch):
+    from tensorweave.operators import local_sgd as ls
+
+    steps = []
+    for shards, most in ((1, ls.BLOCK_BATCHES), (1, 2), (4, 3)):
+        monkeypatch.setattr(ls.store_blocks, "__defaults__", (*ls.store_blocks.__defaults__[:-1], most))
+        work = new_work_dir(spark, "test-layout")
+        training.softmax_training_job(spark, sf0001, epochs=2, work=work, shards=shards)
+        steps.append(sorted((r["tag"], r["step"]) for r in read_scalars(spark, f"{work}/scalars").collect()))
+    assert steps[0] == steps[1] == steps[2]
 
 
 def test_normal_quantile_matches_the_exact_inverse(spark):

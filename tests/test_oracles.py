@@ -31,6 +31,7 @@ CASES = [
     (losses.every_nth_step_table, losses.EVERY_NTH_STEP_SQL),
     (losses.holdout_curve_table, losses.HOLDOUT_CURVE_SQL),
     (losses.cross_entropy_table, losses.CROSS_ENTROPY_SQL),
+    (losses.class_report_table, losses.CLASS_REPORT_SQL),
     (losses.linear_score_table, losses.LINEAR_SCORE_SQL),
     (losses.l1_loss_table, losses.L1_LOSS_SQL),
     (losses.mse_loss_table, losses.MSE_LOSS_SQL),
