@@ -1,7 +1,8 @@
 """Fitting a factorization machine to sparse vectors.
 
 The score is linear in the bias and the linear weights, so those are solved
-exactly by least squares; the factors follow the gradient. Every pass over the
+exactly by least squares; the factors follow the gradient, each scaled by its
+own recent size (Adam, Kingma and Ba 2015). Every pass over the
 vectors is one Spark job that returns sums whose size depends on the number of
 features, not of rows: (features + 1)^2 values once, then a few per feature.
 """
@@ -59,7 +60,7 @@ def _means(vectors: DataFrame, features: int, sums) -> tuple[np.ndarray, float]:
     return mean, loss / n
 
 
-def fm_fit(vectors: DataFrame, features: int, factors: int, passes: int = 10, rate: float = 0.01, seed: int = 42):
+def fm_fit(vectors: DataFrame, features: int, factors: int, passes: int = 20, rate: float = 0.01, seed: int = 42):
     """(bias, linear, factors, loss of each pass) minimizing the mean squared error.
 
     ``vectors`` has the columns of :func:`sparse_vectors` and a ``target``. A
@@ -69,10 +70,11 @@ def fm_fit(vectors: DataFrame, features: int, factors: int, passes: int = 10, ra
     gram = _means(vectors, features, lambda z, y: ((z.T @ z).ravel(), 0.0))[0].reshape(features + 1, features + 1)
     gram = gram + RIDGE * np.eye(features + 1)
     linear = np.zeros(features + 1)
-    v = np.random.default_rng(seed).normal(0.0, 0.01, (features, factors))
+    v = np.random.default_rng(seed).normal(0.0, 0.02, (features, factors))
+    slope, square = np.zeros_like(v), np.zeros_like(v)
     losses = []
 
-    for _ in range(passes + 1):
+    for step in range(passes + 1):
 
         def sums(z, y, linear=linear, v=v):
             x = z[:, 1:]
@@ -80,14 +82,17 @@ def fm_fit(vectors: DataFrame, features: int, factors: int, passes: int = 10, ra
             pair = 0.5 * (s * s - (x * x) @ (v * v)).sum(axis=1)
             left = y - pair
             error = z @ linear - left
-            slope = x.T @ (error[:, None] * s) - (error @ (x * x))[:, None] * v
-            return np.concatenate([z.T @ left, slope.ravel()]), float(error @ error)
+            by_factor = x.T @ (error[:, None] * s) - (error @ (x * x))[:, None] * v
+            return np.concatenate([z.T @ left, by_factor.ravel()]), float(error @ error)
 
         mean, loss = _means(vectors, features, sums)
         losses.append(loss)
-        if len(losses) <= passes:
-            linear = np.linalg.solve(gram, mean[: features + 1])
-            # the first pass only solves the linear part: before it, the slope would follow the missing weights
-            if len(losses) > 1:
-                v = v - rate * mean[features + 1 :].reshape(features, factors)
+        if step == passes:
+            break
+        linear = np.linalg.solve(gram, mean[: features + 1])
+        # the first pass only solves the linear part: before it, the slope would follow the missing weights
+        if step:
+            new = mean[features + 1 :].reshape(features, factors)
+            slope, square = 0.9 * slope + 0.1 * new, 0.99 * square + 0.01 * new * new
+            v = v - rate * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return float(linear[0]), linear[1:], v, losses

@@ -67,7 +67,7 @@ def _write_params(spark: SparkSession, tensors: dict[str, np.ndarray], out_dir:
     return spark.read.schema("name string, idx long, value double").parquet(f"{out_dir}/params")
 
 
-def fm_training_job(spark: SparkSession, data_dir: str, passes: int = 10, out_dir: str | None = None) -> DataFrame:
+def fm_training_job(spark: SparkSession, data_dir: str, passes: int = 20, out_dir: str | None = None) -> DataFrame:
     """Fit a factorization machine to the sparse vectors; write its parameters, log each pass's loss.
 
     The vectors carry no target of their own: the supplied model's score of

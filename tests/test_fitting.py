@@ -72,7 +72,7 @@ def test_factorization_machine_explains_its_targets(spark):
     targets = spark.createDataFrame([(k, float(t)) for k, t in enumerate([*y, 1.0])], "row_id long, target double")
     joined = vectors.join(targets, "row_id")
     assert joined.count() == len({row for row, *_ in entries})
-    bias, linear, factors, losses = fm_fit(joined, d, 2, passes=15, rate=0.1)
+    bias, linear, factors, losses = fm_fit(joined, d, 2, passes=20, rate=0.05)
     s = x @ factors
     got = bias + x @ linear + 0.5 * (s * s - (x * x) @ (factors * factors)).sum(axis=1)
     assert np.mean((got - y) ** 2) <= 0.1 * y.var()
@@ -83,7 +83,7 @@ def test_fitted_machine_on_the_sparse_table(spark, sf001):
     work = new_work_dir(spark, "test-fm")
     assert fitting.fm_training_job(spark, sf001, out_dir=work).count() == 5001
     losses = {r["step"]: r["value"] for r in read_scalars(spark, f"{work}/scalars").collect()}
-    assert sorted(losses) == list(range(11)) and losses[10] < 0.1 * losses[0]
+    assert sorted(losses) == list(range(21)) and losses[20] < 0.1 * losses[0]
 
 
 def test_holdout_curve_of_saved_checkpoints(spark, sf001):
