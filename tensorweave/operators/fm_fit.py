@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensorweave.operators.local_sgd import tree_average
+from tensorweave.session import materialize
 
 SUMS = "rows long, vec binary, loss_sum double, loss_n long"
 RIDGE = 1e-6
@@ -67,6 +68,7 @@ def fm_fit(vectors: DataFrame, features: int, factors: int, passes: int = 20, ra
     pass's loss is that of the parameters it starts from; the last entry is the
     loss of the returned ones.
     """
+    vectors = materialize(vectors.select("features", "x", "target"))  # read once per pass
     gram = _means(vectors, features, lambda z, y: ((z.T @ z).ravel(), 0.0))[0].reshape(features + 1, features + 1)
     gram = gram + RIDGE * np.eye(features + 1)
     linear = np.zeros(features + 1)

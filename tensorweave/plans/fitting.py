@@ -77,8 +77,8 @@ def fm_training_job(spark: SparkSession, data_dir: str, passes: int = 20, out_di
     teacher = load_model(read_table(spark, data_dir, "model_params"), "fm-a")
     table = fm_model_table(spark, teacher[(0, "linear")], teacher[(0, "factor")].reshape(-1, FM_FACTORS))
     targets = fm_score_sparse(entries, table, float(teacher[(0, "bias")][0]), FM_FACTORS).select("row_id", F.col("score").alias("target"))
-    vectors = materialize(sparse_vectors(entries, FM_FEATURES).join(targets, "row_id"))
-    bias, linear, factors, losses = fm_fit(vectors.select("features", "x", "target"), FM_FEATURES, FM_FACTORS, passes)
+    vectors = sparse_vectors(entries, FM_FEATURES).join(targets, "row_id")
+    bias, linear, factors, losses = fm_fit(vectors, FM_FEATURES, FM_FACTORS, passes)
     out_dir = out_dir or new_work_dir(spark, "fm-fit")
     points = [("fm", "loss/train", step, float(loss)) for step, loss in enumerate(losses)]
     _log(spark, f"{out_dir}/scalars", spark.createDataFrame(points, "run string, tag string, step long, value double"))
