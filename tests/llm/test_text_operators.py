@@ -171,6 +171,16 @@ def test_license_notices(spark, sf001):
     assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(-1, 1, "mit"), (-2, 0, "reserved")}
 
 
+def test_wrapped_license_notices(spark, sf001):
+    plain = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("not rlike(lower(text), 'licen|reserved')")
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation"
+    own = [(-1, f"A program\n\n{mit}\n"), (-2, f"/*\n{bsd}\n */"), (-3, f"# A tool for plain files\n{gpl}"), (-4, "First words.\nReleased under the MIT License.\nLast words.")]
+    found = licenses.license_notices(plain.union(spark.createDataFrame(own, "doc_id long, text string"))).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(-4, 1, "mit"), (-3, 1, "gpl"), (-2, 1, "bsd"), (-1, 2, "mit")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
