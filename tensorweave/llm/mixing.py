@@ -12,13 +12,12 @@ share of tokens equal to its weight.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tensorweave.llm.tables import keep
-from tensorweave.operators.joins import lookup_join
 from tensorweave.session import read_table
 
 MOST_PASSES = 2.0
@@ -26,6 +25,8 @@ BLOCK_TOKENS = 1_000_000
 SEED = 5
 # Parts of a permutation whose tokens are summed before a running total is taken within each.
 PARTS = 4_096
+# Two hashes of a whole row, by which the schedule finds its text.
+KEY = ["__key", "__check"]
 
 
 def bisect_exponent(holds: Callable[[float], bool], steps: int = 40) -> float:
@@ -78,16 +79,17 @@ def source_weights(sized: DataFrame, passes: float = MOST_PASSES, entropy: float
     return sources.select("source", F.col("tokens").alias("source_tokens"), (power / total).alias("weight"), (power * top).alias("budget"))
 
 
-def mix_schedule(docs: DataFrame, passes: float = MOST_PASSES, entropy: float | None = None, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def mix_schedule(docs: DataFrame, passes: float = MOST_PASSES, entropy: float | None = None, block_tokens: int = BLOCK_TOKENS, key: Sequence[str] = ()) -> DataFrame:
     """One row for each time a document is read: source, turn, block and place in the block.
 
     Tokens are words between white space; a text without any counts as one.
     ``turn`` numbers a source's permutations from 0, and turn 0 holds every
     document. A null source counts as the empty name. Repeated rows are read as
-    often as they occur. Needs doc_id, source and text; others are ignored.
+    often as they occur. Needs doc_id, source and text; of the others, those in
+    ``key`` are kept.
     """
     tokens = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
-    sized = keep(docs.select("doc_id", _source().alias("source"), tokens.alias("tokens")), "document-tokens")
+    sized = keep(docs.select("doc_id", _source().alias("source"), tokens.alias("tokens"), *key), "document-tokens")
     plan = keep(source_weights(sized, passes, entropy), "source-plan")
     turns = F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("source_tokens") - 1e-9).cast("int") - 1)
     reads = sized.join(plan, "source").withColumn("turn", F.explode(turns)).withColumn("draw", _draw(F.col("turn")))
@@ -100,21 +102,23 @@ def mix_schedule(docs: DataFrame, passes: float = MOST_PASSES, entropy: float |
     start = F.col("earlier") + F.col("upto")
     reads = reads.where((F.col("turn") == 0) | (start < F.col("budget"))).withColumn("block", F.floor(start / (F.col("weight") * block_tokens)))
     place = F.row_number().over(Window.partitionBy("block").orderBy("draw", "doc_id")) - 1
-    return reads.select("doc_id", "source", "tokens", "turn", "draw", "block", place.alias("place"))
+    return reads.select("doc_id", "source", "tokens", "turn", "draw", "block", place.alias("place"), *key)
 
 
-def mix_documents(docs: DataFrame, passes: float = MOST_PASSES) -> DataFrame:
-    """``docs`` with every row repeated as often as its source's weight asks, columns unchanged.
+def mix_documents(docs: DataFrame, passes: float = MOST_PASSES, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``docs`` in training order, every row as often as its source's weight asks.
 
-    Only the last draw of each source that fits its budget is joined to the
-    documents, so no text is shuffled.
+    Adds ``mix_block``, the block in which a row is read. Each block lies whole
+    in one partition, in the order of its places.
     """
-    schedule = keep(mix_schedule(docs, passes), "mix-schedule")
-    last = schedule.groupBy("source").agg(F.max(F.struct("turn", "draw")).alias("last"))
-    last = keep(last.select(F.col("source").alias("__source"), F.col("last.turn").alias("__turn"), F.col("last.draw").alias("__draw")), "last-draws")
-    times = F.col("__turn") + (_draw(F.col("__turn")) <= F.col("__draw")).cast("int")
-    joined = lookup_join(docs.withColumn("__source", _source()), last, ["__source"], "inner", salt_by=["doc_id"])
-    return joined.withColumn("__times", F.explode(F.array_repeat(F.lit(0), times))).select(*[f"`{c}`" for c in docs.columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    values = [*columns, *map(F.isnull, columns)]
+    keyed = docs.withColumns({"__key": F.xxhash64(*values), "__check": F.xxhash64(F.lit(SEED), *values)})
+    reads = mix_schedule(keyed, passes, block_tokens=block_tokens, key=KEY)
+    schedule = keep(reads.select(*KEY, F.col("block").alias("mix_block"), F.col("place").alias("__place")), "mix-schedule")
+    # equal rows become one, and the schedule has a row for each time that one of them is read
+    mixed = keyed.dropDuplicates(KEY).join(schedule, KEY)
+    return mixed.repartitionByRange("mix_block").sortWithinPartitions("mix_block", "__place").select(*columns, "mix_block")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,20 +81,26 @@ def _pack(keys: list, ids: list[np.ndarray], counts: list[np.ndarray], room: int
         )
 
 
-def pack_documents(docs: DataFrame, path: str, room: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, room: int = SEQUENCE_TOKENS, end_id: int = 0, block: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``room`` tokens.
 
     Every document is followed by ``end_id``, so a null or empty text is one
     token. Only documents longer than a sequence are cut. One row per piece:
     its ids as little-endian unsigned 32-bit integers, its sequence and its
     place there. Needs ``doc_id`` and ``text``; other columns are ignored, and
-    repeated rows are packed as often as they occur.
+    repeated rows are packed as often as they occur. ``block`` names a column
+    by which the rows lie together: no sequence then holds documents of two blocks.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 40
-        keys, ids, counts, held = [], [], [], 0
-        for batch in batches:
+        keys, ids, counts, held, last = [], [], [], 0, None
+        for batch in (part for whole in batches for _, part in whole.groupby("block", sort=False, dropna=False)):
+            if held and batch["block"].iloc[0] != last:
+                yield from _pack(keys, ids, counts, room, first)
+                first += held
+                keys, ids, counts, held = [], [], [], 0
+            last = batch["block"].iloc[0]
             texts = batch["text"].tolist()
             flat, n = encoder(path).encode(texts)
             ended = np.full(len(flat) + len(n), end_id, np.int32)
@@ -110,8 +116,9 @@ def pack_documents(docs: DataFrame, path: str, room: int = SEQUENCE_TOKENS, end_
         if held:
             yield from _pack(keys, ids, counts, room, first)
 
+    number = F.col(block).cast("long") if block else F.lit(0).cast("long")
     # ids as text, because pandas would turn a column with nulls into doubles
-    return docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text").mapInPandas(pack, PACKED)
+    return docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text", number.alias("block")).mapInPandas(pack, PACKED)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,6 +154,23 @@ def test_mix_reads_all_and_keeps_the_limit(spark):
     assert -(share * np.log(share)).sum() == pytest.approx(1.0, abs=1e-6)
 
 
+def test_mixed_documents_are_packed_by_their_blocks(spark):
+    rows = [(i, f"w{i} " * 10, "big" if i < 800 else "small") for i in range(1000)] + [(None, "no id", None), (None, "other", None), (5, "twice", "big"), (5, "twice", "big")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = mixing.mix_schedule(table, block_tokens=1_000).where("doc_id != 5").toPandas().sort_values(["block", "place"])
+    mixed = mixing.mix_documents(table, block_tokens=1_000)
+    got = mixed.withColumn("part", F.spark_partition_id()).toPandas()
+    assert (got.groupby("mix_block").part.nunique() == 1).all() and got.mix_block.is_monotonic_increasing
+    assert got[got.doc_id.notna() & (got.doc_id != 5)].doc_id.astype(int).tolist() == want.doc_id.astype(int).tolist()
+    assert (got.text == "twice").sum() == 2 and {"no id", "other"} <= set(got.text)
+    ship_package(spark)
+    packed = packing.pack_documents(mixed, tokenizer_path("word_bpe_49k.json"), block="mix_block").toPandas()
+    blocks = got.groupby("doc_id").mix_block.agg(set)
+    for _, ids in packed[packed.doc_id.notna()].groupby("sequence_id").doc_id:
+        assert set.intersection(*(blocks[i] for i in ids))
+    assert len(packed) == len(got)
+
+
 def test_toxicity_and_quality_tell_held_out_texts(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     score = toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels), spark)
