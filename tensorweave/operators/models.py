@@ -85,10 +85,15 @@ def softmax_scores(df: DataFrame, pixels: str, label: str, weight: np.ndarray, b
 
 
 def map_samples(df: DataFrame, col: str, fn: Callable, return_type, out: str | None = None) -> DataFrame:
-    """Apply a per-sample user function to one column; every other column passes through."""
+    """Apply a per-sample user function to one column; every other column passes through.
+
+    The function gets a struct as a named tuple of its fields.
+    """
 
     @F.pandas_udf(return_type)
     def apply(values: pd.Series) -> pd.Series:
+        if isinstance(values, pd.DataFrame):
+            return pd.Series([fn(row) for row in values.itertuples(index=False)], dtype=object)
         return values.map(fn)
 
     return df.withColumn(out or col, apply(F.col(col)))

@@ -154,6 +154,12 @@ def folder_image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tn.image_to_tensor(samples, "sample_id", channels=None)
 
 
+def grey_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grey images as one-channel tensors in [0, 1], keyed by image_id."""
+    images = read_table(spark, data_dir, "grey_images").withColumn("channels", F.lit(1))
+    return tn.image_to_tensor(images, "image_id", "rows", "cols", data="pixels")
+
+
 def channel_normalize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour tensors normalized with mean 0.5 and std 0.5 per channel."""
     return tn.channel_normalize(colour_tensors(spark, data_dir), [0.5] * 3, [0.5] * 3)
@@ -164,6 +170,11 @@ def tensor_flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tn.tensor_flatten(colour_tensors(spark, data_dir))
 
 
+def tensor_flatten_grey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grey images as feature vectors of one value per pixel."""
+    return tn.tensor_flatten(grey_tensors(spark, data_dir))
+
+
 def tensor_regroup_table(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Colour tensors regrouped into k-channel parts."""
     return tn.tensor_regroup(colour_tensors(spark, data_dir), k)
@@ -263,6 +274,13 @@ def image_log_table(spark: SparkSession, data_dir: str, log_path: str | None = N
     return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows, append_id)
 
 
+def image_log_grey_table(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Grey images appended to an image log as RGB pictures of three equal channels."""
+    rows = tensors_to_log_rows(grey_tensors(spark, data_dir), IMAGE_LOG_RUN, "grey")
+    append_id = source_fingerprint(read_table(spark, data_dir, "grey_images"), "image_log", IMAGE_LOG_RUN, "grey")
+    return append_once(spark, log_path or new_work_dir(spark, "image-log"), rows, append_id)
+
+
 def image_grid_log_table(spark: SparkSession, data_dir: str, batch_size: int = 64, log_path: str | None = None) -> DataFrame:
     """Each batch of 64 valid colour records as one contact sheet, eight tiles wide."""
     records = read_table(spark, data_dir, "colour_records")

@@ -12,7 +12,7 @@ from tensorweave.functions import kernels
 from tensorweave.operators import models as mdl
 from tensorweave.operators.params import load_model, param_init, reinit_like
 from tensorweave.operators.tensors import planar_to_tensor
-from tensorweave.plans.images import colour_samples, grey_samples
+from tensorweave.plans.images import colour_samples, grey_samples, valid_folder_images
 from tensorweave.session import read_table
 
 CNN_MODEL = "cnn-a"
@@ -155,6 +155,17 @@ def map_samples_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.map_samples(records, "pixels", _mirror_planes, T.BinaryType())
 
 
+def _mirror_image(image) -> bytes:
+    """Left-right mirror of an RGB image with its height, width and data."""
+    return np.frombuffer(image.data, dtype=np.uint8).reshape(image.height, image.width, 3)[:, ::-1].tobytes()
+
+
+def map_samples_folder_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same mirror on all valid folder images, whatever their size; labels pass through unchanged."""
+    images = valid_folder_images(spark, data_dir).select("sample_id", "label", "height", "width", F.struct("height", "width", "data").alias("image"))
+    return mdl.map_samples(images, "image", _mirror_image, T.BinaryType(), "data").drop("image")
+
+
 def custom_model_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied CNN applied as a user batch function through predict_batch_udf."""
     layers = _cnn(spark, data_dir)

@@ -159,6 +159,30 @@ def test_image_log_bytes_are_clipped_floors(spark, sf001):
         assert bytes(r["data"]) == want
 
 
+def test_grey_images_as_features_and_in_the_log(spark, sf001):
+    grey = _table(sf001, "grey_images").set_index("image_id")
+    features = {r["sample_id"]: r["features"] for r in images.tensor_flatten_grey_table(spark, sf001).collect()}
+    logged = {r["sample_id"]: r for r in images.image_log_grey_table(spark, sf001).collect()}
+    assert set(features) == set(logged) == set(grey.index)
+    for key, image in grey.iterrows():
+        px = np.frombuffer(image["pixels"], dtype=np.uint8)
+        np.testing.assert_allclose(features[key], px / 255.0, atol=1e-12)
+        assert (logged[key]["height"], logged[key]["width"]) == (image["rows"], image["cols"])
+        assert bytes(logged[key]["data"]) == np.repeat(np.floor(255.0 * (px / 255.0)).astype(np.uint8), 3).tobytes()
+
+
+def test_folder_images_as_tensors_and_mirrored(spark, sf001):
+    samples = {r["sample_id"]: r for r in images.valid_folder_images(spark, sf001).collect()}
+    tensors = {r["sample_id"]: r for r in images.folder_image_tensors(spark, sf001).collect()}
+    mirrored = {r["sample_id"]: r for r in models.map_samples_folder_table(spark, sf001).collect()}
+    assert samples and set(tensors) == set(mirrored) == set(samples)
+    for key, s in samples.items():
+        hwc = np.frombuffer(bytes(s["data"]), dtype=np.uint8).reshape(s["height"], s["width"], 3)
+        assert list(tensors[key]["shape"]) == [3, s["height"], s["width"]]
+        np.testing.assert_allclose(tensors[key]["values"], hwc.transpose(2, 0, 1).ravel() / 255.0, atol=1e-12)
+        assert mirrored[key]["label"] == s["label"] and bytes(mirrored[key]["data"]) == hwc[:, ::-1].tobytes()
+
+
 def test_grid_sheets_place_tiles_by_position(spark, sf001):
     rec = _valid_colour(sf001)
     sheets = {r["step"]: r for r in images.image_grid_log_table(spark, sf001).collect()}
