@@ -69,10 +69,11 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> Dat
     ``vectors`` has ``id`` and ``vector`` (array of whole numbers); ``is_query``
     is a condition on them. A query's own id is no candidate. Rows whose vector
     is null or empty or holds nulls take no part; components that a shorter
-    vector lacks count as 0. Returns query_id, rank (from 1), vec_id, score.
+    vector lacks count as 0. Rows repeated with the same id and vector count
+    once, as queries and as candidates. Returns query_id, rank (from 1), vec_id, score.
     """
     data = vectors.where(F.size("vector") > 0).where(~F.exists("vector", lambda x: x.isNull()))
-    data = keep(data.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("asks")), "knn-vectors")
+    data = keep(data.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("asks")).distinct(), "knn-vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     width, longest, asking = data.agg(F.max(F.size("vector")), F.sqrt(F.max(square)), F.count_if("asks")).first()
     if not asking:

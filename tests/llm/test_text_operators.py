@@ -139,6 +139,8 @@ def test_vector_searches_equal_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(300), -score)) if i != q][:5]
         want += [(q, n + 1, i, score[i]) for n, i in enumerate(best)]
     assert sorted(map(tuple, found)) == sorted(want)
+    repeated = ints.union(ints.where("id % 50 < 20"))
+    assert sorted(map(tuple, knn_join.top_inner_products(repeated, F.col("id") % 50 == 0, k=5).collect())) == sorted(want)
 
 
 def test_mix_reads_all_and_keeps_the_limit(spark):
