@@ -52,7 +52,7 @@ class ChatTemplate(NamedTuple):
         starts = {s[0] for s in strings}
         if any(starts & set(s[1:]) or t.startswith(s) for s in strings for t in strings if t is not s):
             raise ValueError("a control string may not begin another one or hold its first character")
-        found = [rf"(?<={re.escape(s[0])})%s(?={re.escape(s[1:])})" for s in strings]
+        found = [rf"{re.escape(s[0])}%s(?={re.escape(s[1:])})" for s in strings]
         return re.compile("|".join(f % r"\\*" for f in found)), re.compile("|".join(f % r"\\+" for f in found))
 
 
@@ -85,7 +85,7 @@ class ChatFormat:
         return self.plain.sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return self.escaped.sub(lambda m: m[0][1:], text)
+        return self.escaped.sub(lambda m: m[0][:-1], text)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """Text and loss flag of each segment of a turn."""
