@@ -1,10 +1,9 @@
 """A compact metric table: one value per (run, tag, step), the latest written.
 
-Each merge writes a new numbered version (never rewriting the one it reads),
-so a crash leaves the previous version intact. The row kept per key is the
-greatest (wall_time, value) with NaN above every number, which is
-associative and idempotent: merging the same points again, or in any split
-into batches, gives the same table.
+The row kept per key is the greatest (wall_time, value) with NaN above every
+number. That rule gives the same table in whatever order and split points are
+merged, so merges may run at the same time, and merging the same points again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -12,20 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensorweave.sinks.attempts import committed_attempt, write_attempt
-from tensorweave.sinks.logs import RUN_FOLDER
+from tensorweave.sinks.batches import BatchStore, Table
+from tensorweave.sinks.logs import content_fingerprint
 
 COLUMNS = ["run", "tag", "step", "value", "wall_time"]
 SCHEMA = "run string, tag string, step long, value double, wall_time timestamp"
 
 
-def _latest_version(spark: SparkSession, store: str) -> int:
-    v = 0
-    while committed_attempt(spark, f"{store}/v{v + 1}"):
-        v += 1
-    return v
-
-
 def compact_rows(points: DataFrame) -> DataFrame:
     best = F.max(F.struct("wall_time", "value"))
     return points.groupBy("run", "tag", "step").agg(best.alias("b")).select(
@@ -33,16 +25,16 @@ def compact_rows(points: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_compact(spark: SparkSession, store: str, points: DataFrame) -> DataFrame:
+def compact_store(spark: SparkSession, folder: str) -> BatchStore:
+    return BatchStore(spark, folder, {"points": Table(SCHEMA, compact_rows, folders="run")})
+
+
+def merge_into_compact(spark: SparkSession, folder: str, points: DataFrame) -> DataFrame:
     """Upsert ``points`` and return the table after the merge."""
-    v = _latest_version(spark, store)
-    current = spark.read.schema(SCHEMA).parquet(committed_attempt(spark, f"{store}/v{v}")).select(*COLUMNS) if v else spark.createDataFrame([], SCHEMA)
     incoming = points.select(
         F.col("run").cast("string"), F.col("tag").cast("string"), F.col("step").cast("long"),
         F.col("value").cast("double"), F.col("wall_time").cast("timestamp"),
     )
-    merged = compact_rows(current.unionByName(incoming))
-    folder = f"{store}/v{v + 1}"
-    keyed = merged.withColumn(RUN_FOLDER, F.concat(F.lit("run-"), F.coalesce("run", F.lit("")))).hint("rebalance", RUN_FOLDER)
-    write_attempt(spark, folder, lambda path: keyed.write.partitionBy(RUN_FOLDER).parquet(path))
-    return spark.read.schema(SCHEMA).parquet(committed_attempt(spark, folder)).select(*COLUMNS)
+    store = compact_store(spark, folder)
+    store.add(content_fingerprint(incoming), {"points": compact_rows(incoming)})
+    return store.read("points")

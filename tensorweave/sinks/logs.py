@@ -1,11 +1,11 @@
 """Append-only log tables (scalar points, images) that survive restarts.
 
-Every append has a folder of its own, named by an ``append_id``: one that the
-caller gives, or a fingerprint of the rows' content. Its rows are written into
-a fresh attempt folder, partitioned by run, and count once the attempt's marker
-exists. A write that stopped half way is therefore never read, a repeated
-append finds the committed one and writes nothing, and appends that run at the
-same time do not touch each other's files.
+Every append is a batch of its own (:mod:`tensorweave.sinks.batches`), named by
+an ``append_id``: one that the caller gives, or a fingerprint of the rows'
+content. A write that stopped half way is therefore never read, a repeated
+append writes nothing, and appends that run at the same time do not touch each
+other's files. Two appends of equal rows that both should count need ids of
+their own.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tensorweave.sinks.attempts import committed_attempt, subfolders, write_attempt
-
-RUN_FOLDER = "run_folder"
+from tensorweave.sinks.batches import BatchStore, Table
 
 SCALAR_LOG_SCHEMA = T.StructType(
     [
@@ -51,27 +49,24 @@ def source_fingerprint(source: DataFrame, *params) -> str:
     return hashlib.sha1("\0".join(parts).encode()).hexdigest()[:20]
 
 
+def _log(spark: SparkSession, log_path: str, schema: T.StructType) -> BatchStore:
+    return BatchStore(spark, log_path, {"rows": Table(schema, folders="run")})
+
+
 def append_once(spark: SparkSession, log_path: str, rows: DataFrame, append_id: str | None = None) -> DataFrame:
     """Append ``rows`` to the log at ``log_path`` unless this append is committed.
 
     Returns the rows of this append as stored in the log.
     """
     append_id = append_id or content_fingerprint(rows)
-    folder = f"{log_path}/append={hashlib.sha1(append_id.encode()).hexdigest()[:20]}"
-    if committed_attempt(spark, folder) is None:
-        # the run stays a column too, because a folder name cannot tell an empty run from none
-        keyed = rows.withColumn(RUN_FOLDER, F.concat(F.lit("run-"), F.coalesce("run", F.lit("")))).hint("rebalance", RUN_FOLDER)
-        write_attempt(spark, folder, lambda path: keyed.write.partitionBy(RUN_FOLDER).parquet(path))
-    return spark.read.schema(rows.schema).parquet(committed_attempt(spark, folder)).select(*rows.columns)
+    log = _log(spark, log_path, rows.schema)
+    log.add(append_id, {"rows": rows})
+    return log.read_batch("rows", append_id)
 
 
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """All committed rows of a log."""
-    folders = [f"{log_path}/{name}" for name in subfolders(spark, log_path, "append=")]
-    paths = [path for folder in folders if (path := committed_attempt(spark, folder))]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", log_path).parquet(*paths).select(*schema.names)
+    return _log(spark, log_path, schema).read("rows")
 
 
 def append_scalars(spark: SparkSession, log_path: str, points: DataFrame, append_id: str | None = None) -> DataFrame:

@@ -1,11 +1,8 @@
 """A stored vocabulary that grows by merging counts of newly arrived rows.
 
-The store is a folder of numbered versions. Version ``n`` holds the token
-counts after ``n`` merges (``counts``) and the ledger of every input batch
-merged so far (``ledger``); a version counts only once both tables are written
-and its commit marker exists. A merge writes version ``n + 1`` beside the old one
-and never rewrites it, so a crash leaves the last good version readable, and a
-batch already in the ledger is refused, which makes re-running a merge a no-op.
+The store keeps token counts and a ledger of every input batch. A batch that the
+ledger holds is refused, so repeating a merge changes nothing, and merges may run
+at the same time.
 """
 
 from __future__ import annotations
@@ -16,25 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensorweave.operators.categorical import token_counts, vocab_from_counts
-from tensorweave.sinks.attempts import committed_attempt, subfolders, write_attempt
+from tensorweave.sinks.batches import BatchStore, Table
 
-COUNTS_SCHEMA = "token string, freq long"
-LEDGER_SCHEMA = "batch_id string, rows long, tokens long"
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    names = subfolders(spark, store, "v")
-    return sorted(int(n[1:]) for n in names if n[1:].isdigit() and committed_attempt(spark, f"{store}/{n}"))
 
+TABLES = {"counts": Table("token string, freq long", _add_counts), "ledger": Table("batch_id string, rows long, tokens long")}
 
-def latest_counts(spark: SparkSession, store: str) -> tuple[int, DataFrame, DataFrame]:
-    """(version, counts, ledger) of the newest complete version; empty at version 0."""
-    versions = _versions(spark, store)
-    if not versions:
-        return 0, spark.createDataFrame([], COUNTS_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA)
-    v = versions[-1]
-    path = committed_attempt(spark, f"{store}/v{v}")
-    return v, spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/ledger")
+
+def vocab_store(spark: SparkSession, folder: str) -> BatchStore:
+    return BatchStore(spark, folder, TABLES)
 
 
 def _batch_stats(rows: DataFrame, key: str, col: str) -> tuple[str, int, int]:
@@ -50,32 +40,19 @@ def _batch_stats(rows: DataFrame, key: str, col: str) -> tuple[str, int, int]:
     return hashlib.sha1(f"{stats['n']}:{stats['h']}".encode()).hexdigest(), int(stats["n"]), int(stats["tokens"] or 0)
 
 
-def batch_fingerprint(rows: DataFrame, key: str = "sample_id", col: str = "tokens") -> str:
-    """Identity of an input batch from its content: row count and an order-free hash sum."""
-    return _batch_stats(rows, key, col)[0]
-
-
 def merge_new_rows(
-    spark: SparkSession, store: str, rows: DataFrame, batch_id: str | None = None, col: str = "tokens", key: str = "sample_id"
+    spark: SparkSession, folder: str, rows: DataFrame, batch_id: str | None = None, col: str = "tokens", key: str = "sample_id"
 ) -> DataFrame:
     """Merge the token counts of ``rows`` into the store and return the vocabulary.
 
     The returned table equals a vocabulary fitted on every merged row. A batch
-    whose id is already in the ledger changes nothing. The input is read twice
-    per merge: once for its id and ledger totals, once for its token counts.
+    whose id is already in the ledger changes nothing; without a ``batch_id``
+    its content is its id. The input is read twice per merge: once for its id
+    and ledger totals, once for its token counts.
     """
     content_id, n_rows, n_tokens = _batch_stats(rows, key, col)
     batch_id = batch_id or content_id
-    version, counts, ledger = latest_counts(spark, store)
-    if ledger.filter(F.col("batch_id") == batch_id).limit(1).count() == 0:
-        new_counts = token_counts(rows, col)
-        merged = counts.unionByName(new_counts).groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
-        added = ledger.unionByName(spark.createDataFrame([(batch_id, n_rows, n_tokens)], LEDGER_SCHEMA)).coalesce(1)
-
-        def write(path: str) -> None:
-            merged.write.parquet(f"{path}/counts")
-            added.write.parquet(f"{path}/ledger")
-
-        write_attempt(spark, f"{store}/v{version + 1}", write)
-        _, counts, _ = latest_counts(spark, store)
-    return vocab_from_counts(counts)
+    entry = spark.createDataFrame([(batch_id, n_rows, n_tokens)], TABLES["ledger"].schema).coalesce(1)
+    store = vocab_store(spark, folder)
+    store.add(batch_id, {"counts": token_counts(rows, col), "ledger": entry})
+    return vocab_from_counts(store.read("counts"))

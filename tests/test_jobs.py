@@ -219,7 +219,7 @@ def test_half_written_and_parallel_appends(spark):
     log = new_work_dir(spark, "test-log")
     points = spark.range(30).selectExpr("if(id < 10, '', 'a') run", "'loss' tag", "id step", "0D value", "timestamp_seconds(id) wall_time")
     # a write that stopped before its commit
-    points.limit(5).withColumn("run_folder", F.lit("run-a")).write.partitionBy("run_folder").parquet(f"{log}/append=stopped/attempt=x")
+    points.limit(5).withColumn("folder", F.lit("is-a")).write.partitionBy("folder").parquet(f"{log}/data/stopped/rows")
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda i: append_scalars(spark, log, points, append_id=f"job-{i % 6}"), range(12)))
     stored = read_scalars(spark, log)
@@ -229,7 +229,7 @@ def test_half_written_and_parallel_appends(spark):
 def test_stores_go_on_after_a_stopped_merge(spark):
     store = new_work_dir(spark, "test-compact")
     points = spark.range(9).selectExpr("'a' run", "'loss' tag", "id step", "0D value", "timestamp_seconds(id) wall_time")
-    points.write.parquet(f"{store}/v1/attempt=stopped")
+    points.write.parquet(f"{store}/data/stopped/points")
     assert merge_into_compact(spark, store, points).count() == 9
 
 
@@ -471,7 +471,7 @@ def test_sync_steps_follow_the_sequential_loop(spark, sf001, sf0001):
 
 def test_vocab_merged_in_pieces_equals_one_fit(spark, odd_dir):
     from tensorweave.operators import categorical as cat
-    from tensorweave.sinks.vocab_store import latest_counts, merge_new_rows
+    from tensorweave.sinks.vocab_store import merge_new_rows, vocab_store
 
     rows = read_table(spark, odd_dir, "token_rows")
     first, second = rows.randomSplit([0.5, 0.5], seed=3)
@@ -481,9 +481,8 @@ def test_vocab_merged_in_pieces_equals_one_fit(spark, odd_dir):
     got = merge_new_rows(spark, store, first)  # already merged: nothing changes
     want = cat.vocab_fit(rows)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
-    version, _, ledger = latest_counts(spark, store)
-    entries = ledger.collect()
-    assert version == 2 and len(entries) == 2
+    entries = vocab_store(spark, store).read("ledger").collect()
+    assert len(entries) == 2
     assert sum(r["rows"] for r in entries) == rows.count()
 
 
