@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tensorweave.session import new_work_dir, read_table
 from tensorweave.sinks.compact import merge_into_compact
 from tensorweave.sinks.logs import append_scalars, source_fingerprint
-from tensorweave.streaming.metrics import hourly_windows, latest_per_series, latest_result, read_metric_stream, run_to_table
+from tensorweave.streaming.metrics import hourly_windows, latest_per_series, read_metric_stream, run_to_table
 
 
 def scalar_log_append_table(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
@@ -38,8 +38,8 @@ def metric_stream_latest_table(spark: SparkSession, data_dir: str, work: str | N
     """Stream the metric points into per-series counts, last step and value."""
     work = work or new_work_dir(spark, "metric-stream-latest")
     stream = read_metric_stream(spark, _metric_files(data_dir))
-    run_to_table(latest_per_series(stream), f"{work}/result", f"{work}/checkpoint")
-    return latest_result(spark, f"{work}/result").select(
+    result = run_to_table(latest_per_series(stream), f"{work}/result", f"{work}/checkpoint", ["run", "tag"])
+    return result.select(
         "run", "tag", F.col("points").cast("long"), "last_step", "last_value", "first_time", "last_time"
     )
 
@@ -48,8 +48,8 @@ def metric_stream_windows_table(spark: SparkSession, data_dir: str, work: str |
     """Stream the metric points into hourly windows of the mean finite value."""
     work = work or new_work_dir(spark, "metric-stream-windows")
     stream = read_metric_stream(spark, _metric_files(data_dir))
-    run_to_table(hourly_windows(stream), f"{work}/result", f"{work}/checkpoint")
-    return latest_result(spark, f"{work}/result").select(
+    result = run_to_table(hourly_windows(stream), f"{work}/result", f"{work}/checkpoint", ["run", "tag", "window_start"])
+    return result.select(
         "run", "tag", "window_start", F.col("points").cast("long"), F.col("finite").cast("long"), "mean_value"
     )
 

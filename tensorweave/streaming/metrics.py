@@ -3,10 +3,10 @@
 Metric points arrive as Parquet files. Two streaming aggregates are kept:
 per (run, tag) the point count, last step and its value and the time span;
 and hourly windows of the mean finite value. Late points must still count,
-so no watermark drops them: the aggregates run in complete mode, with state
-in the checkpoint folder (``checkpointLocation``), and each micro-batch
-writes the whole result once into its own committed folder, which makes a
-replayed batch after a restart harmless. Use the RocksDB state store for
+so no watermark drops them. State lies in the checkpoint folder
+(``checkpointLocation``). Each micro-batch adds only the rows that it changed
+to a stored table (:mod:`tensorweave.sinks.batches`), under its own number, so
+a batch replayed after a restart adds nothing. Use the RocksDB state store for
 large key spaces.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tensorweave.sinks.attempts import _hadoop_path, committed_attempt, write_attempt
+from tensorweave.sinks.batches import BatchStore, Table
 
 METRIC_SCHEMA = T.StructType(
     [
@@ -62,38 +62,30 @@ def hourly_windows(points: DataFrame) -> DataFrame:
     ).select("run", "tag", F.col("w.start").alias("window_start"), "points", "finite", "mean_value")
 
 
-def _batch_folder(out_path: str, batch_id: int) -> str:
-    return f"{out_path}/batch={batch_id:020d}"
+def _results(agg: DataFrame, out_path: str, keys: list[str]) -> BatchStore:
+    """Stored rows of an aggregate, of which the newest for each key counts."""
+    values = [c for c in agg.columns if c not in keys]
 
+    def newest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last"), F.max("batch").alias("batch"))
+        return last.select(*keys, *[F.col(f"last.{c}").alias(c) for c in values], "batch")
 
-def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Run a complete-mode aggregate over everything available.
+    return BatchStore(agg.sparkSession, out_path, {"rows": Table(T.StructType([*agg.schema, T.StructField("batch", T.LongType())]), newest)})
 
-    Each micro-batch writes the whole result once into a new attempt folder
-    under ``out_path/batch=<id>`` and commits it; nothing is overwritten, so a
-    batch replayed after a restart commits an equal copy. Read the result
-    with :func:`latest_result`.
+
+def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Bring a streaming aggregate up to date and return its table, one row per ``keys``.
+
+    Everything available is processed. Each micro-batch stores the rows that it changed.
     """
-    spark = agg.sparkSession
+    store = _results(agg, out_path, keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(spark, _batch_folder(out_path, batch_id), lambda p: batch.write.mode("errorifexists").parquet(p))
+        store.add(str(batch_id), {"rows": batch.withColumn("batch", F.lit(batch_id).cast("long"))})
 
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """The result of the newest micro-batch with a committed write under ``out_path``."""
-    fs, p = _hadoop_path(spark, out_path)
-    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("batch=")), reverse=True)
-    for name in names:
-        attempt = committed_attempt(spark, f"{out_path}/{name}")
-        if attempt is not None:
-            return spark.read.parquet(attempt)
-    raise FileNotFoundError(f"no committed streaming result under {out_path}")
+    return store.read("rows").drop("batch")

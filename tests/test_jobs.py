@@ -487,16 +487,16 @@ def test_vocab_merged_in_pieces_equals_one_fit(spark, odd_dir):
 
 
 def test_metric_stream_resumes_without_double_counting(spark, sf001):
-    from tensorweave.streaming.metrics import latest_per_series, latest_result, read_metric_stream, run_to_table
+    from tensorweave.streaming.metrics import latest_per_series, read_metric_stream, run_to_table
 
     points = read_table(spark, sf001, "metric_points")
     first, second = points.randomSplit([0.5, 0.5], seed=5)
     src, work = new_work_dir(spark, "test-stream-src"), new_work_dir(spark, "test-stream")
     first.write.mode("errorifexists").parquet(src)
-    run_to_table(latest_per_series(read_metric_stream(spark, src)), f"{work}/result", f"{work}/checkpoint")
+    run_to_table(latest_per_series(read_metric_stream(spark, src)), f"{work}/result", f"{work}/checkpoint", ["run", "tag"])
     second.write.mode("append").parquet(src)
-    run_to_table(latest_per_series(read_metric_stream(spark, src)), f"{work}/result", f"{work}/checkpoint")
-    got = {(r["run"], r["tag"]): tuple(r)[2:] for r in latest_result(spark, f"{work}/result").collect()}
+    result = run_to_table(latest_per_series(read_metric_stream(spark, src, 1)), f"{work}/result", f"{work}/checkpoint", ["run", "tag"])
+    got = {(r["run"], r["tag"]): tuple(r)[2:] for r in result.collect()}
     want = {(r["run"], r["tag"]): tuple(r)[2:] for r in latest_per_series(points).collect()}
     assert got.keys() == want.keys()
     for k, v in want.items():
