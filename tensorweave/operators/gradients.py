@@ -1,18 +1,23 @@
 """Gradients of mini-batch mean losses for linear and softmax models.
 
 Linear regression on squared error aggregates in plain Spark expressions:
-for each batch, 2 * mean((yhat - y) * x_i) and 2 * mean(yhat - y). Softmax
-regression needs a (classes x features) outer product per batch, computed in
-NumPy per batch group (a batch is bounded by the batch size).
+for each batch, 2 * mean((yhat - y) * x_i) and 2 * mean(yhat - y). Wider models
+are differentiated in NumPy where their samples lie, and every task gives only
+sums of gradients: one per batch that it holds rows of, or a single one where
+the sum over all batches is wanted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tensorweave.operators.local_sgd import flatten, layout_of, tree_average, unflatten
+
 GRAD_SCHEMA = "batch_id long, name string, idx long, grad double"
 
 
@@ -60,27 +65,74 @@ def softmax_grad_numpy(x: np.ndarray, labels: np.ndarray, weight: np.ndarray, bi
 
 
 def softmax_batch_gradients(df: DataFrame, weight: np.ndarray, bias: np.ndarray, pixels: str = "pixels", label: str = "label", batch: str = "batch_id") -> DataFrame:
-    """Per batch: gradient of mean cross-entropy of softmax(W x + b), x = pixels / 255."""
+    """Per batch: gradient of mean cross-entropy of softmax(W x + b), x = pixels / 255.
+
+    Each task sums the outer products of successive rows of a batch, so rows
+    that are already in order of their batches give one sum per batch, and only
+    these sums are shuffled.
+    """
     bc = df.sparkSession.sparkContext.broadcast((np.asarray(weight, dtype=np.float64), np.asarray(bias, dtype=np.float64)))
-    d = int(np.asarray(weight).shape[1])
-
-    def grads(pdf: pd.DataFrame) -> pd.DataFrame:
-        w, b = bc.value
-        x = np.frombuffer(b"".join(pdf[pixels].tolist()), dtype=np.uint8).reshape(len(pdf), d).astype(np.float64) / 255.0
-        _, dw, db = softmax_grad_numpy(x, pdf[label].to_numpy(dtype=np.int64), w, b)
-        bid = int(pdf[batch].iloc[0])
-        nw, nb = dw.size, db.size
-        return pd.DataFrame(
-            {
-                "batch_id": np.full(nw + nb, bid, dtype=np.int64),
-                "name": ["weight"] * nw + ["bias"] * nb,
-                "idx": np.concatenate([np.arange(nw), np.arange(nb)]).astype(np.int64),
-                "grad": np.concatenate([dw.ravel(), db]),
-            }
-        )
-
-    # one group per mini-batch: bounded by the batch size
-    return df.select(batch, pixels, label).groupBy(batch).applyInPandas(grads, GRAD_SCHEMA)
+    classes, d = np.asarray(weight).shape
+
+    def sums(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in chunks:
+            for number, part in pdf.groupby(batch, sort=False):
+                x = np.frombuffer(b"".join(part[pixels].tolist()), dtype=np.uint8).reshape(len(part), d).astype(np.float64) / 255.0
+                _, dw, db = softmax_grad_numpy(x, part[label].to_numpy(dtype=np.int64), *bc.value)
+                total = np.append(dw.ravel(), db) * len(part)
+                if held is not None and held[0] == number:
+                    held = number, held[1] + len(part), held[2] + total
+                else:
+                    if held is not None:
+                        yield pd.DataFrame({"batch_id": [held[0]], "n": [held[1]], "total": [held[2].tobytes()]})
+                    held = number, len(part), total
+        if held is not None:
+            yield pd.DataFrame({"batch_id": [held[0]], "n": [held[1]], "total": [held[2].tobytes()]})
+
+    def mean(parts: pd.DataFrame) -> pd.DataFrame:
+        grad = sum(np.frombuffer(t, dtype=np.float64) for t in parts["total"]) / parts["n"].sum()
+        idx = np.append(np.arange(classes * d), np.arange(classes))
+        name = np.repeat(["weight", "bias"], [classes * d, classes])
+        return pd.DataFrame({"batch_id": parts["batch_id"].iloc[0], "name": name, "idx": idx, "grad": grad})
+
+    # a batch has at most as many sums as rows
+    parts = df.select(batch, pixels, label).mapInPandas(sums, "batch_id long, n long, total binary")
+    return parts.groupBy("batch_id").applyInPandas(mean, GRAD_SCHEMA)
+
+
+def gradient_sum(df: DataFrame, key: str, batch_size: int, decode: Callable, loss_and_grads: Callable, layers: dict) -> dict:
+    """Sum of the mean-loss gradients of all batches of ``df`` at fixed parameters.
+
+    Batches are cut in ascending ``key``, which is unique. A row weighs one over
+    its batch's size, and only the last batch can be short, so apart from the
+    few keys of that one no order is needed: every task sums its own rows, and
+    the sums are added up in a tree.
+    """
+    layout = layout_of(layers)
+    n = df.select(key).count()
+    if n == 0:
+        return {k: np.zeros(shape) for k, shape in layout}
+    short = n % batch_size
+    last = [r[0] for r in df.select(key).orderBy(F.desc(key)).limit(short).collect()] if short else []
+    weight = F.when(F.col(key).isin(last), F.lit(1.0 / max(short, 1))).otherwise(F.lit(1.0 / batch_size))
+    bc = df.sparkSession.sparkContext.broadcast(flatten(layers, layout))
+
+    def sums(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, rows = np.zeros(len(bc.value)), 0
+        for pdf in chunks:
+            for share, alike in pdf.groupby("__weight"):
+                for start in range(0, len(alike), batch_size):
+                    part = alike.iloc[start : start + batch_size]
+                    _, grads = loss_and_grads(*decode(part), unflatten(bc.value, layout))
+                    total += flatten(grads, layout) * (len(part) * share)
+                    rows += len(part)
+        if rows:
+            yield pd.DataFrame({"rows": [rows], "vec": [(total / rows).tobytes()], "loss_sum": [0.0], "loss_n": [0]})
+
+    parts = df.withColumn("__weight", weight).mapInPandas(sums, "rows long, vec binary, loss_sum double, loss_n long")
+    mean, rows, _, _ = tree_average(parts)
+    return unflatten(mean * rows, layout)
 
 
 def accumulate(batch_grads: DataFrame) -> DataFrame:
