@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,34 +162,49 @@ def hash_prefix_bucket(hash32: Column, n: int, rows_per_bucket: int = DEFAULT_RO
     return F.floor(hash32.cast("double") * F.lit(buckets / 4294967296.0)).cast("int")
 
 
+def row_place(df: DataFrame) -> Column | None:
+    """A number for each row of a table read from Parquet files, by file and place there; None for other tables."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return None
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def attach_index_distinct(
     df: DataFrame,
     key: str,
     order: Sequence,
     index_col: str = "idx",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    place: str | None = None,
 ) -> DataFrame:
     """Drop repeated rows (rows equal in ``key`` are copies) and number the rest.
 
-    Copies are dropped by an aggregate on ``key`` with a map-side step, so
-    each task keeps one row per key before the shuffle: a group of copies
-    holding a third of the table reaches the shuffle as at most one row per
-    task. Positions are computed on the narrow (key, order) columns alone,
-    bucketed as in :func:`attach_index` with ``key`` breaking ties, and joined
-    back on the unique key: broadcast when the key count is within the
-    broadcast bound, otherwise a shuffle join that reuses the full rows'
-    partitioning by key. The full rows are shuffled once.
+    Positions are computed on the narrow (key, order) columns alone, bucketed
+    as in :func:`attach_index` with ``key`` breaking ties, and joined back on
+    the key: broadcast when the key count is within the broadcast bound,
+    otherwise by a shuffle join. ``place`` names a column that tells copies
+    apart (:func:`row_place`); one copy is then chosen among the narrow rows,
+    and with a broadcast the full rows are never shuffled. Without it copies
+    are dropped by an aggregate on ``key`` with a map-side step, which shuffles
+    the full rows once.
     """
     from tensorweave.operators.joins import BROADCAST_ROW_LIMIT
 
     norder = _normalize_order(order)
     names = list(dict.fromkeys([key] + [n for n, _ in norder]))
-    narrow = materialize(df.select(*names).dropDuplicates([key]))
+    if place:
+        others = [F.first(n).alias(n) for n in names if n != key]
+        narrow = df.select(*names, place).groupBy(key).agg(*others, F.min(place).alias(place))
+    else:
+        narrow = df.select(*names).dropDuplicates([key])
+    narrow = materialize(narrow)
     n = narrow.count()
     full_order = norder + ([(key, True)] if key not in [c for c, _ in norder] else [])
     bucket = sampled_bucket(narrow, full_order, n, rows_per_bucket)
-    positions = attach_index(narrow, full_order, index_col, bucket=bucket).select(key, index_col)
-    distinct = df.dropDuplicates([key])
+    on = [key, place] if place else [key]
+    positions = attach_index(narrow, full_order, index_col, bucket=bucket).select(*on, index_col)
     if n <= BROADCAST_ROW_LIMIT:
         positions = F.broadcast(positions)
-    return distinct.join(positions, key, "inner")
+    return (df if place else df.dropDuplicates([key])).join(positions, on, "inner")

@@ -21,7 +21,7 @@ from tensorweave.operators import images as im
 from tensorweave.operators import tensors as tn
 from tensorweave.operators.joins import lookup_join
 from tensorweave.operators.params import load_model
-from tensorweave.operators.positions import attach_index_distinct
+from tensorweave.operators.positions import attach_index_distinct, row_place
 from tensorweave.session import new_work_dir, read_table
 from tensorweave.sinks.logs import append_once, source_fingerprint
 
@@ -36,31 +36,38 @@ CROP_SIZE = 200
 # ---------------------------------------------------------------- ingest
 
 
-def folder_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid RGB samples, quarantine) from an image-folder listing.
+def folder_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid images as they are, quarantine) from an image-folder listing.
 
     Repeated listing rows are copies and count once. Valid images are numbered
     0..n-1 in ascending path order (code points) by the distributed index.
     """
-    img = F.col("image")
+    img, place = F.col("image"), row_place(files)
     flat = files.select(
         "file_id", "path",
         img["height"].alias("height"), img["width"].alias("width"), img["channels"].alias("channels"),
         img["data"].alias("data"), im.invalid_reason(img).alias("reason"),
+        *([] if place is None else [place.alias("__place")]),
     )
     valid = flat.filter(F.col("reason").isNull()).drop("reason")
-    numbered = attach_index_distinct(valid, "file_id", ["path"], "sample_id")
+    numbered = attach_index_distinct(valid, "file_id", ["path"], "sample_id", place=None if place is None else "__place")
     samples = numbered.select(
         "sample_id", "file_id", "path",
         ds.split_from_path(F.col("path")).alias("split"),
         ds.label_from_path(F.col("path")).alias("label"),
-        "height", "width",
-        im.to_rgb(F.col("height"), F.col("width"), F.col("channels"), F.col("data")).alias("data"),
+        "height", "width", "channels", "data",
     )
     quarantine = flat.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").dropDuplicates(["file_id"])
     return samples, quarantine
 
 
+def folder_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`folder_files`, with the images turned into RGB."""
+    samples, quarantine = folder_files(files)
+    rgb = im.to_rgb(F.col("height"), F.col("width"), F.col("channels"), F.col("data"))
+    return samples.withColumn("data", rgb).drop("channels"), quarantine
+
+
 def _write_split_table(samples: DataFrame, quarantine: DataFrame, out_dir: str, columns: list[str]) -> DataFrame:
     spark = samples.sparkSession
     samples.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/samples")
@@ -150,8 +157,7 @@ def image_to_tensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid folder images (RGB HWC) as float CHW tensors."""
-    samples, _ = folder_samples(read_table(spark, data_dir, "image_files"))
-    return tn.image_to_tensor(samples, "sample_id", channels=None)
+    return im.apply_stages(stored_folder_images(spark, data_dir), [("to_tensor",)])
 
 
 def grey_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +213,12 @@ def tensor_from_arrays_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pixel pipelines
 
 
+def stored_folder_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid folder images with their own number of channels, for stages that turn them into RGB themselves."""
+    samples, _ = folder_files(read_table(spark, data_dir, "image_files"))
+    return samples
+
+
 def valid_folder_images(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, _ = folder_samples(read_table(spark, data_dir, "image_files"))
     return samples
@@ -214,20 +226,20 @@ def valid_folder_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_resize_table(spark: SparkSession, data_dir: str, height: int = 400, width: int = 300) -> DataFrame:
     """Folder images resized to 400x300 (height x width), antialiased bilinear."""
-    out = im.apply_stages(valid_folder_images(spark, data_dir), [("resize", height, width)])
+    out = im.apply_stages(stored_folder_images(spark, data_dir), [("resize", height, width)])
     return out.select("sample_id", "height", "width", "data")
 
 
 def image_pad_edge_table(spark: SparkSession, data_dir: str, height: int = CROP_SIZE, width: int = CROP_SIZE) -> DataFrame:
     """Folder images edge-padded to at least 200x200."""
-    out = im.apply_stages(valid_folder_images(spark, data_dir), [("pad", height, width)])
+    out = im.apply_stages(stored_folder_images(spark, data_dir), [("pad", height, width)])
     return out.select("sample_id", "height", "width", "data")
 
 
 def image_random_crop_table(spark: SparkSession, data_dir: str, seed: int = CROP_SEED, epoch: int = 1) -> DataFrame:
     """Random 200x200 windows of the edge-padded folder images for one epoch."""
     stages = [("pad", CROP_SIZE, CROP_SIZE), ("crop", CROP_SIZE, CROP_SIZE)]
-    out = im.apply_stages(valid_folder_images(spark, data_dir), stages, seed=seed, epoch=epoch)
+    out = im.apply_stages(stored_folder_images(spark, data_dir), stages, seed=seed, epoch=epoch)
     return out.select("sample_id", "top", "left", "height", "width", "data")
 
 
@@ -240,7 +252,7 @@ def transform_chain_table(spark: SparkSession, data_dir: str, stages=None, seed:
     The result equals running the single jobs one after another with the same
     seed and epoch. The list must hold a to-tensor stage.
     """
-    out = im.apply_stages(valid_folder_images(spark, data_dir), stages or DEFAULT_CHAIN, seed=seed, epoch=epoch)
+    out = im.apply_stages(stored_folder_images(spark, data_dir), stages or DEFAULT_CHAIN, seed=seed, epoch=epoch)
     if "values" not in out.columns:
         raise ValueError("the list of stages needs to_tensor, because the result is a table of tensors")
     return out.select("sample_id", "shape", "values")
@@ -305,7 +317,7 @@ def image_grid_log_table(spark: SparkSession, data_dir: str, batch_size: int = 6
 
 def image_augment_log_table(spark: SparkSession, data_dir: str, seed: int = CROP_SEED, log_path: str | None = None) -> DataFrame:
     """Pad, crop 200x200, normalize and log every valid folder image."""
-    aug = im.augment_for_log(valid_folder_images(spark, data_dir), CROP_SIZE, seed, "file_id")
+    aug = im.augment_for_log(stored_folder_images(spark, data_dir), CROP_SIZE, seed, "file_id")
     append_id = source_fingerprint(read_table(spark, data_dir, "image_files"), "image_augment_log", IMAGE_LOG_RUN, "crop", seed, CROP_SIZE)
     rows = aug.select(
         F.lit(IMAGE_LOG_RUN).alias("run"), F.lit("crop").alias("tag"), F.col("sample_id").cast("long").alias("step"),

@@ -271,6 +271,15 @@ def test_crop_offsets_in_range_and_repeatable(spark, sf001):
         assert 0 <= top <= pads[k][0] - 200 and 0 <= left <= pads[k][1] - 200
 
 
+def test_image_stages_take_one_pass_and_move_no_pixels(spark, sf0001, capsys):
+    for job in (images.image_resize_table, images.transform_chain_table, images.folder_image_tensors):
+        job(spark, sf0001).explain()
+        plan = capsys.readouterr().out
+        pixels = plan[: plan.index("BroadcastExchange")]  # the other side holds only the images' numbers
+        assert "FileScan parquet" in pixels and "Exchange" not in pixels and "Sort" not in pixels
+        assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_nested_chain_equals_flat(spark, sf001):
     samples = images.valid_folder_images(spark, sf001).limit(6)
     nested = [("pad", 50, 50), [("crop", 40, 30), [("to_tensor",)]], ("normalize", [0.5] * 3, [0.25] * 3)]
