@@ -4,12 +4,11 @@
   image source (decoding happens on executors), converts its BGR(A) or grey
   pixels to RGB and takes the label from the folder name.
 - :func:`cifar_scan` reads files of fixed-size records (one label byte, then
-  3x32x32 planar pixels) through the binary-file source.
+  3x32x32 planar pixels). Hadoop's input format cuts large files into ranges
+  of whole records, so several tasks read one file.
 - :func:`idx_scan` reads paired IDX image and label files (optionally
-  gzipped) and matches them by position.
-
-Binary files are read whole, one file per row, so these scans parallelize
-over files; split very large files before scanning.
+  gzipped) and matches them by position. These files are read whole, one file
+  per row.
 """
 
 from __future__ import annotations
@@ -88,32 +87,42 @@ def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], dro
     return rows, dropped
 
 
-def _split_records(record_bytes: int):
-    def run(batches):
-        for pdf in batches:
-            shards, positions, labels, pixels = [], [], [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                if len(content) % record_bytes:
-                    raise ValueError(f"{path}: length {len(content)} is not a multiple of {record_bytes}")
-                name = _file_name(path)
-                for i in range(len(content) // record_bytes):
-                    rec = content[i * record_bytes : (i + 1) * record_bytes]
-                    shards.append(name)
-                    positions.append(i)
-                    labels.append(rec[0])
-                    pixels.append(bytes(rec[1:]))
-            yield pd.DataFrame({"shard": shards, "position": positions, "label": labels, "pixels": pixels})
+FIXED_LENGTH = "org.apache.spark.input.FixedLengthBinaryInputFormat"
 
-    return run
 
+def read_records(spark: SparkSession, pattern: str, record_bytes: int, split_bytes: int | None = None) -> DataFrame:
+    """Records of fixed size in all files that match ``pattern``: file, position and record bytes.
 
-def cifar_scan(spark: SparkSession, folder: str, split: str, record_bytes: int = COLOUR_RECORD_BYTES, prefix: str = "colour") -> DataFrame:
+    ``position`` counts the records of a file from 0. One task reads at most
+    ``split_bytes`` of a file, by default a block of its file system. A file
+    that does not hold whole records is an error.
+    """
+    folder, names = pattern.rsplit("/", 1)
+    sizes = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder).select("path", "length")
+    uneven = sizes.where(F.col("length") % record_bytes != 0).first()
+    if uneven:
+        raise ValueError(f"{uneven['path']}: length {uneven['length']} is not a multiple of {record_bytes}")
+    if sizes.where("length > 0").isEmpty():
+        return spark.createDataFrame([], "file string, position long, record binary")
+    conf = {f"{FIXED_LENGTH}.recordLength": str(record_bytes)}
+    if split_bytes:
+        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(max(split_bytes, record_bytes))
+    records = spark.sparkContext.newAPIHadoopFile(pattern, FIXED_LENGTH, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.BytesWritable", conf=conf)
+    # a partition is one range of one file, so the file's name holds for all its rows
+    return spark.createDataFrame(records, "position long, record binary").select(F.input_file_name().alias("file"), "position", "record")
+
+
+def cifar_scan(
+    spark: SparkSession, folder: str, split: str, record_bytes: int = COLOUR_RECORD_BYTES, prefix: str = "colour", split_bytes: int | None = None
+) -> DataFrame:
     """Records of ``<prefix>_<split>_*`` files: shard, position, label byte and pixel bytes."""
-    ship_package(spark)
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}_{split}_*").load(folder).select("path", "content")
+    records = read_records(spark, f"{folder.rstrip('/')}/{prefix}_{split}_*", record_bytes, split_bytes)
+    return records.select(
+        F.element_at(F.split("file", "/"), -1).alias("shard"),
+        "position",
+        F.conv(F.hex(F.substring("record", 1, 1)), 16, 10).cast("int").alias("label"),
+        F.substring("record", 2, record_bytes - 1).alias("pixels"),
     )
-    return files.mapInPandas(_split_records(record_bytes), "shard string, position long, label int, pixels binary")
 
 
 def _open_idx(content: bytes) -> bytes:
