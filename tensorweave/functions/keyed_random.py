@@ -42,6 +42,21 @@ def keyed_normal(seed, purpose: str, *parts) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
+def keyed_permutation(position: Column, n: int, seed: int, epoch: Column, rounds: int = 32) -> Column:
+    """Where a random permutation of 0..n-1 puts ``position``, without sorting or even seeing the others.
+
+    A swap-or-not shuffle: each round pairs every position with another one,
+    and a keyed coin that both share decides whether the two change places.
+    """
+
+    def swap(x: Column, r: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(F.lit(seed), epoch, r), F.lit(n)) - x, F.lit(n))
+        coin = F.xxhash64(F.greatest(x, other), r, epoch, F.lit(seed)).bitwiseAND(F.lit(1))
+        return F.when(coin == 1, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), position.cast("long"), swap)
+
+
 # Rational approximation of the standard normal quantile function
 # (P. J. Acklam): coefficients of the central region (a over b) and of the
 # tails (c over d), highest power first. Measured against the exact inverse,

@@ -1,34 +1,38 @@
-"""Exact mini-batch SGD for linear regression as a distributed prefix composition.
+"""Exact mini-batch SGD for linear regression as a parallel prefix.
 
 For squared error, one step on batch b is affine in the parameters
 theta = (w, b):  theta' = (I - 2 lr / m_b * G_b) theta + 2 lr / m_b * h_b,
 with G_b = sum x~ x~^T and h_b = sum x~ y over the batch (x~ = [x, 1]).
-Affine maps compose associatively, so the strictly sequential loop
-becomes:
+Affine maps compose associatively, so the strictly sequential loop becomes:
 
 1. one aggregate of per-batch sums (G_b, h_b, m_b, sum y^2);
-2. per chunk of consecutive batches, the maps are composed in NumPy
-   (``applyInPandas``; at least ``MIN_BATCHES_PER_CHUNK`` batches per
-   chunk, and at most ``MAX_CHUNKS_PER_EPOCH`` chunks per epoch);
-3. the driver composes the at most ``MAX_CHUNKS_PER_EPOCH`` chunk maps per
-   epoch in order, giving the parameters at every chunk start;
-4. a second pass replays each chunk from its start to get every batch's
-   loss before its step, for the per-epoch training loss.
-
-The result equals the sequential loop up to floating-point reassociation.
+2. going up, ``CHUNK`` consecutive maps at a time are composed into one, until
+   a single map per epoch is left;
+3. those give the parameters after every epoch, and going down again, the
+   parameters at the start of every chunk;
+4. each chunk of batches is replayed from its start to get every batch's loss
+   before its step, for the per-epoch training loss.
+
+A chunk has the same size however many rows there are; more rows mean more
+levels. The result equals the sequential loop up to floating-point
+reassociation.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CHUNKS_PER_EPOCH = 1024
-MIN_BATCHES_PER_CHUNK = 2048
+from tensorweave.session import materialize
+
+# Consecutive batches, or maps of one level, that one task composes.
+CHUNK = 2048
+MAPS = "epoch int, part long, map binary"
+STARTS = "epoch int, part long, run int, theta binary"
 
 
 def batch_sums(rows: DataFrame, d: int, features: str = "features", target: str = "target") -> DataFrame:
@@ -54,90 +58,100 @@ def _unpack(row, d: int):
     return float(row["m"]), g, h, float(row["s"])
 
 
-def _compose_chunk(d: int, lr: float):
-    k = d + 1
-    cols = ["epoch", "chunk"] + [f"a{i}" for i in range(k * k)] + [f"c{i}" for i in range(k)]
+def _apply(one: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """A map is the matrix [A | c]; this is A theta + c."""
+    return one[:, :-1] @ theta + one[:, -1]
+
+
+def _compose(maps: Sequence[np.ndarray]) -> np.ndarray:
+    """One map that does what all ``maps`` do in turn."""
+    whole = np.eye(*maps[0].shape)
+    for one in maps:
+        whole = one[:, :-1] @ whole
+        whole[:, -1] += one[:, -1]
+    return whole
+
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_id")
-        a_tot = np.eye(k)
-        c_tot = np.zeros(k)
-        for row in pdf.to_dict("records"):
+def _read(data: bytes, k: int) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.float64).reshape(k, k + 1)
+
+
+def _batch_maps(sums: DataFrame, d: int, lr: float) -> DataFrame:
+    """The composed map of every chunk of batches."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        maps = []
+        for row in rows.sort_values("batch_id").to_dict("records"):
             m, g, h, _ = _unpack(row, d)
-            a_b = np.eye(k) - (2.0 * lr / m) * g
-            c_b = (2.0 * lr / m) * h
-            a_tot = a_b @ a_tot
-            c_tot = a_b @ c_tot + c_b
-        out = [int(pdf["epoch"].iloc[0]), int(pdf["chunk"].iloc[0])] + list(a_tot.ravel()) + list(c_tot)
-        return pd.DataFrame([out], columns=cols)
-
-    schema = "epoch int, chunk long, " + ", ".join(f"a{i} double" for i in range(k * k)) + ", " + ", ".join(f"c{i} double" for i in range(k))
-    return run, schema
-
-
-def _replay_losses(d: int, lr: float, starts_bc):
-    cols = ["epoch", "chunk", "loss_sum", "batches"]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_id")
-        src, chunk = int(pdf["epoch"].iloc[0]), int(pdf["chunk"].iloc[0])
-        batches = [_unpack(r, d) for r in pdf.to_dict("records")]
-        out = []
-        for run_epoch, chunk_starts in starts_bc.value.get(src, {}).items():
-            theta = np.array(chunk_starts[chunk])
-            loss_sum = 0.0
+            maps.append(np.column_stack([np.eye(d + 1) - (2.0 * lr / m) * g, (2.0 * lr / m) * h]))
+        return pd.DataFrame({"epoch": rows["epoch"].iloc[:1], "part": rows["part"].iloc[:1], "map": [_compose(maps).tobytes()]})
+
+    return sums.groupBy("epoch", "part").applyInPandas(run, MAPS)
+
+
+def _next_level(maps: DataFrame, k: int) -> DataFrame:
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = _compose([_read(m, k) for m in rows.sort_values("part")["map"]])
+        return pd.DataFrame({"epoch": rows["epoch"].iloc[:1], "part": rows["part"].iloc[:1] // CHUNK, "map": [whole.tobytes()]})
+
+    return maps.groupBy("epoch", F.floor(F.col("part") / CHUNK)).applyInPandas(run, MAPS)
+
+
+def _starts_below(starts: DataFrame, maps: DataFrame, k: int) -> DataFrame:
+    """Parameters at the start of every map, from those at the start of every group of maps."""
+
+    def run(above: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows, out = rows.sort_values("part"), []
+        for number, data in zip(above["run"], above["theta"], strict=True):
+            theta = np.frombuffer(data, dtype=np.float64)
+            for part, one in zip(rows["part"], rows["map"], strict=True):
+                out.append((rows["epoch"].iloc[0], part, number, theta.tobytes()))
+                theta = _apply(_read(one, k), theta)
+        return pd.DataFrame(out, columns=["epoch", "part", "run", "theta"])
+
+    groups = maps.groupBy("epoch", F.floor(F.col("part") / CHUNK))
+    return starts.groupBy("epoch", "part").cogroup(groups).applyInPandas(run, STARTS)
+
+
+def _losses(starts: DataFrame, sums: DataFrame, d: int, lr: float) -> DataFrame:
+    """Sum and number of the batch losses of each chunk and run."""
+
+    def run(above: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        batches, out = [_unpack(r, d) for r in rows.sort_values("batch_id").to_dict("records")], []
+        for number, data in zip(above["run"], above["theta"], strict=True):
+            theta, total = np.frombuffer(data, dtype=np.float64), 0.0
             for m, g, h, s in batches:
-                loss_sum += (theta @ g @ theta - 2.0 * h @ theta + s) / m
+                total += (theta @ g @ theta - 2.0 * h @ theta + s) / m
                 theta = theta - (2.0 * lr / m) * (g @ theta - h)
-            out.append([run_epoch, chunk, loss_sum, len(batches)])
-        return pd.DataFrame(out, columns=cols)
+            out.append((number, total, len(batches)))
+        return pd.DataFrame(out, columns=["run", "loss", "batches"])
 
-    return run
+    return starts.groupBy("epoch", "part").cogroup(sums.groupBy("epoch", "part")).applyInPandas(run, "run int, loss double, batches long")
 
 
-def sgd_fit(sums: DataFrame, d: int, lr: float, epochs: int, shared_order: bool, theta0=None):
-    """Run the composed SGD over per-batch sums.
+def sgd_fit(sums: DataFrame, d: int, lr: float, order: Sequence[int], theta: np.ndarray | None = None) -> tuple[list[np.ndarray], list[float | None]]:
+    """Run the SGD over per-batch sums of :func:`batch_sums`.
 
-    ``sums`` has (epoch, batch_id, ...) from :func:`batch_sums`. With
-    ``shared_order`` every epoch reuses the batches of epoch 0 (a fixed
-    order); otherwise epoch e uses the rows tagged e (1..epochs).
-    Returns (theta after each epoch, mean batch loss of each epoch).
+    ``order`` names the epochs whose batches are visited in turn; an epoch that
+    it names again is run again in the same order. Starts from ``theta``, by
+    default zero. Returns the parameters after each run and its mean batch loss.
     """
-    spark = sums.sparkSession
     k = d + 1
-    per_epoch = sums.groupBy("epoch").agg(F.max("batch_id").alias("mb")).collect()
-    chunk_size = {
-        int(r["epoch"]): max(MIN_BATCHES_PER_CHUNK, math.ceil((int(r["mb"]) + 1) / MAX_CHUNKS_PER_EPOCH)) for r in per_epoch
-    }
-    size_map = F.create_map(*[x for e, c in chunk_size.items() for x in (F.lit(e), F.lit(c))])
-    chunked = sums.withColumn("chunk", F.floor(F.col("batch_id") / F.element_at(size_map, F.col("epoch"))).cast("long"))
-    chunked = chunked.checkpoint()
-    fn, schema = _compose_chunk(d, lr)
-    maps = chunked.groupBy("epoch", "chunk").applyInPandas(fn, schema).collect()
-    by_epoch: dict[int, list] = {}
-    for r in maps:
-        by_epoch.setdefault(int(r["epoch"]), []).append(r)
-    for e in by_epoch:
-        by_epoch[e].sort(key=lambda r: r["chunk"])
-    theta = np.zeros(k) if theta0 is None else np.asarray(theta0, dtype=np.float64)
-    thetas = []
-    # starts[template_epoch][run_epoch][chunk] = theta at that chunk's start
-    starts: dict[int, dict[int, dict[int, list]]] = {}
-    for e in range(1, epochs + 1):
-        src = 0 if shared_order else e
-        for r in by_epoch.get(src, []):
-            starts.setdefault(src, {}).setdefault(e, {})[int(r["chunk"])] = list(theta)
-            a = np.array([r[f"a{i}"] for i in range(k * k)]).reshape(k, k)
-            c = np.array([r[f"c{i}"] for i in range(k)])
-            theta = a @ theta + c
-        thetas.append(theta.copy())
-    bc = spark.sparkContext.broadcast(starts)
-    losses = (
-        chunked.groupBy("epoch", "chunk")
-        .applyInPandas(_replay_losses(d, lr, bc), "epoch int, chunk long, loss_sum double, batches long")
-        .groupBy("epoch")
-        .agg((F.sum("loss_sum") / F.sum("batches")).alias("train_loss"))
-        .collect()
-    )
-    loss_by_epoch = {int(r["epoch"]): float(r["train_loss"]) for r in losses}
-    return thetas, [loss_by_epoch.get(e) for e in range(1, epochs + 1)]
+    sums = materialize(sums.withColumn("part", F.floor(F.col("batch_id") / CHUNK)))
+    levels = [materialize(_batch_maps(sums, d, lr))]
+    while levels[-1].where("part > 0").limit(1).count():
+        levels.append(materialize(_next_level(levels[-1], k)))
+    whole = {r["epoch"]: _read(r["map"], k) for r in levels[-1].collect()}
+    theta = np.zeros(k) if theta is None else np.asarray(theta, dtype=np.float64)
+    starts, thetas = [], []
+    for number, epoch in enumerate(order):
+        if epoch in whole:
+            starts.append((epoch, 0, number, theta.tobytes()))
+            theta = _apply(whole[epoch], theta)
+        thetas.append(theta)
+    below = sums.sparkSession.createDataFrame(starts, STARTS)
+    for maps in reversed(levels[:-1]):
+        below = _starts_below(below, maps, k)
+    losses = _losses(below, sums, d, lr).groupBy("run").agg(F.sum("loss") / F.sum("batches")).collect()
+    by_run = dict(map(tuple, losses))
+    return thetas, [by_run.get(number) for number in range(len(order))]

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tensorweave.functions import kernels
-from tensorweave.functions.keyed_random import keyed_hash32
+from tensorweave.functions.keyed_random import keyed_hash32, keyed_permutation
 from tensorweave.operators import images as im
+from tensorweave.operators import linear_sgd
 from tensorweave.plans import categorical, images, logs, losses, models, training
 from tensorweave.plans.logs import scalar_log_append_table
 from tensorweave.session import new_work_dir, read_table
@@ -82,7 +83,9 @@ def _usable_regression(d):
     return np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
 
 
-def test_ordered_sgd_equals_sequential_loop(spark, sf001):
+@pytest.mark.parametrize("chunk", [2048, 4])
+def test_ordered_sgd_equals_sequential_loop(spark, sf001, monkeypatch, chunk):
+    monkeypatch.setattr(linear_sgd, "CHUNK", chunk)
     x, y = _usable_regression(sf001)
     w, b = np.zeros(2), 0.0
     want = []
@@ -102,6 +105,22 @@ def test_ordered_sgd_equals_sequential_loop(spark, sf001):
         assert abs(rows[("bias", 0)]["train_loss"] - loss) < 1e-9
 
 
+def test_epochs_in_groups_equal_epochs_at_once(spark):
+    # made-up samples of y = 2 a - b + 1
+    rows = spark.range(95).selectExpr("id", "array(double(id % 7), double(id % 5)) features", "2D * (id % 7) - id % 5 + 1 target")
+    thetas, losses = training.fit_shuffled(rows, "id", 5, 10, 0.01, 42)
+    again, same = training.fit_shuffled(rows, "id", 5, 10, 0.01, 42, at_once=190)
+    assert np.allclose(thetas, again) and np.allclose(losses, same) and losses[-1] < losses[0]
+
+
+@pytest.mark.parametrize("n", [1, 2, 97, 1000])
+def test_keyed_permutation(spark, n):
+    places = spark.range(n).select("id", *[keyed_permutation(F.col("id"), n, 42, F.lit(e)).alias(f"e{e}") for e in (1, 2)]).toPandas()
+    assert sorted(places.e1) == sorted(places.e2) == list(range(n))
+    if n == 1000:
+        assert (places.e1 == places.e2).sum() < 10 and abs(np.corrcoef(places.id, places.e1)[0, 1]) < 0.1
+
+
 def test_linear_regression_reaches_least_squares(spark, sf001):
     x, y = _usable_regression(sf001)
     ls = np.linalg.lstsq(np.c_[x, np.ones(len(y))], y, rcond=None)[0]
