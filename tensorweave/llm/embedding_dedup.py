@@ -30,8 +30,9 @@ MOST_LISTS = 4_096
 SUBSPACES = 8
 CODEWORDS = 256
 ROUNDS = 8
-# Lists are visited where crossing into them takes up to this many standard deviations of a random step.
-DEVIATIONS = 4.0
+# Lists are visited where crossing into them takes up to this many standard deviations of a step
+# of the greatest length that links, along the direction in which the vectors vary most.
+DEVIATIONS = 2.5
 BLOCK_ROWS = 4_000
 QUERIES_AT_ONCE = 256
 
@@ -61,7 +62,8 @@ class ProductQuantiser:
         self.centres = k_means(sample, lists)
         rest = sample - self.centres[nearest(sample, self.centres)]
         self.words = [k_means(rest[:, c], CODEWORDS) for c in self.cuts]
-        self.between = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(2), 0))
+        spread = np.linalg.eigvalsh(np.cov(rest, rowvar=False).reshape(self.width, self.width)) if len(rest) > 1 else np.ones(1)
+        self.step = min(1.0, DEVIATIONS * float(np.sqrt(spread[-1] / max(spread.sum(), 1e-300)))) if spread[-1] > 0 else 1.0
 
     def encode(self, x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of vectors in their lists, and how far each code lies from its vector."""
@@ -71,10 +73,11 @@ class ProductQuantiser:
         return codes.astype(np.uint8), np.sqrt(((rest - back) ** 2).sum(1))
 
     def probes(self, x: np.ndarray, at: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists to visit: those whose border lies within reach of a random step."""
-        far = (x**2).sum(1)[:, None] - 2 * x @ self.centres.T + (self.centres**2).sum(1)
-        step = min(1.0, DEVIATIONS / np.sqrt(self.width)) * reach
-        return far - far[np.arange(len(x)), at][:, None] <= 2 * step * self.between[at] + 1e-9
+        """Which lists to visit: those whose border lies within reach of a likely step."""
+        size, own = (self.centres**2).sum(1), self.centres[at]
+        far = size - 2 * x @ self.centres.T
+        between = np.sqrt(np.maximum(size[at][:, None] - 2 * own @ self.centres.T + size, 0))
+        return far - far[np.arange(len(x)), at][:, None] <= 2 * self.step * reach * between + 1e-9
 
     def distances(self, x: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Distances from queries to coded vectors of one list, by table look-up."""
@@ -103,8 +106,8 @@ def _compare(rows: pd.DataFrame, model: ProductQuantiser, similarity: float) ->
     widths, y_widths = (r["vector"].map(len).to_numpy() for r in (queries, held))
     ids, y_ids, copies = queries["id"].to_numpy(), held["id"].to_numpy(), held["copies"].to_numpy()
     at = int(rows["list"].iloc[0])
-    codes, error = model.encode(y, np.full(len(y), at))
-    reach = np.sqrt(2 - 2 * similarity) + error + 1e-3
+    codes = np.frombuffer(b"".join(held["codes"]), np.uint8).reshape(len(held), -1)
+    reach = np.sqrt(2 - 2 * similarity) + held["error"].to_numpy() + 1e-3
     links, pairs = np.zeros(len(x), np.int64), [np.zeros((2, 0), np.int64)]
     for i in range(0, len(x), QUERIES_AT_ONCE):
         part = slice(i, i + QUERIES_AT_ONCE)
@@ -152,15 +155,19 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
         for batch in batches:
             x = _unit(batch["vector"], width)
             at = nearest(x, shared.value.centres)
-            yield batch.assign(list=at, probes=[np.flatnonzero(p) for p in shared.value.probes(x, at, reach)])
+            codes, error = shared.value.encode(x, at)
+            probes = [np.flatnonzero(p) for p in shared.value.probes(x, at, reach)]
+            yield batch.assign(list=at, probes=probes, codes=[c.tobytes() for c in codes], error=error)
 
-    listed = keep(distinct.mapInPandas(assign, "vector array<double>, id long, copies long, list int, probes array<int>"), "vector-lists")
+    schema = "vector array<double>, id long, copies long, list int, probes array<int>, codes binary, error double"
+    listed = keep(distinct.mapInPandas(assign, schema), "vector-lists")
     held = blocks(listed.drop("probes"), "list", F.xxhash64("id"), BLOCK_ROWS, "held_block")
     asked = listed.select("vector", "id", "copies", F.explode("probes").alias("list"))
     asked = blocks(asked, "list", F.xxhash64("id"), BLOCK_ROWS, "asking_block")
     held_blocks = held.groupBy("list").agg(F.max("held_blocks").alias("held_blocks"))
     asking_blocks = asked.groupBy("list").agg(F.max("asking_blocks").alias("asking_blocks"))
-    columns = ["list", "held_block", "asking_block", "vector", "id", "copies"]
+    columns = ["list", "held_block", "asking_block", "vector", "id", "copies", "codes", "error"]
+    asked = asked.withColumns({"codes": F.lit(None).cast("binary"), "error": F.lit(None).cast("double")})
     asked = asked.join(held_blocks, "list").withColumn("held_block", every("held_blocks")).select(*columns, F.lit(True).alias("asks"))
     held = held.join(asking_blocks, "list").withColumn("asking_block", every("asking_blocks")).select(*columns, F.lit(False).alias("asks"))
     found = asked.union(held).groupBy("list", "held_block", "asking_block")

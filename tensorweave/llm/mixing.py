@@ -108,9 +108,11 @@ def mix_schedule(docs: DataFrame, passes: float = MOST_PASSES, entropy: float |
 def mix_documents(docs: DataFrame, passes: float = MOST_PASSES, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``docs`` in training order, every row as often as its source's weight asks.
 
-    Adds ``mix_block``, the block in which a row is read. Each block lies whole
-    in one partition, in the order of its places.
+    Adds ``mix_block``, the block in which a row is read, in place of a column
+    that already has this name. Each block lies whole in one partition, in the
+    order of its places.
     """
+    docs = docs.drop("mix_block")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     values = [*columns, *map(F.isnull, columns)]
     keyed = docs.withColumns({"__key": F.xxhash64(*values), "__check": F.xxhash64(F.lit(SEED), *values)})

@@ -23,8 +23,6 @@ HASH_BITS = 14
 REPEATED = 0  # the n-gram of any word that follows itself
 # Good documents on which the target model is fitted at most; the other one covers all documents.
 TARGET_DOCS = 20_000
-# N-grams that a document counts for at most, so that no single long text shapes a model.
-DOC_WEIGHT = 1_000
 # Occurrences added to both models, so that rare n-grams say little.
 PRIOR_COUNT = 10
 SEED = 11
@@ -65,8 +63,7 @@ def fit_importance(docs: DataFrame, good: DataFrame) -> np.ndarray | None:
         totals = np.zeros((2, 1 << HASH_BITS))
         for batch in batches:
             for text, is_good in zip(batch["text"], batch["good"].eq(True), strict=True):
-                codes = ngram_codes(text)
-                found = np.bincount(codes, minlength=1 << HASH_BITS) * min(1.0, DOC_WEIGHT / max(1, len(codes)))
+                found = np.bincount(ngram_codes(text), minlength=1 << HASH_BITS)
                 totals[0] += found
                 if is_good:
                     totals[1] += found
@@ -121,8 +118,10 @@ def resample(docs: DataFrame, labels: DataFrame) -> tuple[Column, Column, float]
     """Importance and draw of a document, and the least draw that is selected.
 
     As many documents are drawn as are more likely good than not, given their
-    importance and the share of good ones among the labels. Documents of equal draws are selected together. Without good documents to
-    compare with, every document is selected.
+    importance and the share of good ones among the labels. Documents of equal
+    draws are selected together. Without good documents to compare with, every
+    document is selected. Null and empty texts have importance 0; rows with
+    equal or no ``doc_id`` are drawn each by its own text, with equal noise.
     """
     ratios = fit_importance(docs, labels.where("quality = 1"))
     if ratios is None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tensorweave.llm.graph import connected_components, local_components
 from tensorweave.llm.subwords import ragged_places
 from tensorweave.llm.tables import keep
+from tensorweave.operators.positions import row_place
 from tensorweave.session import read_table
 
 SHINGLE_WORDS = 3
@@ -136,7 +137,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     Documents whose fingerprints differ in at most ``radius`` bits are linked.
     Texts that are null, empty or blank have fingerprint 0 and are linked like
     any other. Equal fingerprints are compared once, however many documents
-    share them. Other columns are ignored; repeated rows stay.
+    share them. Other columns are ignored; repeated rows stay. ``doc_id`` may
+    have any type that can be ordered.
     """
     marked = keep(docs.select("doc_id", simhash(F.col("text"), words).alias("print")), "fingerprints")
     prints = keep(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
@@ -148,6 +150,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     return marked.join(groups, "print").select("doc_id", text.alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """``docs`` without near copies: of each group the row with the smallest doc_id stays.
+
+    Rows without a doc_id come after all others, and rows that are equal in it
+    are told apart by their place in the files, so each row counts by its text
+    alone. The groups are found on narrow rows, and the texts are joined to
+    them once.
+    """
+    if row_place(docs) is None:
+        docs = keep(docs, "documents")
+    key = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), row_place(docs))
+    marked = docs.withColumn("__row", key)
+    groups = near_duplicates(marked.select(F.col("__row").alias("doc_id"), "text"), words, radius)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return marked.join(first, "__row", "left_semi").drop("__row")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -11,6 +11,8 @@ passage of every document.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +24,9 @@ GRAMS = (4, 6)
 HASH_BITS = 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 16
-# Labelled documents of each class, and bytes of text in all, that training uses at most.
+# Labelled documents of each class, and characters of their texts, that training uses at most.
 SAMPLE_DOCS = 3_000
-SAMPLE_BYTES = 48_000_000
+SAMPLE_CHARS = 24_000_000
 WARM_UP_STEPS = 60
 ROUNDS = 12
 STEPS_PER_ROUND = 10
@@ -122,25 +124,40 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
-    """Train on up to ``sample_docs`` labelled documents of each class outside the held-out fifth.
+def training_documents(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> DataFrame:
+    """(text, label) of the labelled documents that training uses, outside the held-out fifth.
 
-    Returns None where either class has no document with text.
+    Of each class, documents are taken in the order of a hash of their ids. One
+    whose text no longer fits is passed over for the next.
     """
-    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     mixed = F.xxhash64("doc_id")
-    chosen = [known.where(F.col("label") == c).orderBy(mixed).limit(sample_docs) for c in (0, 1)]
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where("text is not null")
-    rows, texts_used, size = texts.select("text", "label").toLocalIterator(), ([], []), 0
-    for text, label in rows:
-        size += len(text)
-        if size > SAMPLE_BYTES:
-            break
-        texts_used[0].append(text)
-        texts_used[1].append(label)
-    if len(set(texts_used[1])) < 2:
-        return None
-    return ToxicityModel().fit(texts_used[0], np.array(texts_used[1]))
+    # some more than needed, as there may be labels without a text
+    chosen = [known.where(F.col("label") == c).orderBy(mixed).limit(2 * sample_docs) for c in (0, 1)]
+    chosen = chosen[0].union(chosen[1])
+    texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
+    sizes = texts.groupBy("doc_id", "label").agg(F.sum(F.length("text")).alias("chars")).orderBy(mixed, "doc_id").collect()
+    taken, docs_left, chars_left = [], [sample_docs] * 2, [sample_chars] * 2
+    for doc, label, chars in sizes:
+        if docs_left[label] and chars <= chars_left[label]:
+            taken.append((doc,))
+            docs_left[label] -= 1
+            chars_left[label] -= chars
+    return texts.join(F.broadcast(docs.sparkSession.createDataFrame(taken, "doc_id long")), "doc_id").select("text", "label")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
+    """Train on a bounded number of labelled documents (:func:`training_documents`).
+
+    Returns None where either class has no document with text. Where the texts
+    of a class are all longer than ``sample_chars``, it is an error.
+    """
+    rows = training_documents(docs, labels, sample_docs, sample_chars).orderBy(F.xxhash64("text")).toPandas()
+    if rows["label"].nunique() == 2:
+        return ToxicityModel().fit(rows["text"].tolist(), rows["label"].to_numpy())
+    if training_documents(docs, labels, 1, sys.maxsize).select("label").distinct().count() == 2:
+        raise ValueError(f"no text of one class has at most {sample_chars} characters")
+    return None
 
 
 def toxicity(text: Column, model: ToxicityModel | None, spark: SparkSession) -> Column:
@@ -158,7 +175,11 @@ def toxicity(text: Column, model: ToxicityModel | None, spark: SparkSession) ->
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document: score, decision at one half, and whether its label was held out."""
+    """Toxicity of every document: score, decision at one half, and whether its label was held out.
+
+    Null and empty texts are scored like a passage without known n-grams.
+    Repeated rows and rows without an id are scored each; other columns play no part.
+    """
     docs = read_table(spark, data_dir, "documents")
     score = toxicity(F.col("text"), fit_toxicity(docs, read_table(spark, data_dir, "labels")), spark)
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))

@@ -143,6 +143,19 @@ def test_vector_searches_equal_brute_force(spark):
     assert sorted(map(tuple, knn_join.top_inner_products(repeated, F.col("id") % 50 == 0, k=5).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("directions", [2, 6, 24])
+def test_near_vectors_across_many_lists(spark, monkeypatch, directions):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_LIST", 40)
+    draw = np.random.default_rng(directions)
+    base = draw.normal(size=(600, directions))
+    x = np.concatenate([base, base + draw.normal(0, 0.15, base.shape)]) @ draw.normal(size=(directions, 24)) + draw.normal(0, 0.01, (1200, 24))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(table).toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert (found <= near).all() and found.sum() >= 0.97 * near.sum()
+
+
 def test_mix_reads_all_and_keeps_the_limit(spark):
     rows = [(i, "w " * 10, "big" if i < 800 else f"small{i % 4}") for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
