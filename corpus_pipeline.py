@@ -7,8 +7,7 @@ stage takes all that the one before it kept, as a written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tensorweave.llm import mixing, packing, quality, simhash, toxicity
 from tensorweave.llm.tables import keep, tokenizer_path
@@ -28,12 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; of repeated ids, one row."""
+    """One document of each group of near copies."""
     ship_package(spark)
-    first = simhash.near_duplicates(docs).select(F.col("component_id").alias("__first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["__first"]), "left_semi")
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("__row", row).where("__row = 1").drop("__row")
+    return simhash.one_of_each_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
