@@ -213,6 +213,18 @@ def test_wrapped_license_notices(spark, sf001):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(-4, 1, "mit"), (-3, 1, "gpl"), (-2, 1, "bsd"), (-1, 2, "mit")]
 
 
+def test_notices_amid_many_words(spark, sf001):
+    plain = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("not rlike(lower(text), 'licen|reserved')")
+    words = " ".join(" ".join(r.text.split()) for r in plain.orderBy("doc_id").limit(20).collect()).split()
+    known = [(family, text) for family, texts in licenses.NOTICES.items() for text in texts]
+    unlisted = ["Licensed under the ISC license.", "Distributed under the Sleepycat License, Version 2.", "This tool is licensed under the Ms-PL license."]
+    own = [(family, text) for family, text in known] + [("unknown", text) for text in unlisted]
+    rows = [(-i - 1, " ".join([*words[i : i + 500], text, *words[i + 500 : i + 1000]])) for i, (_, text) in enumerate(own)]
+    found = licenses.license_notices(plain.union(spark.createDataFrame(rows, "doc_id long, text string"))).where("doc_id < 0").collect()
+    families = {-i - 1: {r.family for r in found if r.doc_id == -i - 1} for i in range(len(own))}
+    assert {own[-i - 1]: f for i, f in families.items() if own[-i - 1][0] not in f} == {}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
