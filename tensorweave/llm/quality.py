@@ -23,6 +23,9 @@ HASH_BITS = 14
 REPEATED = 0  # the n-gram of any word that follows itself
 # Good documents on which the target model is fitted at most; the other one covers all documents.
 TARGET_DOCS = 20_000
+# A document with more n-grams than this has all of them counted, each by a share that adds up to it. Without
+# that, a few very long texts shape the models of a small corpus, and good texts in rare languages are dropped.
+DOC_WEIGHT = 1_000
 # Occurrences added to both models, so that rare n-grams say little.
 PRIOR_COUNT = 10
 SEED = 11
@@ -63,7 +66,8 @@ def fit_importance(docs: DataFrame, good: DataFrame) -> np.ndarray | None:
         totals = np.zeros((2, 1 << HASH_BITS))
         for batch in batches:
             for text, is_good in zip(batch["text"], batch["good"].eq(True), strict=True):
-                found = np.bincount(ngram_codes(text), minlength=1 << HASH_BITS)
+                codes = ngram_codes(text)
+                found = np.bincount(codes, minlength=1 << HASH_BITS) * min(1.0, DOC_WEIGHT / max(1, len(codes)))
                 totals[0] += found
                 if is_good:
                     totals[1] += found
