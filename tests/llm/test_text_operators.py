@@ -203,6 +203,28 @@ def test_license_notices(spark, sf001):
     assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(-1, 1, "mit"), (-2, 0, "reserved")}
 
 
+def test_telling_words_miss_no_similar_paragraph():
+    draw = np.random.default_rng(3)
+    texts = [text.lower().replace(",", "").split() for family in licenses.NOTICES.values() for text in family]
+    telling = licenses.telling_words(texts)
+    for words in texts:
+        terms = {*words, *zip(words, words[1:])}
+        for _ in range(300):
+            left = [word for word in words if draw.random() > draw.random() / 3]
+            shared = len(terms & {*left, *zip(left, left[1:])}) / len(terms)
+            assert shared < licenses.SIMILARITY or telling & set(left)
+
+
+def test_license_scan_classifies_every_paragraph_it_could_report(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    columns = ["doc_id", "paragraph_no", "family", "similarity", "paragraph"]
+    fitted = licenses.fit_license_model(docs)
+    monkeypatch.setattr(licenses, "fit_license_model", lambda docs: fitted)
+    found = licenses.license_notices(docs).select(columns).collect()
+    monkeypatch.setattr(licenses, "notice_marks", lambda spark: [""])  # every text holds the empty string
+    assert found and sorted(found) == sorted(licenses.license_notices(docs).select(columns).collect())
+
+
 def test_wrapped_license_notices(spark, sf001):
     plain = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("not rlike(lower(text), 'licen|reserved')")
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
