@@ -60,21 +60,26 @@ def vocab_from_list(spark, tokens: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "token_id long, token string, freq long")
 
 
-def token_lookup(df: DataFrame, vocab: DataFrame, col: str = "tokens", key: str = "sample_id", out: str = "ids") -> DataFrame:
-    """Replace each token list by its list of ids; unknown and null tokens give 0.
+def token_ids(df: DataFrame, vocab: DataFrame, col: str = "tokens", key: str = "sample_id") -> DataFrame:
+    """One row (key, pos, token_id) for each token of each list; unknown and null tokens have id 0.
 
-    Lists are exploded with their positions, joined to the vocabulary (a
-    checked broadcast, else a salted join) and regrouped per row in position
-    order. Empty lists stay empty and null lists give null.
+    The vocabulary is joined by a checked broadcast, else by a join that
+    splits hot tokens. Empty and null lists give no rows.
     """
     known = vocab.filter(F.col("token_id") > 0).select("token", "token_id")
-    nonempty = df.filter(F.size(F.col(col)) > 0)
-    exploded = nonempty.select(key, F.posexplode(F.col(col)).alias("pos", "token"))
+    exploded = df.select(key, F.posexplode(F.col(col)).alias("pos", "token"))
     joined = lookup_join(exploded, known, ["token"], "left", salt_by=[key, "pos"])
-    regrouped = joined.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("pos", F.coalesce("token_id", F.lit(0)).cast("long").alias("id")))).alias("__ids")
-    )
-    lists = regrouped.select(key, F.transform("__ids", lambda x: x["id"]).alias(out))
+    return joined.select(key, "pos", F.coalesce("token_id", F.lit(0)).cast("long").alias("token_id"))
+
+
+def token_lookup(df: DataFrame, vocab: DataFrame, col: str = "tokens", key: str = "sample_id", out: str = "ids") -> DataFrame:
+    """Replace each token list by its list of ids; unknown and null tokens give 0.
+
+    The ids of :func:`token_ids` are regrouped per row in position order.
+    Empty lists stay empty and null lists give null.
+    """
+    regrouped = token_ids(df, vocab, col, key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "token_id"))).alias("__ids"))
+    lists = regrouped.select(key, F.col("__ids.token_id").alias(out))
     rest = df.filter(F.col(col).isNull() | (F.size(F.col(col)) == 0)).select(
         key, F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.array().cast("array<bigint>")).cast("array<bigint>").alias(out)
     )
@@ -104,31 +109,22 @@ def embedding_init(vocab: DataFrame, dim: int = 4, seed: int = 42, scale: float
     return ids.select("token_id", vec.alias("vector"))
 
 
-def token_embedding_lookup(ids: DataFrame, table: DataFrame, col: str = "ids", key: str = "sample_id") -> DataFrame:
-    """One row per (row, position) with the token id and its vector; no pooling."""
-    exploded = ids.select(key, F.posexplode(F.col(col)).alias("pos", "token_id"))
-    exploded = exploded.withColumn("pos", F.col("pos").cast("int"))
-    joined = lookup_join(exploded, table.select("token_id", "vector"), ["token_id"], "left", salt_by=[key, "pos"])
-    return joined.select(key, "pos", "token_id", "vector")
+def token_embedding_lookup(ids: DataFrame, table: DataFrame, key: str = "sample_id") -> DataFrame:
+    """Add its vector to each row of :func:`token_ids`; no pooling."""
+    joined = lookup_join(ids, table.select("token_id", "vector"), ["token_id"], "left", salt_by=[key, "pos"])
+    return joined.select(key, F.col("pos").cast("int").alias("pos"), "token_id", "vector")
 
 
-def fm_pairwise_score(ids: DataFrame, table: DataFrame, dim: int, col: str = "ids", key: str = "sample_id") -> DataFrame:
-    """Factorization-machine pair interaction of each row's tokens.
+def fm_pairwise_score(ids: DataFrame, table: DataFrame, dim: int, key: str = "sample_id") -> DataFrame:
+    """Factorization-machine pair interaction of each key's tokens, from the rows of :func:`token_ids`.
 
-    x_i is the number of times id i occurs in the row's list and v_i its
-    vector: score = 1/2 sum_f [(sum_i v_if x_i)^2 - sum_i v_if^2 x_i^2].
-    Counts are taken inside each row (no shuffle); only distinct (row, id)
-    pairs meet the table; one aggregate per row finishes the sum. Empty and
-    null lists score 0.
+    x_i is the number of times id i occurs for a key and v_i its vector:
+    score = 1/2 sum_f [(sum_i v_if x_i)^2 - sum_i v_if^2 x_i^2]. Tokens are
+    counted before they meet the table, so each (key, id) does so once. Keys
+    without tokens give no row.
     """
-    distinct_ids = F.array_distinct(F.col(col))
-    counted = F.transform(
-        distinct_ids, lambda d: F.struct(d.alias("token_id"), F.size(F.filter(F.col(col), lambda x: x == d)).alias("x"))
-    )
-    pairs = ids.filter(F.size(F.col(col)) > 0).select(key, F.explode(counted).alias("e")).select(
-        key, F.col("e.token_id").alias("token_id"), F.col("e.x").cast("double").alias("x")
-    )
-    joined = lookup_join(pairs, table.select("token_id", "vector"), ["token_id"], "inner", salt_by=[key, "token_id"])
+    counted = ids.groupBy(key, "token_id").agg(F.count(F.lit(1)).cast("double").alias("x"))
+    joined = lookup_join(counted, table.select("token_id", "vector"), ["token_id"], "inner", salt_by=[key, "token_id"])
     aggs = []
     for f in range(dim):
         vx = F.col("vector")[f].cast("double") * F.col("x")
@@ -137,9 +133,7 @@ def fm_pairwise_score(ids: DataFrame, table: DataFrame, dim: int, col: str = "id
     score = F.lit(0.0)
     for f in range(dim):
         score = score + F.col(f"s{f}") * F.col(f"s{f}") - F.col(f"q{f}")
-    scored = summed.select(key, (F.lit(0.5) * score).alias("score"))
-    empty = ids.filter(F.col(col).isNull() | (F.size(F.col(col)) == 0)).select(key, F.lit(0.0).alias("score"))
-    return scored.unionByName(empty)
+    return summed.select(key, (F.lit(0.5) * score).alias("score"))
 
 
 def top_tokens(df: DataFrame, k: int = 100, col: str = "tokens") -> DataFrame:

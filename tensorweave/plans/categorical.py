@@ -9,6 +9,7 @@ an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tensorweave.operators import categorical as cat
 from tensorweave.session import new_work_dir, read_table
@@ -46,7 +47,7 @@ def embedding_init_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ids_and_table(spark: SparkSession, data_dir: str):
     rows = read_table(spark, data_dir, "token_rows")
     vocab = cat.vocab_fit(rows)
-    return cat.token_lookup(rows, vocab), cat.embedding_init(vocab, EMBEDDING_DIM, EMBEDDING_SEED)
+    return cat.token_ids(rows, vocab), cat.embedding_init(vocab, EMBEDDING_DIM, EMBEDDING_SEED)
 
 
 def token_embedding_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,10 @@ def token_embedding_lookup_table(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def category_embedding_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FM pair-interaction score of each row's token embeddings."""
+    """FM pair-interaction score of each row's token embeddings; empty and null lists score 0."""
     ids, table = _ids_and_table(spark, data_dir)
-    return cat.fm_pairwise_score(ids, table, EMBEDDING_DIM)
+    without = read_table(spark, data_dir, "token_rows").where(F.col("tokens").isNull() | (F.size("tokens") == 0))
+    return cat.fm_pairwise_score(ids, table, EMBEDDING_DIM).unionByName(without.select("sample_id", F.lit(0.0).alias("score")))
 
 
 def token_frequency_top_table(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

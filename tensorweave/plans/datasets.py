@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensorweave.operators import datasets as ds
+from tensorweave.operators.joins import lookup_join
 from tensorweave.session import read_table
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,8 @@ def epoch_shuffle_table(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_
     return ds.epoch_shuffle(records, "record_id", seed, epoch).select("record_id", "epoch", F.col("idx").cast("long"))
 
 
-def _ordered_records(spark: SparkSession, data_dir: str, columns=("record_id",)) -> DataFrame:
-    records = read_table(spark, data_dir, "colour_records").select(*columns)
+def _ordered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "colour_records").select("record_id")
     return ds.index_by(records, ["record_id"], "idx")
 
 
@@ -61,8 +62,12 @@ def batch_drop_last_table(spark: SparkSession, data_dir: str, batch_size: int =
 
 
 def batch_collate_table(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
-    """One record per batch of 64 colour records: ids, labels and pixels in batch order."""
-    batched = ds.batch_assign(_ordered_records(spark, data_dir, ("record_id", "label", "pixels")), batch_size)
+    """One record per batch of 64 colour records: ids, labels and pixels in batch order.
+
+    Only the ids are sorted; the pixels move once, to their batch.
+    """
+    records = read_table(spark, data_dir, "colour_records").select("record_id", "label", "pixels")
+    batched = lookup_join(records, ds.batch_assign(_ordered_records(spark, data_dir), batch_size), ["record_id"], "inner")
     return ds.batch_collate(batched, {"ids": "record_id", "labels": "label", "pixels": "pixels"})
 
 

@@ -150,6 +150,12 @@ def colour_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tn.planar_to_tensor(valid, "record_id", "pixels", COLOUR_SHAPE)
 
 
+def colour_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`colour_tensors`, with the values still as bytes."""
+    valid, _ = colour_samples(read_table(spark, data_dir, "colour_records"))
+    return tn.planar_pixels(valid, "record_id", "pixels", COLOUR_SHAPE)
+
+
 def image_to_tensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour records as float CHW tensors scaled to [0, 1]."""
     return colour_tensors(spark, data_dir)
@@ -168,7 +174,7 @@ def grey_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_normalize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour tensors normalized with mean 0.5 and std 0.5 per channel."""
-    return tn.channel_normalize(colour_tensors(spark, data_dir), [0.5] * 3, [0.5] * 3)
+    return tn.channel_normalize(colour_pixels(spark, data_dir), [0.5] * 3, [0.5] * 3)
 
 
 def tensor_flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +194,7 @@ def tensor_regroup_table(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def maxpool_features_table(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """2x2 max-pooled colour tensors."""
-    return tn.maxpool_features(colour_tensors(spark, data_dir), k)
+    return tn.maxpool_features(colour_pixels(spark, data_dir), k)
 
 
 def conv_features_table(spark: SparkSession, data_dir: str, layer: int = 0, padding: int = 2) -> DataFrame:
@@ -197,7 +203,7 @@ def conv_features_table(spark: SparkSession, data_dir: str, layer: int = 0, padd
     bias = flat[(layer, "bias")]
     in_ch = 3 if layer == 0 else flat[(layer - 1, "bias")].size
     weight = flat[(layer, "weight")].reshape(bias.size, in_ch, 5, 5)
-    return tn.conv_features(colour_tensors(spark, data_dir), weight, bias, padding)
+    return tn.conv_features(colour_pixels(spark, data_dir), weight, bias, padding)
 
 
 def tensor_from_arrays_table(spark: SparkSession, data_dir: str) -> DataFrame:

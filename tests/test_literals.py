@@ -170,6 +170,21 @@ def test_conv_matches_loops():
     assert np.allclose(got, want)
 
 
+def test_stored_pixels_take_one_python_pass(spark):
+    rows = spark.createDataFrame([(i, bytes(range(i, i + 12))) for i in range(5)], "record_id long, pixels binary")
+    stages = [lambda t: tn.channel_normalize(t, [0.5, 0.1, 0.2], [0.5, 2.0, 1.0]), tn.maxpool_features]
+    for stage in stages:
+        once = stage(tn.planar_pixels(rows, "record_id", "pixels", (3, 2, 2)))
+        assert once._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+        assert sorted(once.collect()) == sorted(stage(tn.planar_to_tensor(rows, "record_id", "pixels", (3, 2, 2))).collect())
+
+
+def test_normalizing_needs_an_entry_per_channel(spark):
+    t = spark.createDataFrame([(1, [2, 1, 1], [0.0, 1.0])], "sample_id long, shape array<int>, values array<double>")
+    with pytest.raises(Exception, match="channel count differs"):
+        tn.channel_normalize(t, [0.5], [0.5]).collect()
+
+
 def test_regroup_splits_channels(spark):
     t = spark.createDataFrame([(7, [6, 1, 1], [float(i) for i in range(6)])], "sample_id long, shape array<int>, values array<double>")
     parts = tn.tensor_regroup(t, 3).orderBy("part").collect()
