@@ -22,6 +22,7 @@ from tensorweave.operators.params import load_model
 from tensorweave.operators.scoring import fm_model_table, fm_score_sparse
 from tensorweave.plans.images import colour_samples
 from tensorweave.session import materialize, new_work_dir, read_table
+from tensorweave.sinks.attempts import write_output
 from tensorweave.sinks.logs import append_scalars, content_fingerprint
 
 CLASSES = 10
@@ -63,8 +64,7 @@ def head_training_job(spark: SparkSession, data_dir: str, passes: int = 100, rid
 
 def _write_params(spark: SparkSession, tensors: dict[str, np.ndarray], out_dir: str) -> DataFrame:
     parts = [pd.DataFrame({"name": name, "idx": np.arange(t.size), "value": t.ravel()}) for name, t in tensors.items()]
-    spark.createDataFrame(pd.concat(parts), "name string, idx long, value double").coalesce(1).write.parquet(f"{out_dir}/params")
-    return spark.read.schema("name string, idx long, value double").parquet(f"{out_dir}/params")
+    return write_output(spark.createDataFrame(pd.concat(parts), "name string, idx long, value double").coalesce(1), f"{out_dir}/params")
 
 
 def fm_training_job(spark: SparkSession, data_dir: str, passes: int = 20, out_dir: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from tensorweave.operators.joins import lookup_join
 from tensorweave.operators.params import load_model
 from tensorweave.operators.positions import attach_index_distinct, row_place
 from tensorweave.session import new_work_dir, read_table
+from tensorweave.sinks.attempts import write_output
 from tensorweave.sinks.logs import append_once, source_fingerprint
 
 SAMPLE_COLUMNS = ["sample_id", "file_id", "path", "split", "label", "height", "width", "data"]
@@ -69,10 +70,8 @@ def folder_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_split_table(samples: DataFrame, quarantine: DataFrame, out_dir: str, columns: list[str]) -> DataFrame:
-    spark = samples.sparkSession
-    samples.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/samples")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/samples").select(*columns)
+    write_output(quarantine, f"{out_dir}/quarantine")
+    return write_output(samples, f"{out_dir}/samples", ["split"]).select(*columns)
 
 
 def image_folder_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tensorweave.operators.params import load_model
 from tensorweave.operators.scoring import fm_model_table, fm_score_dense, fm_score_sparse
 from tensorweave.session import new_work_dir, read_table
+from tensorweave.sinks.attempts import write_output
 
 FM_MODEL = "fm-a"
 FM_FACTORS = 4
@@ -39,8 +40,7 @@ def fm_scoring_job(spark: SparkSession, data_dir: str, out_path: str | None = No
     entries = read_table(spark, data_dir, "fm_entries")
     scores = fm_score_sparse(entries, fm_model_table(spark, w, v), bias, FM_FACTORS)
     out_path = out_path or new_work_dir(spark, "fm-scores")
-    scores.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select("row_id", "score", "unknown_entries")
+    return write_output(scores, out_path).select("row_id", "score", "unknown_entries")
 
 
 FM_SCORE_DENSE_SQL = """

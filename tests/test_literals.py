@@ -247,6 +247,30 @@ def test_tensor_from_arrays_reports_each_reason(spark):
     assert {r["reason"]: r["count"] for r in rejected3.collect()} == {"null": 1, "null element": 1, "length": 3}
 
 
+def test_broadcasts_are_bounded_in_rows_and_bytes(spark):
+    from tensorweave.operators.joins import fits_broadcast
+
+    wide = spark.range(100).select("id", F.array_repeat(F.lit(1.0), 1000).alias("vector"), F.lit(None).cast("string").alias("odd.name"))
+    assert fits_broadcast(wide) and fits_broadcast(wide.limit(0))
+    assert not fits_broadcast(wide, row_limit=99)
+    assert not fits_broadcast(wide, byte_limit=800_000) and fits_broadcast(wide, byte_limit=900_000)
+    nested = spark.range(100).select(F.array(F.repeat(F.lit("x"), 10_000)).alias("texts"))
+    assert not fits_broadcast(nested, byte_limit=1_000_000)
+
+
+def test_outputs_can_be_written_again_after_a_stop(spark, tmp_path):
+    from tensorweave.sinks.attempts import read_output, write_output
+
+    folder = str(tmp_path / "table")
+    spark.range(3).write.parquet(f"{folder}/attempt=stopped")  # a run that ended before its commit
+    with pytest.raises(FileNotFoundError):
+        read_output(spark, folder)
+    for n in (5, 7):
+        rows = spark.range(n).withColumn("part", F.col("id") % 2)
+        assert write_output(rows, folder, ["part"]).count() == n
+        assert sorted(r["id"] for r in read_output(spark, folder).collect()) == list(range(n))
+
+
 def test_lookup_join_paths_agree_with_a_hot_key(spark):
     from tensorweave.operators.joins import lookup_join
 
