@@ -596,3 +596,31 @@ def test_attempt_folders_commit_only_finished_writes(spark):
     assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(5))
     local = folder[len("file:") :] if folder.startswith("file:") else folder
     assert len([n for n in os.listdir(local) if n.startswith("attempt=")]) == 2  # the failed attempt is left as it was
+
+
+def test_pictures_are_logged_by_the_tasks_that_made_them(spark):
+    from tensorweave.sinks.logs import append_once
+
+    rows = spark.range(0, 40, 1, 4).selectExpr("'a' run", "id step", "cast(repeat('x', 1000) as binary) data")
+    logged = append_once(spark, new_work_dir(spark, "test-pictures"), rows)
+    assert logged.count() == 40 and logged.select(F.input_file_name()).distinct().count() == 4
+
+
+def test_augmented_images_come_in_small_batches(spark, sf0001, monkeypatch):
+    from tensorweave.operators import images as im
+
+    def rows():
+        return sorted(map(tuple, images.image_augment_log_table(spark, sf0001).collect()))
+
+    whole = rows()
+    monkeypatch.setattr(im, "OUTPUT_BATCH_BYTES", 2 * 3 * 200 * 200)
+    assert rows() == whole
+
+
+def test_every_session_has_small_arrow_batches(spark):
+    from tensorweave.session import ARROW_BATCH_CONF, ARROW_BATCH_ROWS, ship_package
+
+    ship_package(spark)
+    other = spark.newSession()
+    ship_package(other)
+    assert other.conf.get(ARROW_BATCH_CONF) == str(ARROW_BATCH_ROWS)
