@@ -624,3 +624,24 @@ def test_every_session_has_small_arrow_batches(spark):
     other = spark.newSession()
     ship_package(other)
     assert other.conf.get(ARROW_BATCH_CONF) == str(ARROW_BATCH_ROWS)
+
+
+def test_threads_share_the_gradient_of_a_batch():
+    from threading import Barrier
+
+    from tensorweave.operators.local_sgd import gradient_of_parts
+
+    rng = np.random.default_rng(5)
+    layers = {(0, "weight"): rng.normal(size=(10, 7)), (0, "bias"): rng.normal(size=10)}
+    x, y, both = rng.normal(size=(13, 7)), rng.integers(0, 10, 13), Barrier(2)
+
+    def together(*batch):
+        both.wait(timeout=60)  # passed only when two parts are computed at the same time
+        return kernels.softmax_loss_and_grads(*batch)
+
+    with ThreadPoolExecutor(2) as pool:
+        loss, grads = gradient_of_parts(together, x, y, layers, 4, pool)
+    want, want_grads = kernels.softmax_loss_and_grads(x, y, layers)
+    assert loss == pytest.approx(want, rel=1e-12)
+    for key in layers:
+        np.testing.assert_allclose(grads[key], want_grads[key], atol=1e-12)
