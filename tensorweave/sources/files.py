@@ -40,6 +40,16 @@ def _decoded_path(uri: str) -> str:
     return unquote(urlparse(uri).path)
 
 
+# Planned partitions that one task reads. Spark counts each file as 4 MB at least, and so plans a task for every 32 small images.
+PARTITIONS_PER_TASK = 32
+
+
+def _fewer_tasks(files: DataFrame) -> DataFrame:
+    """The rows of many small files in fewer tasks, but enough of them to keep all cores busy."""
+    planned, cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(1, planned // PARTITIONS_PER_TASK, min(planned, 4 * cores)))
+
+
 def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], drop_invalid: bool = False):
     """One row per file directly inside ``root/<label>`` for each label.
 
@@ -51,7 +61,7 @@ def image_folder_scan(spark: SparkSession, root: str, labels: Sequence[str], dro
     """
     ship_package(spark)
     folders = [f"{root.rstrip('/')}/{label}" for label in labels]
-    raw = spark.read.format("image").option("dropInvalid", False).load(folders)
+    raw = _fewer_tasks(spark.read.format("image").option("dropInvalid", False).load(folders))
     img = F.col("image")
 
     @F.pandas_udf(T.StructType([T.StructField("path", T.StringType()), T.StructField("label", T.StringType())]))

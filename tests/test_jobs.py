@@ -645,3 +645,11 @@ def test_threads_share_the_gradient_of_a_batch():
     assert loss == pytest.approx(want, rel=1e-12)
     for key in layers:
         np.testing.assert_allclose(grads[key], want_grads[key], atol=1e-12)
+
+
+def test_many_small_files_are_read_by_few_tasks(spark):
+    from tensorweave.sources.files import _fewer_tasks
+
+    few = _fewer_tasks(spark.range(0, 4000, 1, 2000))
+    assert few.rdd.getNumPartitions() == 2000 // 32 and few.count() == 4000
+    assert _fewer_tasks(spark.range(0, 40, 1, 3)).rdd.getNumPartitions() == 3
