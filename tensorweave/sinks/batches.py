@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 from tensorweave.sinks.attempts import _hadoop_path, subfolders
 
 BATCH, PARTS = "_BATCH-", "_PARTS-"
+# Rows of a row group in tables whose rows are wide. Spark reads up to 4,096 rows of a
+# group at once: of pictures with 120 KB each, that would be half a gigabyte in every task.
+WIDE_ROWS_PER_GROUP = 256
 # Parts that a store may have before the smallest of them are merged.
 MOST_PARTS = 32
 
@@ -38,8 +41,9 @@ def same(rows: DataFrame) -> DataFrame:
 class Table(NamedTuple):
     """Rows kept in a store, how the rows of several parts are merged, and by which column they lie in folders.
 
-    Rows with a single ``folder`` are written where they are computed. Spark
-    reads a store with folders as one plain table too.
+    Wide rows, such as pictures, have a single ``folder``: they are written where
+    they are computed, in small row groups. Spark reads a store with folders as
+    one plain table too.
     """
 
     schema: str | T.StructType
@@ -110,12 +114,14 @@ class BatchStore:
     def _write(self, name: str, rows: Mapping[str, DataFrame]) -> None:
         for table, kept in self.tables.items():
             data, folders = rows[table].select(_names(kept.schema)), []
-            path = f"{self.folder}/data/{name}/{table}" + (f"/folder={kept.folder}" if kept.folder else "")
+            path, options = f"{self.folder}/data/{name}/{table}", {}
+            if kept.folder:
+                path, options = f"{path}/folder={kept.folder}", {"parquet.block.row.count.limit": WIDE_ROWS_PER_GROUP}
             if kept.folders:
                 # a column of its own, because a folder name cannot tell an empty value from none
                 data = data.selectExpr("*", f"concat('is-', coalesce(`{kept.folders}`, '')) folder").hint("rebalance", "folder")
                 folders = ["folder"]
-            data.write.partitionBy(*folders).parquet(path)
+            data.write.options(**options).partitionBy(*folders).parquet(path)
 
     def _merge(self, parts: list[Part]) -> None:
         """Merge the smallest parts into one and write the list of parts that results."""

@@ -606,6 +606,17 @@ def test_pictures_are_logged_by_the_tasks_that_made_them(spark):
     assert logged.count() == 40 and logged.select(F.input_file_name()).distinct().count() == 4
 
 
+def test_logged_pictures_lie_in_small_row_groups(spark):
+    import pyarrow.parquet as pq
+
+    from tensorweave.sinks.logs import append_once
+
+    rows = spark.range(0, 1000, 1, 1).selectExpr("'a' run", "id step", "cast('x' as binary) data")
+    (file,) = append_once(spark, new_work_dir(spark, "test-groups"), rows).inputFiles()
+    stored = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert stored.num_rows == 1000 and max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 256
+
+
 def test_augmented_images_come_in_small_batches(spark, sf0001, monkeypatch):
     from tensorweave.operators import images as im
 
