@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tensorweave.llm import embedding_dedup, knn_join, licenses, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 from tensorweave.llm.graph import connected_components, local_components
 from tensorweave.llm.range_coder import decode_blocks, encode_blocks
-from tensorweave.llm.subwords import encoder
+from tensorweave.llm.subwords import ByteVocabulary, SubwordEncoder, encoder
 from tensorweave.llm.tables import tokenizer_path
 from tensorweave.session import new_work_dir, ship_package
 
@@ -49,6 +49,17 @@ def test_encoder_equals_the_library(name):
     assert encoder(path).count(ODD).tolist() == list(map(len, want))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_cut_together(name):
+    vocabulary, calls = ByteVocabulary(tokenizer_path(name)), []
+    search = vocabulary.find_words
+    vocabulary.find_words = lambda text: calls.append(text) or search(text)
+    texts = [f"word{i} it's,\n'{i}' s{i}.\nThen" for i in range(500)] + ["One text of " + " ".join(f"new{i}" for i in range(2_000))]
+    ids, _ = SubwordEncoder(vocabulary).encode(texts)
+    assert ids.tolist() == sum((vocabulary.library.encode(t, add_special_tokens=False).ids for t in texts), [])
+    assert len(calls) <= len(texts) + 1  # the first word of each text may need a search of its own
+
+
 def test_token_counts_of_null_and_long_texts(docs):
     rows = token_counts.token_counts(docs, tokenizer_path("piece_bpe_32k.model"), limit=4096).where("doc_id < 19").collect()
     assert {r.doc_id: r.over_limit for r in rows}[18] and all(r.n_tokens == r.n_bytes == 0 for r in rows if r.doc_id in (0, 1))
