@@ -6,6 +6,7 @@ All texts, vectors and labels here are made up for the tests.
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -90,6 +91,14 @@ def test_range_coder_round_trip():
     assert len(coded[1]) < 100
 
 
+def test_coding_a_million_ids_takes_little_time():
+    blocks = [np.random.default_rng(4).zipf(1.3, 1_000_000) % 50_000]
+    start = time.process_time()
+    decoded = decode_blocks(encode_blocks(blocks), [len(blocks[0])])
+    assert time.process_time() - start < 1.5
+    assert np.array_equal(decoded[0], blocks[0])
+
+
 def test_token_files_round_trip(spark, docs):
     folder = new_work_dir(spark, "test-token-files")
     token_files.write_token_files(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_path("byte_bpe_50k.json"), folder)
