@@ -3,11 +3,11 @@
 Each line of a text is one paragraph, and so is the passage around each line
 break, because notices are often wrapped over several lines. Long lines that
 use a word of licences are cut into overlapping pieces, in which other text
-cannot outweigh a notice. A multinomial logistic regression over hashed single
-words and word pairs is trained on known notices, on those of further licences
-as one class "unknown", each alone and amid other text, and on ordinary
-paragraphs of the documents. Its threshold is set on further ordinary
-paragraphs, so that few of them pass. What passes is then compared with the
+cannot outweigh a notice. A multinomial logistic regression over the words and
+word pairs of notices is trained on known notices, on those of further licences
+as one class "unknown", each alone and amid the first words of documents, and on
+all ordinary paragraphs of the documents. Its threshold is set so that few of all
+ordinary paragraphs pass. What passes is then compared with the
 family's notices; a paragraph that resembles none of them, but speaks of a
 licence, is reported as an unknown one too. Only paragraphs that can meet one of
 these two conditions are classified: they hold at least one of a few words, chosen
@@ -19,12 +19,15 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from tensorweave.llm.quality import kth_largest
 from tensorweave.llm.tables import keep
 from tensorweave.session import read_table
 
@@ -93,11 +96,11 @@ FAMILIES = ["none", UNKNOWN, *sorted(NOTICES)]
 # Every known notice holds one of these, in any case.
 STEMS = ["licens", "licenc", "copyright", "rights reserved", "public domain", "redistribut", "hereby granted"]
 TELLING = "(?i)" + "|".join(STEMS)
-# Ordinary paragraphs used for training, and as many again for the threshold.
-BACKGROUND = 3_000
-# Documents from which they are drawn, on average.
-DRAWN_DOCUMENTS = 20_000
-FEATURES = 1 << 14
+# All ordinary paragraphs together weigh at most as much in training as this many notices,
+# and all notices amid other text as this many times the notices alone.
+ORDINARY_WEIGHT, AMID_WEIGHT = 3_000, 20
+# Words of a document put before and after a notice.
+AROUND = 12
 # Share of ordinary paragraphs that may pass the threshold, and the least threshold. It is low,
 # as the classifier has seen far more ordinary paragraphs than notices.
 FALSE_ALARMS = 0.001
@@ -122,10 +125,6 @@ def _with_terms(paragraphs: DataFrame) -> DataFrame:
     return words.withColumn("terms", F.concat("words", "pairs")).drop("words", "pairs")
 
 
-def _hashed(terms: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
-
-
 def notices(spark: SparkSession) -> DataFrame:
     """(family, notice, terms) of all known notices."""
     rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
@@ -133,14 +132,18 @@ def notices(spark: SparkSession) -> DataFrame:
     return table.select("family", F.col("paragraph").alias("notice"), F.array_distinct("terms").alias("terms"))
 
 
-def _ordinary_paragraphs(docs: DataFrame) -> DataFrame:
-    """Different paragraphs of some documents, without those that may name a licence."""
-    share = min(1.0, DRAWN_DOCUMENTS / max(1, docs.count()))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    lines = docs.where(draw).select(F.explode(F.split("text", "\n")).alias("paragraph"))
-    telling = F.rlike("paragraph", F.lit(TELLING))
-    different = lines.where(~telling & (F.length("paragraph") > 0)).distinct()
-    return keep(different.orderBy(F.xxhash64("paragraph")).limit(2 * BACKGROUND), "ordinary-paragraphs")
+def _training_paragraphs(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    """(family, amid, paragraph) of every ordinary paragraph, and of one of the ``examples`` amid the first words of each document.
+
+    Ordinary are those that do not speak of licences. ``examples`` are numbered by ``place``.
+    """
+    first = F.substring_index("text", " ", AROUND)
+    first = F.when(~_holds_any(first, STEMS), first)
+    dealt = F.pmod(F.xxhash64("text"), F.lit(examples.count())).alias("place")
+    amid = docs.where("text != ''").select(dealt, first.alias("around")).join(F.broadcast(examples), "place")
+    amid = amid.select("family", F.lit(True).alias("amid"), F.concat_ws(" ", "around", "paragraph", "around").alias("paragraph"))
+    lines = docs.select(F.lit("none").alias("family"), F.lit(False).alias("amid"), F.explode(F.split("text", "\n")).alias("paragraph"))
+    return lines.where((F.length("paragraph") > 0) & ~_holds_any(F.col("paragraph"), STEMS)).union(amid)
 
 
 def _share_without(words: list[str], absent: set[str]) -> float:
@@ -175,31 +178,40 @@ def _holds_any(text: Column, marks: list[str]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda lower: reduce(Column.__or__, [F.contains(lower, F.lit(mark)) for mark in marks]))
 
 
-def fit_license_model(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and its threshold, with ordinary paragraphs from ``docs``."""
-    known = notices(docs.sparkSession)
-    ordinary = _ordinary_paragraphs(docs)
-    half = F.pmod(F.xxhash64("paragraph", F.lit(1)), F.lit(2))
-    # each notice by itself, and before and after the first words of ordinary paragraphs
-    amid = ordinary.where(half == 0).select(F.substring_index("paragraph", " ", 12).alias("around")).limit(20)
-    other = docs.sparkSession.createDataFrame([(UNKNOWN, text) for text in OTHER_NOTICES], "family string, paragraph string")
-    texts = known.select("family", F.col("notice").alias("paragraph")).union(other)
-    longer = texts.join(F.broadcast(amid)).select("family", F.concat_ws(" ", "around", "paragraph", "around").alias("paragraph"))
-    train = ordinary.where(half == 0).select(F.lit("none").alias("family"), "paragraph").union(texts).union(longer)
-    label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-    train = _hashed(_with_terms(train.select(label.cast("double").alias("label"), "paragraph"))).select("label", "features").coalesce(1).cache()
-    model = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial").fit(train)
+def fit_license_model(docs: DataFrame) -> tuple[PipelineModel, float]:
+    """The classifier and its threshold, with all ordinary paragraphs of ``docs``."""
+    spark = docs.sparkSession
+    texts = [(family, text) for family, known in NOTICES.items() for text in known] + [(UNKNOWN, text) for text in OTHER_NOTICES]
+    examples = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "place long, family string, paragraph string")
+    terms = _with_terms(examples).select(F.explode("terms").alias("term")).distinct()
+    counter = CountVectorizerModel.from_vocabulary(sorted(row[0] for row in terms.collect()), "terms", "features").setBinary(True)
+
+    def labelled(paragraphs: DataFrame) -> DataFrame:
+        label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
+        return counter.transform(_with_terms(paragraphs)).select(label.cast("double").alias("label"), "amid", "features")
+
+    found = keep(labelled(_training_paragraphs(docs, examples)), "license-paragraphs")
+    rows = {row["amid"]: row["count"] for row in found.groupBy("amid").count().collect()}
+    ordinary, amid = rows.get(False, 0), rows.get(True, 0)
+    weight = F.when(F.col("amid"), min(1.0, AMID_WEIGHT * len(texts) / max(1, amid))).otherwise(min(1.0, ORDINARY_WEIGHT / max(1, ordinary)))
+    alone = labelled(examples.withColumn("amid", F.lit(True))).withColumn("weight", F.lit(1.0)).coalesce(1)
+    train = found.withColumn("weight", weight).union(alone)
+    model = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial", weightCol="weight").fit(train)
     model.setProbabilityCol("").setPredictionCol("")  # both follow from the raw scores
-    train.unpersist()
-    tested = classify(ordinary.where(half == 1), model).select("probability")
-    rank = int(FALSE_ALARMS * BACKGROUND)
-    alarms = [row[0] for row in tested.orderBy(F.desc("probability")).limit(rank + 1).collect()]
-    return model, max(LEAST_PROBABILITY, alarms[rank] if len(alarms) > rank else 0.0)
+    passing = _scored(found.where("not amid"), model).where(F.col("probability") > LEAST_PROBABILITY).select("probability")
+    alarms, allowed = keep(passing, "license-alarms"), int(FALSE_ALARMS * ordinary)
+    threshold = kth_largest(alarms, "probability", allowed + 1) if alarms.count() > allowed else LEAST_PROBABILITY
+    return PipelineModel([counter, model]), threshold
 
 
-def classify(paragraphs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def classify(paragraphs: DataFrame, model: PipelineModel) -> DataFrame:
     """Add terms, the likeliest family and the probability of any notice to each ``paragraph``."""
-    scored = model.transform(_hashed(_with_terms(paragraphs))).drop("features")
+    return _scored(_with_terms(paragraphs), model)
+
+
+def _scored(paragraphs: DataFrame, model: Transformer) -> DataFrame:
+    """Add the likeliest family and the probability of any notice."""
+    scored = model.transform(paragraphs).drop("features")
     # filters on the result do not move below a generator, so each paragraph is scored once
     scored = scored.select("*", F.explode(F.array(vector_to_array("rawPrediction"))).alias("scores")).drop("rawPrediction")
     families = F.slice("scores", 2, len(FAMILIES) - 1)  # the first score is that of no notice
@@ -248,17 +260,19 @@ def _without_overlaps(found: DataFrame) -> DataFrame:
     """One row for each notice: passages that repeat a line or a later passage go, and so do fragments of a known notice."""
     no, known, wrapped = F.col("paragraph_no"), F.col("similarity") >= SIMILARITY, F.col("wrapped")
     end = no + F.size(F.split("paragraph", "\n")) - 1
-    document = Window.partitionBy("row", "family")
-    back, onward = document.orderBy(F.desc("paragraph_no")), document.orderBy("paragraph_no")
-    here, after = back.rangeBetween(Window.unboundedPreceding, 0), back.rangeBetween(Window.unboundedPreceding, -1)
+    family, document = Window.partitionBy("row", "family"), Window.partitionBy("row")
 
-    def following(kind: Column) -> Column:
+    def following(kind: Column, among: WindowSpec) -> Column:
         """The next line of a kind, or passage of it that starts later."""
+        back = among.orderBy(F.desc("paragraph_no"))
+        here, after = back.rangeBetween(Window.unboundedPreceding, 0), back.rangeBetween(Window.unboundedPreceding, -1)
         return F.least(F.min(F.when(kind & ~wrapped, no)).over(here), F.min(F.when(kind & wrapped, no)).over(after))
 
-    covered = F.max(F.when(known & wrapped, end)).over(onward.rangeBetween(Window.unboundedPreceding, 0))
+    covered = F.max(F.when(known & wrapped, end)).over(family.orderBy("paragraph_no").rangeBetween(Window.unboundedPreceding, 0))
     fragment = ~known & F.coalesce(covered >= no, F.lit(False))
-    repeated = wrapped & F.coalesce(F.when(known, following(known)).otherwise(following(F.lit(True))) <= end, F.lit(False))
+    # the first words of a known notice may look like those of another family
+    same = F.when(known, following(known, family)).otherwise(F.least(following(F.lit(True), family), following(known, document)))
+    repeated = wrapped & F.coalesce(same <= end, F.lit(False))
     return found.withColumn("surplus", fragment | repeated).where("not surplus")
 
 

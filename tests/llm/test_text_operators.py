@@ -6,6 +6,7 @@ All texts, vectors and labels here are made up for the tests.
 from __future__ import annotations
 
 import os
+import re
 import time
 import zlib
 
@@ -245,6 +246,25 @@ def test_license_scan_classifies_every_paragraph_it_could_report(spark, sf001, m
     assert found and sorted(found) == sorted(licenses.license_notices(docs).select(columns).collect())
 
 
+def test_license_threshold_covers_every_ordinary_paragraph(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "LEAST_PROBABILITY", 0.0)
+    # made-up paragraphs, a few of them notices without the words that speak of licences
+    draw = np.random.default_rng(5)
+    notices = [[w for w in text.split() if not re.search(licenses.TELLING, w)] for family in licenses.NOTICES.values() for text in family]
+    texts = [" ".join(draw.choice(["the", "of", "a", "tree", "for", "is", "green"], 9)) for _ in range(8_000)]
+    texts += [" ".join(w for w in words if draw.random() < 0.9) for words in notices * 2]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts) if text and not re.search(licenses.TELLING, text)], "doc_id long, text string")
+    model, threshold = licenses.fit_license_model(docs)
+    scores = sorted((row[0] for row in licenses.classify(docs.withColumnRenamed("text", "paragraph"), model).select("probability").collect()), reverse=True)
+    assert threshold == pytest.approx(scores[int(licenses.FALSE_ALARMS * len(scores))])
+
+
+def test_start_of_a_known_notice_is_no_notice_of_its_own(spark):
+    rows = [(1, 0, True, "apache", 0.3, "Made up.\nThis work is licensed under the"), (1, 1, False, "gpl", 1.0, "whole"), (2, 0, True, "apache", 0.3, "Other\nlicense")]
+    found = spark.createDataFrame(rows, "row long, paragraph_no int, wrapped boolean, family string, similarity double, paragraph string")
+    assert sorted((r.row, r.family) for r in licenses._without_overlaps(found).collect()) == [(1, "gpl"), (2, "apache")]
+
+
 def test_wrapped_license_notices(spark, sf001):
     plain = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("not rlike(lower(text), 'licen|reserved')")
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
