@@ -164,10 +164,11 @@ def _direct_conv(x, w, b, p):
     return out
 
 
+@pytest.mark.parametrize("channels", [3, kernels.WIDE_CHANNELS])
 @pytest.mark.parametrize("k,p", [(3, 0), (3, 1), (5, 2), (4, 3)])
-def test_conv_and_its_gradients_match_loops(k, p):
+def test_conv_and_its_gradients_match_loops(k, p, channels):
     rng = np.random.default_rng(k * 10 + p)
-    x, w, b = rng.normal(size=(2, 3, 7, 6)), rng.normal(size=(4, 3, k, k)), rng.normal(size=4)
+    x, w, b = rng.normal(size=(2, channels, 7, 6)), rng.normal(size=(4, channels, k, k)), rng.normal(size=4)
     out = kernels.conv2d(x, w, b, p)
     assert np.allclose(out, _direct_conv(x, w, b, p), atol=1e-12)
     dout = rng.normal(size=out.shape)
@@ -185,6 +186,12 @@ def test_conv_and_its_gradients_match_loops(k, p):
     assert np.allclose(db, dout.sum(axis=(0, 2, 3)))
 
 
+def test_wide_inputs_are_copied_once_per_kernel_column():
+    x, w = np.ones((2, 16, 16, 32)), np.ones((32, 32, 5, 5))
+    out, windows = kernels.conv2d_nhwc(x, w, np.zeros(32), 2)
+    assert out.shape == x.shape and windows.size == 5 * x.size
+
+
 def test_single_precision_cnn_gradients_follow_double():
     rng = np.random.default_rng(3)
     ch = [3, 32, 32, 64]
