@@ -635,6 +635,21 @@ def test_augmented_images_come_in_small_batches(spark, sf0001, monkeypatch):
     assert rows() == whole
 
 
+def test_windows_of_large_small_and_narrow_images(spark):
+    rng = np.random.default_rng(3)
+    shapes = [(260, 310, 3), (200, 200, 3), (12, 300, 1), (300, 1, 4), (1, 1, 3), (199, 201, 4)]
+    pixels = [rng.integers(0, 256, shape, dtype=np.uint8) for shape in shapes]
+    rows = [(i, *p.shape, p.tobytes()) for i, p in enumerate(pixels)]
+    df = spark.createDataFrame(rows, "file_id long, height int, width int, channels int, data binary")
+    got = im.augment_for_log(df, 200, 7, "file_id", mean=0.25, std=0.9).select("file_id", "__aug.*").collect()
+    assert sorted(r.file_id for r in got) == list(range(len(shapes)))
+    for r in got:
+        padded = kernels.pad_edge(kernels.to_rgb(pixels[r.file_id].tobytes(), *shapes[r.file_id]), 200, 200)
+        window = padded[r.top : r.top + 200, r.left : r.left + 200].transpose(2, 0, 1)
+        want = np.floor(255.0 * np.clip((window / 255.0 - 0.25) / 0.9, 0.0, 1.0)).astype(np.uint8)
+        assert want.shape == (3, 200, 200) and bytes(r.data) == want.tobytes()
+
+
 def test_every_session_has_small_arrow_batches(spark):
     from tensorweave.session import ARROW_BATCH_CONF, ARROW_BATCH_ROWS, ship_package
 
